@@ -21,6 +21,14 @@ MOMENT_COLUMNS = [
 ]
 
 
+EXACT_TYPE = "decimal(38,9)"
+
+
+def exact_avg(x):
+    """Mean through an exact decimal sum, so it does not depend on row order or partitioning."""
+    return F.avg(x.cast(EXACT_TYPE)).cast("double")
+
+
 def _period_aggs(flag: str, suffix: str) -> list:
     inside = F.col(flag)
     c = F.when(inside, F.col("control"))
@@ -28,13 +36,13 @@ def _period_aggs(flag: str, suffix: str) -> list:
     d = F.when(inside, F.col("test") - F.col("control"))
     return [
         F.count_if(inside).alias(f"n{suffix}"),
-        F.avg(c).alias(f"m_c{suffix}"),
-        F.avg(t).alias(f"m_t{suffix}"),
+        exact_avg(c).alias(f"m_c{suffix}"),
+        exact_avg(t).alias(f"m_t{suffix}"),
         F.var_samp(c).alias(f"s_c{suffix}"),
         F.var_samp(t).alias(f"s_t{suffix}"),
         F.var_pop(c).alias(f"p_c{suffix}"),
         F.var_pop(t).alias(f"p_t{suffix}"),
-        F.avg(d).alias(f"md{suffix}"),
+        exact_avg(d).alias(f"md{suffix}"),
         F.var_samp(d).alias(f"sd{suffix}"),
     ]
 

@@ -70,7 +70,7 @@ def bootstrap_null(
     return (
         draws.join(pre, [*keys, "pre_idx"], "inner")
         .groupBy(*keys, "replicate")
-        .agg((F.sum("diff") / F.first("n1")).alias("effect"))
+        .agg((F.sum(F.col("diff").cast("decimal(38,9)")) / F.first("n1")).cast("double").alias("effect"))
         .select(*keys, F.col("replicate").cast("int").alias("replicate"), "effect")
     )
 

@@ -129,6 +129,13 @@ class MarketExperiments:
             arms=read_table(spark, folder, "experiment_arms"),
         )
 
+    @classmethod
+    def from_panel(cls, panel: DataFrame, experiments: DataFrame, arms: DataFrame) -> "MarketExperiments":
+        """Stages over a panel that is already built, such as one kept up to date incrementally."""
+        me = cls(events=None, markets=None, experiments=experiments, arms=arms)
+        me._memo["panel"] = panel
+        return me
+
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
