@@ -294,3 +294,24 @@ def parallel_trends_check(spark: SparkSession, folder: str) -> DataFrame:
     from liftframe.operators.trends import pre_period_trend
 
     return pre_period_trend(_me(spark, folder).flagged, KEYS)
+
+
+def multi_donor_synthetic_control(spark: SparkSession, folder: str) -> DataFrame:
+    """Counterfactual for the test arm as a fitted convex mix of the control markets."""
+    from liftframe.operators.donors import multi_donor_synthetic
+    from liftframe.plans.markets import experiment_assignments, market_daily
+
+    me = _me(spark, folder)
+    assign = experiment_assignments(me.experiments, me.arms).filter(F.col("arm") == "control")
+    daily = market_daily(me.clean)
+    cond = (
+        (daily["market_id"] == assign["market_id"])
+        & (daily["metric_name"] == assign["exp_metric"])
+        & (daily["date"] >= assign["lo"])
+        & (daily["date"] <= assign["hi"])
+    )
+    donors = daily.join(assign, cond, "inner").select(
+        "experiment_id", daily["market_id"], "date", F.col("amount").cast("double").alias("amount")
+    )
+    target = me.flagged.select("experiment_id", "date", "test", "in_pre")
+    return multi_donor_synthetic(donors, target)
