@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftframe.functions.estimates import cohen_d
+from liftframe.operators.panel import join_keys
 
 _SCAN_NODES = 256
 _FINAL_NODES = 64
@@ -252,13 +253,13 @@ def bayesian_frame(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.col("post_mean").alias("pm_c"),
     )
     both = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0))
-    fitted = both.select(*keys, "alpha").join(t, kl, "inner").join(c, kl, "inner")
+    fitted = join_keys(join_keys(both.select(*keys, "alpha"), t, kl), c, kl)
     fitted = fitted.withColumn(
         "_s", _effect_udf("wt", "mt", "vt", "wc", "mc", "vc", "alpha")
     ).select(*keys, (F.col("pm_t") - F.col("pm_c")).alias("estimate"), "_s.*")
     p_two = F.when(F.col("estimate") > 0, 2 * F.col("p_below")).otherwise(2 * F.col("p_above"))
     fitted = fitted.withColumn("p_value", F.least(p_two, F.lit(1.0))).drop("p_below", "p_above")
-    out = both.withColumn("error", bayes_error_column()).join(fitted, kl, "left")
+    out = join_keys(both.withColumn("error", bayes_error_column()), fitted, kl, "left")
     ok = F.col("error").isNull()
     return out.select(
         *keys,

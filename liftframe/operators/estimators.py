@@ -23,6 +23,7 @@ from liftframe.functions.estimates import (
     ttest_parts,
 )
 from liftframe.operators.moments import moment_columns
+from liftframe.operators.panel import join_keys
 
 RESULT_COLUMNS = [
     "estimate", "p_value", "ci_lower", "ci_upper", "effect_size", "power", "significant",
@@ -141,7 +142,7 @@ def effect_sizes(moments: DataFrame, keys: Sequence[str], bayes_estimate: DataFr
             )
         ),
     )
-    bayes = both.join(bayes_estimate, list(keys), "left").select(
+    bayes = join_keys(both, bayes_estimate, keys, "left").select(
         *keys,
         F.lit("bayesian").alias("method"),
         cohen_d(F.col("estimate"), F.col("p_c0"), F.col("p_t0")).alias("effect_size"),

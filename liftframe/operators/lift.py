@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from liftframe.functions.estimates import ADJUSTED_METHODS
 from liftframe.operators.moments import baseline_ratio_column
+from liftframe.operators.panel import join_keys
 
 
 def finite_or_null(x: Column) -> Column:
@@ -52,7 +53,7 @@ def with_daily_lift(df: DataFrame) -> DataFrame:
 def counterfactual(flagged: DataFrame, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every panel row of a key with a non-empty pre-period: ``control * rho``; test rides along."""
     rho = moments.filter(F.col("n0") > 0).select(*keys, baseline_ratio_column().alias("rho"))
-    return flagged.join(rho, list(keys), "inner").select(
+    return join_keys(flagged, rho, keys, "inner").select(
         *keys, "date", "control", "test", "rho", (F.col("control") * F.col("rho")).alias("counterfactual")
     )
 
@@ -65,7 +66,7 @@ def daily_lift(cf: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lift_interval(results: DataFrame, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Whole-period interval in percent of the expected test level ``E = m_c1 * rho``."""
     mom = moments.select(*keys, "m_c1", baseline_ratio_column().alias("rho"))
-    df = results.join(mom, list(keys), "inner")
+    df = join_keys(results, mom, keys, "inner")
     expected = F.col("m_c1") * F.col("rho")
     m = F.col("method")
     lo, hi = F.col("ci_lower"), F.col("ci_upper")

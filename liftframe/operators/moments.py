@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftframe.operators.panel import join_keys
+
 MOMENT_COLUMNS = [
     "n0", "n1",
     "m_c0", "m_t0", "m_c1", "m_t1",
@@ -56,7 +58,7 @@ def period_moments(flagged: DataFrame, design: DataFrame, keys: Sequence[str]) -
     of the daily difference test - control.  The design's columns are kept.
     """
     agg = flagged.groupBy(*keys).agg(*_period_aggs("in_pre", "0"), *_period_aggs("in_exp", "1"))
-    out = design.join(agg, list(keys), "left")
+    out = join_keys(design, agg, keys, "left")
     return out.withColumn("n0", F.coalesce(F.col("n0"), F.lit(0)).cast("long")).withColumn(
         "n1", F.coalesce(F.col("n1"), F.lit(0)).cast("long")
     )
@@ -122,7 +124,7 @@ def baseline_adjust(flagged: DataFrame, moments: DataFrame, keys: Sequence[str])
     base = moments.filter(F.col("n0") > 0).select(*keys, "m_c0", "m_t0")
     return (
         flagged.filter(F.col("in_exp"))
-        .join(base, list(keys), "inner")
+        .transform(lambda df: join_keys(df, base, keys, "inner"))
         .select(
             *keys,
             "date",

@@ -16,6 +16,23 @@ DEFAULT_ALPHA = 0.05
 ROW_ORDER = ("date", "control", "test")
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on key columns with null-safe equality, so a null key is a group like any other.
+
+    The result has the left side's columns followed by the right side's non-key columns.
+    """
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_rk_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "semi", "left_anti", "anti"):
+        return joined
+    return joined.drop(*[f"_rk_{k}" for k in keys])
+
+
 def drop_incomplete(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep rows with a date, a control and a test value; other columns are dropped."""
     return panel.select(*keys, "date", "control", "test").dropna(subset=["date", "control", "test"])
@@ -48,7 +65,7 @@ def split_periods(panel: DataFrame, design: DataFrame, keys: Sequence[str]) -> D
     put a row in both; swapped or empty periods flag nothing.  The design's other
     columns (alpha, methods, status) ride along for the later stages.
     """
-    flagged = panel.join(design, list(keys), "inner")
+    flagged = join_keys(panel, design, keys, "inner")
     d = F.col("date")
     return flagged.withColumn(
         "in_pre", F.coalesce((d >= F.col("pre_start")) & (d <= F.col("pre_end")), F.lit(False))

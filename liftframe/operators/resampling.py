@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftframe.functions.estimates import cohen_d
-from liftframe.operators.panel import ROW_ORDER
+from liftframe.operators.panel import ROW_ORDER, join_keys
 
 REPLICATES = 1000
 SEED = 42
@@ -68,7 +68,7 @@ def bootstrap_null(
         )
     )
     return (
-        draws.join(pre, [*keys, "pre_idx"], "inner")
+        join_keys(draws, pre, [*keys, "pre_idx"], "inner")
         .groupBy(*keys, "replicate")
         .agg((F.sum(F.col("diff").cast("decimal(38,9)")) / F.first("n1")).cast("double").alias("effect"))
         .select(*keys, F.col("replicate").cast("int").alias("replicate"), "effect")
@@ -104,7 +104,7 @@ def synthetic_control_frame(
     dist = null.groupBy(*keys).agg(F.sort_array(F.collect_list("effect")).alias("_effects"))
     both = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0))
     est = F.col("m_t1") - F.col("m_c1")
-    joined = both.join(dist, list(keys), "left")
+    joined = join_keys(both, dist, keys, "left")
     share = F.size(F.filter(F.col("_effects"), lambda e: F.abs(e) >= F.abs(est))) / F.size(F.col("_effects"))
     return joined.select(
         *keys,

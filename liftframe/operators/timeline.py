@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from liftframe.functions.estimates import significance_state
 from liftframe.operators.cumulative import cumulative_statistics
 from liftframe.operators.lift import with_daily_lift
+from liftframe.operators.panel import join_keys
 
 TIMELINE_COLUMNS = [
     "method", "row_index", "date", "control", "test", "counterfactual", "pct_dev", "p_value",
@@ -27,7 +28,7 @@ def timeline(flagged: DataFrame, keys: Sequence[str], methods_ok: DataFrame | No
     """
     df = cumulative_statistics(flagged, keys)
     if methods_ok is not None:
-        df = df.join(methods_ok.select(*keys, "method"), [*keys, "method"], "left_semi")
+        df = join_keys(df, methods_ok.select(*keys, "method"), [*keys, "method"], "left_semi")
     df = with_daily_lift(df)
     return df.select(
         *keys,
