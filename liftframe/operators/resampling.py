@@ -5,8 +5,8 @@ fitting).  The null distribution is a bootstrap: each replicate is the mean of
 ``n1`` draws with replacement from the ``n0`` pre-period differences.
 
 Draws are reproducible and independent of partitioning and of other series: the
-zero-based index of draw ``d`` of replicate ``r`` is the first 8 hex digits of
-``md5("seed|key|r|d")`` modulo ``n0``.  The bootstrap is a distributed join of
+zero-based index of draw ``d`` of replicate ``r`` is ``xxhash64(seed, key, r, d)``
+modulo ``n0``, computed from the columns without building strings.  The bootstrap is a distributed join of
 the draw table (``B * n1`` rows per key) against the numbered pre-period rows,
 then a grouped sum, so no series is ever collected into one array.
 """
@@ -30,10 +30,6 @@ def synthetic_series(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.filter(F.col("in_exp")).select(*keys, "date", F.col("control").alias("synthetic"), "test")
 
 
-def _key_text(keys: Sequence[str]):
-    return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
-
-
 def bootstrap_null(
     flagged: DataFrame,
     moments: DataFrame,
@@ -56,15 +52,12 @@ def bootstrap_null(
         .select(*keys, "pre_idx", "diff")
     )
     sizes = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0)).select(*keys, "n0", "n1")
-    token = F.concat_ws(
-        "|", F.lit(str(seed)), _key_text(keys), F.col("replicate").cast("string"), F.col("draw").cast("string")
-    )
     draws = (
         sizes.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.col("n1").cast("int"))))
         .withColumn(
             "pre_idx",
-            F.pmod(F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("long"), F.col("n0")),
+            F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("replicate"), F.col("draw")), F.col("n0")),
         )
     )
     return (
