@@ -8,8 +8,7 @@ run inside the JVM (``aggregate`` over ``sequence``), never as Python UDFs.
   and 26.7.4): with ``th = atan(|x| / sqrt(v))`` the central probability
   ``A = P(|T| <= |x|)`` is a sum of ``floor(v / 2)`` terms in ``cos(th)``.
 * Standard normal (Abramowitz and Stegun 26.2.11): ``Phi(x) = 1/2 + phi(x) *
-  sum x^(2j+1) / (2j+1)!!``, a series of positive terms without cancellation,
-  evaluated as a fixed polynomial.
+  sum x^(2j+1) / (2j+1)!!``, a series of positive terms without cancellation.
 
 Quantiles are found by bisection.  A t quantile costs ``52 * v / 2`` steps, so
 callers compute it once per distinct ``(v, alpha)`` with
@@ -84,57 +83,33 @@ def t_quantile(v, alpha) -> Column:
     return F.when((v >= 1) & (alpha > 0) & (alpha < 1), bounds)
 
 
-def _odd_double_factorial_reciprocals(n: int) -> list[float]:
-    """``1 / (2j + 1)!!`` for ``j = 0 .. n - 1``."""
-    out, acc = [], 1.0
-    for j in range(n):
-        acc *= 2 * j + 1
-        out.append(1.0 / acc)
-    return out
-
-
-# Coefficients of the normal series in powers of x^2; 130 terms reach 1e-15 on [-8, 8].
-_NORMAL_COEFFICIENTS = _odd_double_factorial_reciprocals(130)
-
-
-def _balanced_sum(terms: list) -> Column:
-    """Sum of columns as a balanced tree, keeping expression depth logarithmic."""
-    while len(terms) > 1:
-        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]
+_NORMAL_TERMS_MAX = 150
 
 
 def normal_cdf(x) -> Column:
     """Standard normal distribution function, accurate to about 1e-15; null for null input.
 
-    The series is a fixed polynomial in ``x^2`` of positive terms, summed as a
-    balanced tree, so it is plain arithmetic that whole-stage code generation
-    compiles.
+    The number of series terms grows with ``|x|`` (about 20 + 17|x|, at most 150),
+    enough for full double precision on [-8, 8].
     """
     x = _lit(x).cast("double")
     xc = F.least(F.greatest(x, F.lit(-8.0)), F.lit(8.0))
+    n_terms = F.least(F.lit(_NORMAL_TERMS_MAX), (F.lit(20.0) + F.abs(xc) * 17).cast("int"))
     x2 = xc * xc
-    poly = _balanced_sum([F.lit(a) * F.pow(x2, F.lit(float(j))) for j, a in enumerate(_NORMAL_COEFFICIENTS)])
-    phi = F.least(
-        F.greatest(F.lit(0.5) + F.exp(-x2 / 2) / math.sqrt(2 * math.pi) * xc * poly, F.lit(0.0)),
-        F.lit(1.0),
-    )
-    return F.when(x.isNotNull(), phi)
-
-
-def _normal_cdf_loop(x: Column) -> Column:
-    """The same series as a loop, compact enough to nest inside a bisection."""
-    x2 = x * x
     series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(len(_NORMAL_COEFFICIENTS))),
-        F.struct(x.alias("w"), x.alias("s")),
+        F.sequence(F.lit(1), n_terms),
+        F.struct(xc.alias("w"), xc.alias("s")),
         lambda acc, j: F.struct(
             (acc["w"] * x2 / (2 * j + 1)).alias("w"),
             (acc["s"] + acc["w"] * x2 / (2 * j + 1)).alias("s"),
         ),
         lambda acc: acc["s"],
     )
-    return F.lit(0.5) + F.exp(-x2 / 2) / math.sqrt(2 * math.pi) * series
+    phi = F.least(
+        F.greatest(F.lit(0.5) + F.exp(-x2 / 2) / math.sqrt(2 * math.pi) * series, F.lit(0.0)),
+        F.lit(1.0),
+    )
+    return F.when(x.isNotNull(), phi)
 
 
 def normal_quantile(p) -> Column:
@@ -144,7 +119,7 @@ def normal_quantile(p) -> Column:
         F.sequence(F.lit(1), F.lit(_BISECTIONS + 4)),
         F.struct(F.lit(-8.5).alias("lo"), F.lit(8.5).alias("hi")),
         lambda acc, _i: F.when(
-            _normal_cdf_loop((acc["lo"] + acc["hi"]) / 2) < p,
+            normal_cdf((acc["lo"] + acc["hi"]) / 2) < p,
             F.struct(((acc["lo"] + acc["hi"]) / 2).alias("lo"), acc["hi"].alias("hi")),
         ).otherwise(F.struct(acc["lo"].alias("lo"), ((acc["lo"] + acc["hi"]) / 2).alias("hi"))),
         lambda acc: (acc["lo"] + acc["hi"]) / 2,
@@ -185,6 +160,14 @@ def attach_normal_quantile(df: DataFrame, alpha: str, z: str = "z") -> DataFrame
     return df.join(crit, cond, "left").drop("_nq_a")
 
 
+def with_observed_power(df: DataFrame, effect_size: str, n, z: str, out: str = "power") -> DataFrame:
+    """Add post hoc power, computing its normal argument once as a column first."""
+    n = _lit(n)
+    arg = F.sqrt(n.cast("double")) * F.abs(F.col(effect_size)) - F.col(z)
+    df = df.withColumn("_power_arg", arg)
+    return df.withColumn(out, F.when(F.col("_power_arg").isNotNull(), normal_cdf(F.col("_power_arg")))).drop("_power_arg")
+
+
 def observed_power(effect_size, n, z) -> Column:
     """Post hoc power ``Phi(sqrt(n) * |d| - z)`` clamped to [0, 1]; null when an input is null.
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftframe.functions.dist import attach_critical_values, observed_power
+from liftframe.functions.dist import attach_critical_values, with_observed_power
 from liftframe.functions.estimates import (
     METHOD_ORDER,
     did_parts,
@@ -132,12 +132,10 @@ def cumulative_statistics(flagged: DataFrame, keys: Sequence[str], methods: Sequ
     ).withColumn("counterfactual", F.col("control") * F.col("rho"))
     long = attach_critical_values(long, "ci_df", "alpha", tq="_tq", z="_z")
     half = F.col("_tq") * F.col("ci_se")
-    return (
-        long.withColumn("ci_lower", F.col("estimate") - half)
-        .withColumn("ci_upper", F.col("estimate") + half)
-        .withColumn("power", observed_power(F.col("effect_size"), F.col("power_n"), F.col("_z")))
-        .withColumn("is_significant", significant(F.col("p_value"), F.col("alpha")))
-        .drop("_tq", "_z", "ci_se", "ci_df", "power_n")
+    long = long.withColumn("ci_lower", F.col("estimate") - half).withColumn("ci_upper", F.col("estimate") + half)
+    long = with_observed_power(long, "effect_size", F.col("power_n"), "_z")
+    return long.withColumn("is_significant", significant(F.col("p_value"), F.col("alpha"))).drop(
+        "_tq", "_z", "ci_se", "ci_df", "power_n"
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftframe.functions.dist import attach_critical_values, observed_power
+from liftframe.functions.dist import attach_critical_values, with_observed_power
 from liftframe.functions.estimates import (
     cohen_d,
     did_parts,
@@ -40,12 +40,10 @@ def finish_intervals(df: DataFrame, power_n: str = "power_n") -> DataFrame:
     half = F.col("_tq") * F.col("ci_se")
     lower = F.when(F.col("ci_se").isNotNull(), F.col("estimate") - half).otherwise(F.col("ci_lower"))
     upper = F.when(F.col("ci_se").isNotNull(), F.col("estimate") + half).otherwise(F.col("ci_upper"))
-    return (
-        df.withColumn("ci_lower", lower)
-        .withColumn("ci_upper", upper)
-        .withColumn("power", observed_power(F.col("effect_size"), F.col(power_n), F.col("_z")))
-        .withColumn("significant", significant(F.col("p_value"), F.col("alpha")))
-        .drop("_tq", "_z", "ci_se", "ci_df", power_n)
+    df = df.withColumn("ci_lower", lower).withColumn("ci_upper", upper)
+    df = with_observed_power(df, "effect_size", F.col(power_n), "_z")
+    return df.withColumn("significant", significant(F.col("p_value"), F.col("alpha"))).drop(
+        "_tq", "_z", "ci_se", "ci_df", power_n
     )
 
 

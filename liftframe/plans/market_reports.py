@@ -157,7 +157,7 @@ def observed_power(spark: SparkSession, folder: str) -> DataFrame:
     m = me.moments.select("experiment_id", "alpha", "n0", "n1")
     df = dist.attach_normal_quantile(d.join(m, KEYS, "inner"), "alpha")
     n = F.when(F.col("method") == "did", F.least("n0", "n1")).otherwise(F.col("n1"))
-    return df.select("experiment_id", "method", dist.observed_power(F.col("effect_size"), n, F.col("z")).alias("power"))
+    return dist.with_observed_power(df, "effect_size", n, "z").select("experiment_id", "method", "power")
 
 
 def cumulative_moments(spark: SparkSession, folder: str) -> DataFrame:
