@@ -21,6 +21,10 @@ from liftframe.streaming.state import EventState, path_exists
 from liftframe.streaming.tables import read_keyed, replace_keys
 
 LATENESS_DAYS = 3
+MONITOR_SCHEMA = (
+    "experiment_id bigint, method string, row_index bigint, date date, control double, test double, "
+    "estimate double, p_value double, ci_lower double, ci_upper double, is_significant boolean"
+)
 MONITOR_COLUMNS = [
     "experiment_id", "method", "row_index", "date", "control", "test",
     "estimate", "p_value", "ci_lower", "ci_upper", "is_significant",
@@ -81,7 +85,7 @@ class CumulativeMonitor(PanelRollup):
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.table()):
-            return self.spark.createDataFrame([], "experiment_id bigint").select("experiment_id")
+            return self.spark.createDataFrame([], MONITOR_SCHEMA)
         return read_keyed(self.spark, self.table(), "experiment_id").select(*MONITOR_COLUMNS)
 
 

@@ -31,7 +31,9 @@ def read_keyed(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 def replace_keys(spark: SparkSession, path: str, new_rows: DataFrame, keys: DataFrame, key: str) -> None:
     """Replace every row of the given keys by ``new_rows`` (which may hold fewer or no rows per key)."""
-    keys = keys.select(key).distinct().withColumn("_bucket", bucket_of(key))
+    keys = keys.select(key).distinct().withColumn("_bucket", bucket_of(key)).checkpoint()
+    if keys.isEmpty():
+        return
     new = new_rows.withColumn("_bucket", bucket_of(key))
     touched = keys.select("_bucket").distinct()
     markers = touched.select(
@@ -39,7 +41,8 @@ def replace_keys(spark: SparkSession, path: str, new_rows: DataFrame, keys: Data
     )
     combined = new.unionByName(markers)
     if path_exists(spark, path):
-        old = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
+        stored = spark.read.schema(combined.schema).parquet(path)
+        old = stored.join(F.broadcast(touched), "_bucket", "left_semi")
         old = old.filter(F.col(key).isNotNull()).join(keys.select(key), key, "left_anti")
         combined = combined.unionByName(old.select(*combined.columns))
     combined = combined.checkpoint()
