@@ -214,7 +214,10 @@ def effect_mixture_summary(wt, mt, vt, wc, mc, vc, alpha: float) -> tuple:
     w = np.outer(wt, wc).ravel()
     m = np.subtract.outer(mt, mc).ravel()
     s = np.sqrt(np.add.outer(vt, vc).ravel())
-    keep = w > w.max() * 1e-18
+    order = np.argsort(w)
+    negligible = np.cumsum(w[order]) < 1e-14 * w.sum()
+    keep = np.ones(w.size, bool)
+    keep[order[negligible]] = False
     w, m, s = w[keep], m[keep], s[keep]
     w = w / w.sum()
     p_below = float(w @ _phi((0.0 - m) / s))
@@ -254,7 +257,10 @@ def bayesian_frame(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     both = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0))
     fitted = join_keys(join_keys(both.select(*keys, "alpha"), t, kl), c, kl)
-    fitted = fitted.withColumn(
+    # One small row per key: spread the rows over the shuffle partitions so the
+    # vectorised quantile step runs in parallel rather than in one coalesced task.
+    spread = int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitted = fitted.repartition(spread, *keys).withColumn(
         "_s", _effect_udf("wt", "mt", "vt", "wc", "mc", "vc", "alpha")
     ).select(*keys, (F.col("pm_t") - F.col("pm_c")).alias("estimate"), "_s.*")
     p_two = F.when(F.col("estimate") > 0, 2 * F.col("p_below")).otherwise(2 * F.col("p_above"))
