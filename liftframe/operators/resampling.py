@@ -6,16 +6,22 @@ fitting).  The null distribution is a bootstrap: each replicate is the mean of
 
 Draws are reproducible and independent of partitioning and of other series: the
 zero-based index of draw ``d`` of replicate ``r`` is ``xxhash64(seed, key, r, d)``
-modulo ``n0``, computed from the columns without building strings.  The bootstrap is a distributed join of
-the draw table (``B * n1`` rows per key) against the numbered pre-period rows,
-then a grouped sum, so no series is ever collected into one array.
+modulo ``n0``, computed from the columns without building strings.
+
+Each key's pre-period differences become one array in date order.  Its length is
+the number of complete pre-period days, so it is bounded by the design's
+calendar, not by the event volume.  Replicates and draws are generated next to
+that array and looked up by index, and the draws of a replicate are summed by a
+grouped aggregation whose map-side partial sum collapses them before the
+shuffle.  There is no join against the ``B * n1`` draw rows, which would have to
+shuffle or broadcast a table that grows with replicates times days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.functions.estimates import cohen_d
@@ -30,6 +36,17 @@ def synthetic_series(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.filter(F.col("in_exp")).select(*keys, "date", F.col("control").alias("synthetic"), "test")
 
 
+def pre_period_arrays(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the pre-period differences ``test - control`` as one array in row order."""
+    rows = F.struct(*[F.col(c) for c in ROW_ORDER], (F.col("test") - F.col("control")).alias("diff"))
+    return (
+        flagged.filter(F.col("in_pre"))
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(rows)).alias("_rows"))
+        .select(*keys, F.transform("_rows", lambda r: r["diff"]).alias("diffs"))
+    )
+
+
 def bootstrap_null(
     flagged: DataFrame,
     moments: DataFrame,
@@ -39,32 +56,23 @@ def bootstrap_null(
 ) -> DataFrame:
     """Per key with both periods non-empty, ``replicates`` resampled means of pre-period differences.
 
-    Returns ``K, replicate, effect``.  Effects are sums divided once by ``n1`` so
-    that integer data gives exact ties in the tail test.
+    Returns ``K, replicate, effect``.  All draws of one replicate come from one
+    generated row, so their sum is taken in draw order whatever the partitioning;
+    sums of integer data are exact, so integer data gives exact ties in the tail test.
     """
-    pre = (
-        flagged.filter(F.col("in_pre"))
-        .select(*keys, *ROW_ORDER, (F.col("test") - F.col("control")).alias("diff"))
-        .withColumn(
-            "pre_idx",
-            (F.row_number().over(Window.partitionBy(*keys).orderBy(*ROW_ORDER)) - 1).cast("long"),
-        )
-        .select(*keys, "pre_idx", "diff")
-    )
     sizes = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0)).select(*keys, "n0", "n1")
-    draws = (
-        sizes.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.col("n1").cast("int"))))
-        .withColumn(
-            "pre_idx",
-            F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("replicate"), F.col("draw")), F.col("n0")),
-        )
+    series = join_keys(sizes, pre_period_arrays(flagged, keys), keys, "inner")
+    draws = series.select(
+        *keys, "n0", "n1", "diffs", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
+    ).select(
+        *keys, "n0", "n1", "diffs", "replicate", F.explode(F.sequence(F.lit(1), F.col("n1").cast("int"))).alias("draw")
     )
+    index = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("replicate"), F.col("draw")), F.col("n0"))
+    picked = draws.select(*keys, "n1", "replicate", F.element_at("diffs", (index + 1).cast("int")).alias("diff"))
     return (
-        join_keys(draws, pre, [*keys, "pre_idx"], "inner")
-        .groupBy(*keys, "replicate")
-        .agg((F.sum(F.col("diff").cast("decimal(38,9)")) / F.first("n1")).cast("double").alias("effect"))
-        .select(*keys, F.col("replicate").cast("int").alias("replicate"), "effect")
+        picked.groupBy(*keys, "replicate", "n1")
+        .agg(F.sum("diff").alias("_sum"))
+        .select(*keys, F.col("replicate").cast("int").alias("replicate"), (F.col("_sum") / F.col("n1")).alias("effect"))
     )
 
 

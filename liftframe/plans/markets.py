@@ -12,7 +12,11 @@ Data flow and where the volume is:
    experiment on (market, metric) within the experiment's bounds and rolled up to
    one control/test row per experiment and day.  Adaptive execution broadcasts
    the daily table when it is small and splits skewed keys otherwise.
-4. Everything after that works on the panel, partitioned by experiment.
+4. Everything after that works on the panel, partitioned by experiment.  The
+   flagged panel and the per-experiment moments are persisted: every method,
+   the timeline and the reports read them, and both hold one row per experiment
+   and day at most, however many events arrive.  A lost executor's blocks are
+   rebuilt from lineage.
 """
 
 from __future__ import annotations
@@ -160,7 +164,7 @@ class MarketExperiments:
 
     @property
     def flagged(self) -> DataFrame:
-        return self._get("flagged", lambda: split_periods(self.complete, self.design, KEYS))
+        return self._get("flagged", lambda: split_periods(self.complete, self.design, KEYS).persist())
 
     @property
     def moments(self) -> DataFrame:
@@ -169,7 +173,7 @@ class MarketExperiments:
         def build():
             m = period_moments(self.flagged, self.design, KEYS)
             m = m.join(arm_counts(self.arms), KEYS, "left")
-            return m.withColumn("status", design_status_column())
+            return m.withColumn("status", design_status_column()).persist()
 
         return self._get("moments", build)
 

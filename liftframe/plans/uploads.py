@@ -46,7 +46,12 @@ def file_design(files: DataFrame, columns: DataFrame) -> DataFrame:
 
 @dataclass
 class UploadedReports:
-    """The shared stages of the upload queries, built lazily from ``report_lines`` and ``report_files``."""
+    """The shared stages of the upload queries, built lazily from ``report_lines`` and ``report_files``.
+
+    The flagged series and the per-upload moments are persisted because every
+    method, the timeline and the reports read them; they hold one row per upload
+    and data line at most.
+    """
 
     lines: DataFrame
     files: DataFrame
@@ -81,7 +86,7 @@ class UploadedReports:
     @property
     def flagged(self) -> DataFrame:
         usable = self.design.filter(F.col("pre_status").isNull())
-        return self._get("flagged", lambda: split_periods(self.complete, usable, KEYS))
+        return self._get("flagged", lambda: split_periods(self.complete, usable, KEYS).persist())
 
     @property
     def moments(self) -> DataFrame:
@@ -93,7 +98,7 @@ class UploadedReports:
                 .when(F.col("n1") == 0, F.lit("empty experiment period"))
                 .otherwise(F.lit("ok"))
             )
-            return m.withColumn("status", status)
+            return m.withColumn("status", status).persist()
 
         return self._get("moments", build)
 
