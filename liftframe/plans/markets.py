@@ -3,8 +3,8 @@
 Data flow and where the volume is:
 
 1. ``metric_events`` is de-duplicated per ``event_id`` (one shuffle on the event
-   key; the only step that touches every raw row) and checked against the fixed
-   market table (broadcast).
+   key; the only step that touches every raw row) and checked against the
+   market table (broadcast when its measured size allows).
 2. Good events are pre-aggregated to one exact decimal sum per market, metric and
    day.  Markets and the day span are fixed, so this table stays small however
    many events arrive, and the busiest market becomes a few thousand rows.

@@ -54,10 +54,12 @@ def bad_reason(known_market: Column) -> Column:
 def checked_events(events: DataFrame, markets: DataFrame) -> DataFrame:
     """Latest versions with a ``reason`` column (null for good rows).
 
-    The market reference is a fixed table of a few hundred rows, so it is
-    broadcast; the event side is never shuffled for this check.
+    The market reference is a dimension of one row per market.  It is not
+    hinted: the planner broadcasts it when its measured size is below the
+    broadcast threshold (then the event side is not shuffled for this check) and
+    falls back to a shuffled join if a market table ever outgrows that.
     """
-    known = F.broadcast(markets.select(F.col("market_id").alias("_known_id")).distinct())
+    known = markets.select(F.col("market_id").alias("_known_id")).distinct()
     kept = latest_versions(events)
     joined = kept.join(known, kept["market_id"] == known["_known_id"], "left")
     return joined.withColumn("reason", bad_reason(F.col("_known_id").isNotNull())).drop("_known_id")
