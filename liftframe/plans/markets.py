@@ -145,6 +145,12 @@ class MarketExperiments:
             self._memo[name] = build()
         return self._memo[name]
 
+    def release(self) -> None:
+        """Drop the persisted shared stages once the results built from them are written."""
+        for name in ("flagged", "moments"):
+            if name in self._memo:
+                self._memo[name].unpersist()
+
     @property
     def clean(self) -> DataFrame:
         return self._get("clean", lambda: clean_events(self.events, self.markets))
