@@ -2,6 +2,11 @@
 
 Customers in even nations form the control arm and customers in odd nations the
 test arm; values are exact decimal sums per arm and period step.
+
+The fact side is summed per customer, series key and step before it meets the
+customer table, so the join shuffles at most one row per customer, key and step:
+a customer holding a large share of all facts becomes a few hundred rows.
+Decimal sums are exact, so the two-stage sum equals the one-stage sum.
 """
 
 from __future__ import annotations
@@ -24,10 +29,21 @@ def nation_arm(nation_key) -> F.Column:
     return F.when(nation_key % 2 == 0, F.lit("control")).otherwise(F.lit("test"))
 
 
-def arm_panel(facts: DataFrame, key: str, step: F.Column, value: str) -> DataFrame:
-    """Paired series: per key and step, the exact decimal sum of ``value`` in each arm."""
-    amount = F.col(value).cast("decimal(18,2)")
-    return facts.groupBy(key, step.alias("date")).agg(
+def customer_arms(customers: DataFrame, *extra: str) -> DataFrame:
+    """One row per customer with its arm and any extra customer columns."""
+    return customers.select("c_custkey", *extra, nation_arm(F.col("c_nationkey")).alias("arm"))
+
+
+def per_customer_sums(facts: DataFrame, customer: str, key: str | None, step: F.Column, value: str) -> DataFrame:
+    """Exact decimal sum of ``value`` per customer, optional series key and step."""
+    groups = [F.col(customer).alias("_cust"), *([F.col(key)] if key else []), step.alias("date")]
+    return facts.groupBy(*groups).agg(F.sum(F.col(value).cast("decimal(18,2)")).alias("_amount"))
+
+
+def arm_panel(sums: DataFrame, key: str) -> DataFrame:
+    """Paired series: per key and step, the exact decimal sum in each arm of the customers' sums."""
+    amount = F.col("_amount")
+    return sums.groupBy(key, "date").agg(
         F.sum(F.when(F.col("arm") == "control", amount)).cast(SUM_TYPE).cast("double").alias("control"),
         F.sum(F.when(F.col("arm") == "test", amount)).cast(SUM_TYPE).cast("double").alias("test"),
     )
@@ -48,9 +64,9 @@ def literal_design(spark: SparkSession, panel: DataFrame, key: str, pre, exp, al
 def event_type_panel(events: DataFrame, customers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Daily event value per event type and arm; events without a customer are dropped."""
     ev = events.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end + dt.timedelta(days=1))))
-    cust = customers.select(F.col("c_custkey"), nation_arm(F.col("c_nationkey")).alias("arm"))
-    joined = ev.join(cust, ev["user_id"] == cust["c_custkey"], "inner")
-    return arm_panel(joined, "event_type", F.to_date("ts"), "value")
+    sums = per_customer_sums(ev, "user_id", "event_type", F.to_date("ts"), "value")
+    joined = sums.join(customer_arms(customers), sums["_cust"] == F.col("c_custkey"), "inner")
+    return arm_panel(joined, "event_type")
 
 
 def flagship_event_type_did(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +84,8 @@ def flagship_event_type_did(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_monthly_panel(orders: DataFrame, customers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Monthly order value per market segment and arm, months from ``start`` to ``end``."""
-    cust = customers.select("c_custkey", "c_mktsegment", nation_arm(F.col("c_nationkey")).alias("arm"))
     month = F.trunc(F.to_date("o_orderdate"), "month")
     od = orders.filter((F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(F.add_months(F.lit(end), 1))))
-    joined = od.join(cust, od["o_custkey"] == cust["c_custkey"], "inner")
-    return arm_panel(joined, "c_mktsegment", month, "o_totalprice")
+    sums = per_customer_sums(od, "o_custkey", None, month, "o_totalprice")
+    joined = sums.join(customer_arms(customers, "c_mktsegment"), sums["_cust"] == F.col("c_custkey"), "inner")
+    return arm_panel(joined, "c_mktsegment")
