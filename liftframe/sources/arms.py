@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Recognised arm labels after trimming and lower-casing.
@@ -21,19 +21,19 @@ def resolve_arms(arms: DataFrame) -> DataFrame:
 
     Unknown or null labels are ignored entirely.  Among recognised rows the latest
     ``assigned_at`` wins; if rows at that latest time disagree, the market is
-    excluded.  The table has a few rows per experiment and market, so the window is
-    small per key.
+    excluded.  One grouped aggregation does it: the maximum of ``(assigned_at,
+    is test)`` says whether a test row sits at the latest time and the maximum of
+    ``(assigned_at, is control)`` whether a control row does.  Both maxima combine
+    map-side, so many copies of one assignment never reach a single task.
     """
     recognised = arms.select(
         "experiment_id", "market_id", "assigned_at", arm_of_label(F.col("arm")).alias("arm")
     ).filter(F.col("arm").isNotNull())
-    w = Window.partitionBy("experiment_id", "market_id")
-    latest = recognised.withColumn("_last", F.max("assigned_at").over(w)).filter(
-        F.col("assigned_at") == F.col("_last")
+    latest = recognised.groupBy("experiment_id", "market_id").agg(
+        F.max(F.struct("assigned_at", (F.col("arm") == "test").alias("flag"))).alias("_t"),
+        F.max(F.struct("assigned_at", (F.col("arm") == "control").alias("flag"))).alias("_c"),
     )
-    return (
-        latest.groupBy("experiment_id", "market_id")
-        .agg(F.min("arm").alias("arm"), F.max("arm").alias("_other"))
-        .filter(F.col("arm") == F.col("_other"))
-        .select("experiment_id", "market_id", "arm")
+    has_test, has_control = F.col("_t.flag"), F.col("_c.flag")
+    return latest.filter(F.col("_t.assigned_at").isNotNull() & (has_test != has_control)).select(
+        "experiment_id", "market_id", F.when(has_test, F.lit("test")).otherwise(F.lit("control")).alias("arm")
     )
