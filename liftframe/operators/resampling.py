@@ -8,13 +8,13 @@ Draws are reproducible and independent of partitioning and of other series: the
 zero-based index of draw ``d`` of replicate ``r`` is ``xxhash64(seed, key, r, d)``
 modulo ``n0``, computed from the columns without building strings.
 
-Each key's pre-period differences become one array in date order.  Its length is
-the number of complete pre-period days, so it is bounded by the design's
-calendar, not by the event volume.  Replicates and draws are generated next to
-that array and looked up by index, and the draws of a replicate are summed by a
-grouped aggregation whose map-side partial sum collapses them before the
-shuffle.  There is no join against the ``B * n1`` draw rows, which would have to
-shuffle or broadcast a table that grows with replicates times days.
+Each key's pre-period differences become one array in date order (for market
+experiments its length is at most the days of the pre-period).  Replicates and
+draws are generated next to that array and looked up by index, and the draws of
+a replicate are summed by a grouped aggregation whose map-side partial sum
+collapses them before the shuffle, so the ``B * n1`` draw rows are neither
+shuffled nor broadcast.  A series longer than ``ARRAY_LIMIT`` rows is resampled
+by a shuffled join instead, so no single row holds it.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.functions.estimates import cohen_d
-from liftframe.operators.panel import ROW_ORDER, join_keys
+from liftframe.operators.panel import ROW_ORDER, join_keys, series_window
 
 REPLICATES = 1000
 SEED = 42
+# Longest pre-period series (rows) resampled from one in-row array; longer ones are joined.
+ARRAY_LIMIT = 100_000
 
 
 def synthetic_series(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,43 +38,75 @@ def synthetic_series(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.filter(F.col("in_exp")).select(*keys, "date", F.col("control").alias("synthetic"), "test")
 
 
-def pre_period_arrays(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pre_period_arrays(pre: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the pre-period differences ``test - control`` as one array in row order."""
     rows = F.struct(*[F.col(c) for c in ROW_ORDER], (F.col("test") - F.col("control")).alias("diff"))
     return (
-        flagged.filter(F.col("in_pre"))
-        .groupBy(*keys)
+        pre.groupBy(*keys)
         .agg(F.array_sort(F.collect_list(rows)).alias("_rows"))
         .select(*keys, F.transform("_rows", lambda r: r["diff"]).alias("diffs"))
     )
 
 
+def _draw_index(keys: Sequence[str], seed: int):
+    """Zero-based pre-period row picked by draw ``draw`` of replicate ``replicate``."""
+    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("replicate"), F.col("draw")), F.col("n0"))
+
+
+def _draws(sizes: DataFrame, keys: Sequence[str], replicates: int, *carry: str) -> DataFrame:
+    """One row per key, replicate and draw (``n1`` draws per replicate)."""
+    return sizes.select(
+        *keys, "n0", "n1", *carry, F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
+    ).select(
+        *keys, "n0", "n1", *carry, "replicate", F.explode(F.sequence(F.lit(1), F.col("n1").cast("int"))).alias("draw")
+    )
+
+
+def _replicate_means(picked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        picked.groupBy(*keys, "replicate", "n1")
+        .agg(F.sum("diff").alias("_sum"))
+        .select(*keys, F.col("replicate").cast("int").alias("replicate"), (F.col("_sum") / F.col("n1")).alias("effect"))
+    )
+
+
 def bootstrap_null(
     flagged: DataFrame,
     moments: DataFrame,
     keys: Sequence[str],
     replicates: int = REPLICATES,
     seed: int = SEED,
+    array_limit: int = ARRAY_LIMIT,
 ) -> DataFrame:
     """Per key with both periods non-empty, ``replicates`` resampled means of pre-period differences.
 
-    Returns ``K, replicate, effect``.  All draws of one replicate come from one
-    generated row, so their sum is taken in draw order whatever the partitioning;
-    sums of integer data are exact, so integer data gives exact ties in the tail test.
+    Returns ``K, replicate, effect``.  A key with at most ``array_limit``
+    pre-period rows looks its draws up in one array; all draws of a replicate then
+    come from one generated row and are summed in draw order.  A longer series is
+    never gathered into one row: its pre-period rows are numbered and the draws
+    meet them in a shuffled join on (key, row number), which spreads that key over
+    all partitions.  Both ways pick the same rows.  Sums of integer data are
+    exact, so integer data gives exact ties in the tail test.
     """
     sizes = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0)).select(*keys, "n0", "n1")
-    series = join_keys(sizes, pre_period_arrays(flagged, keys), keys, "inner")
-    draws = series.select(
-        *keys, "n0", "n1", "diffs", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    ).select(
-        *keys, "n0", "n1", "diffs", "replicate", F.explode(F.sequence(F.lit(1), F.col("n1").cast("int"))).alias("draw")
+    pre = flagged.filter(F.col("in_pre"))
+    short = sizes.filter(F.col("n0") <= array_limit)
+    long = sizes.filter(F.col("n0") > array_limit)
+
+    arrays = pre_period_arrays(join_keys(pre, short.select(*keys), keys, "left_semi"), keys)
+    looked_up = _draws(join_keys(short, arrays, keys, "inner"), keys, replicates, "diffs").select(
+        *keys, "n1", "replicate", F.element_at("diffs", (_draw_index(keys, seed) + 1).cast("int")).alias("diff")
     )
-    index = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("replicate"), F.col("draw")), F.col("n0"))
-    picked = draws.select(*keys, "n1", "replicate", F.element_at("diffs", (index + 1).cast("int")).alias("diff"))
-    return (
-        picked.groupBy(*keys, "replicate", "n1")
-        .agg(F.sum("diff").alias("_sum"))
-        .select(*keys, F.col("replicate").cast("int").alias("replicate"), (F.col("_sum") / F.col("n1")).alias("effect"))
+
+    numbered = join_keys(pre, long.select(*keys), keys, "left_semi").select(
+        *keys,
+        (F.row_number().over(series_window(keys)) - 1).cast("long").alias("pre_idx"),
+        (F.col("test") - F.col("control")).alias("diff"),
+    )
+    draws = _draws(long, keys, replicates).select(*keys, "n1", "replicate", _draw_index(keys, seed).alias("pre_idx"))
+    joined = join_keys(draws.hint("shuffle_merge"), numbered, [*keys, "pre_idx"], "inner")
+    return _replicate_means(looked_up, keys).unionByName(
+        _replicate_means(joined.select(*keys, "n1", "replicate", "diff"), keys)
     )
 
 

@@ -62,9 +62,12 @@ def _brute_force(spark, rows, replicates):
     return out
 
 
-def test_matches_brute_force(spark, odd):
+@pytest.mark.parametrize("array_limit", [100_000, 2])
+def test_matches_brute_force(spark, odd, array_limit):
+    # A limit of 2 sends the longer series through the joined path and keeps the others in arrays.
     rows, flagged, moments = odd
-    got = {(r.experiment, r.replicate): r.effect for r in bootstrap_null(flagged, moments, K, replicates=50).collect()}
+    out = bootstrap_null(flagged, moments, K, replicates=50, array_limit=array_limit)
+    got = {(r.experiment, r.replicate): r.effect for r in out.collect()}
     want = _brute_force(spark, rows, 50)
     assert set(got) == set(want)
     for k, (effect, _) in want.items():
