@@ -38,16 +38,6 @@ def synthetic_series(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.filter(F.col("in_exp")).select(*keys, "date", F.col("control").alias("synthetic"), "test")
 
 
-def pre_period_arrays(pre: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the pre-period differences ``test - control`` as one array in row order."""
-    rows = F.struct(*[F.col(c) for c in ROW_ORDER], (F.col("test") - F.col("control")).alias("diff"))
-    return (
-        pre.groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(rows)).alias("_rows"))
-        .select(*keys, F.transform("_rows", lambda r: r["diff"]).alias("diffs"))
-    )
-
-
 def _draw_index(keys: Sequence[str], seed: int):
     """Zero-based pre-period row picked by draw ``draw`` of replicate ``replicate``."""
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("replicate"), F.col("draw")), F.col("n0"))
@@ -90,14 +80,25 @@ def bootstrap_null(
     """
     sizes = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0)).select(*keys, "n0", "n1")
     pre = flagged.filter(F.col("in_pre"))
+    # One number over the per-key sizes decides the plan: without a long series
+    # the joined branch and its filters are left out.
+    longest = sizes.agg(F.max("n0")).first()[0] or 0
     short = sizes.filter(F.col("n0") <= array_limit)
-    long = sizes.filter(F.col("n0") > array_limit)
 
-    arrays = pre_period_arrays(join_keys(pre, short.select(*keys), keys, "left_semi"), keys)
+    short_pre = pre if longest <= array_limit else join_keys(pre, short.select(*keys), keys, "left_semi")
+    rows = F.struct(*[F.col(c) for c in ROW_ORDER], (F.col("test") - F.col("control")).alias("diff"))
+    arrays = (
+        short_pre.groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(rows)).alias("_rows"))
+        .select(*keys, F.transform("_rows", lambda r: r["diff"]).alias("diffs"))
+    )
     looked_up = _draws(join_keys(short, arrays, keys, "inner"), keys, replicates, "diffs").select(
         *keys, "n1", "replicate", F.element_at("diffs", (_draw_index(keys, seed) + 1).cast("int")).alias("diff")
     )
+    if longest <= array_limit:
+        return _replicate_means(looked_up, keys)
 
+    long = sizes.filter(F.col("n0") > array_limit)
     numbered = join_keys(pre, long.select(*keys), keys, "left_semi").select(
         *keys,
         (F.row_number().over(series_window(keys)) - 1).cast("long").alias("pre_idx"),
