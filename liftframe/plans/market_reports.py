@@ -114,13 +114,13 @@ def synthetic_series(spark: SparkSession, folder: str) -> DataFrame:
 def bootstrap_null(spark: SparkSession, folder: str) -> DataFrame:
     """1,000 resampled means of pre-period differences per experiment."""
     me = _me(spark, folder)
-    return res_ops.bootstrap_null(me.flagged, me.moments, KEYS)
+    return res_ops.bootstrap_null(me.shared().flagged, me.moments, KEYS)
 
 
 def synthetic_control(spark: SparkSession, folder: str) -> DataFrame:
     """Raw experiment-period gap tested against the bootstrap of pre-period gaps."""
     me = _me(spark, folder)
-    out = finish_intervals(res_ops.synthetic_control_frame(me.flagged, me.moments, KEYS))
+    out = finish_intervals(res_ops.synthetic_control_frame(me.shared().flagged, me.moments, KEYS))
     return out.select("experiment_id", *STATS, "significant")
 
 

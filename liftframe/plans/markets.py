@@ -12,11 +12,11 @@ Data flow and where the volume is:
    experiment on (market, metric) within the experiment's bounds and rolled up to
    one control/test row per experiment and day.  Adaptive execution broadcasts
    the daily table when it is small and splits skewed keys otherwise.
-4. Everything after that works on the panel, partitioned by experiment.  The
-   flagged panel and the per-experiment moments are persisted: every method,
-   the timeline and the reports read them, and both hold one row per experiment
-   and day at most, however many events arrive.  A lost executor's blocks are
-   rebuilt from lineage.
+4. Everything after that works on the panel, partitioned by experiment.  Jobs
+   that read the flagged panel and the per-experiment moments several times (the
+   analysis of all methods, the timeline, the bootstrap) persist them; both hold
+   one row per experiment and day at most, however many events arrive.  A lost
+   executor's blocks are rebuilt from lineage.
 """
 
 from __future__ import annotations
@@ -145,6 +145,12 @@ class MarketExperiments:
             self._memo[name] = build()
         return self._memo[name]
 
+    def shared(self) -> "MarketExperiments":
+        """Persist the flagged series and the moments, for jobs that read them several times."""
+        self.flagged.persist()
+        self.moments.persist()
+        return self
+
     def release(self) -> None:
         """Drop the persisted shared stages once the results built from them are written."""
         for name in ("flagged", "moments"):
@@ -170,7 +176,7 @@ class MarketExperiments:
 
     @property
     def flagged(self) -> DataFrame:
-        return self._get("flagged", lambda: split_periods(self.complete, self.design, KEYS).persist())
+        return self._get("flagged", lambda: split_periods(self.complete, self.design, KEYS))
 
     @property
     def moments(self) -> DataFrame:
@@ -179,13 +185,13 @@ class MarketExperiments:
         def build():
             m = period_moments(self.flagged, self.design, KEYS)
             m = m.join(arm_counts(self.arms), KEYS, "left")
-            return m.withColumn("status", design_status_column()).persist()
+            return m.withColumn("status", design_status_column())
 
         return self._get("moments", build)
 
     @property
     def results(self) -> DataFrame:
-        return self._get("results", lambda: analyze(self.flagged, self.moments, KEYS))
+        return self._get("results", lambda: analyze(self.shared().flagged, self.moments, KEYS))
 
     @property
     def methods_ok(self) -> DataFrame:
@@ -195,7 +201,7 @@ class MarketExperiments:
 
     @property
     def timeline(self) -> DataFrame:
-        return self._get("timeline", lambda: timeline(self.flagged, KEYS, self.methods_ok))
+        return self._get("timeline", lambda: timeline(self.shared().flagged, KEYS, self.methods_ok))
 
     @property
     def runs(self) -> DataFrame:

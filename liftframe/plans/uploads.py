@@ -48,9 +48,9 @@ def file_design(files: DataFrame, columns: DataFrame) -> DataFrame:
 class UploadedReports:
     """The shared stages of the upload queries, built lazily from ``report_lines`` and ``report_files``.
 
-    The flagged series and the per-upload moments are persisted because every
-    method, the timeline and the reports read them; they hold one row per upload
-    and data line at most.
+    The analysis of all methods and the timeline persist the flagged series and
+    the per-upload moments, which they read several times; they hold one row per
+    upload and data line at most.
     """
 
     lines: DataFrame
@@ -67,6 +67,12 @@ class UploadedReports:
             self._memo[name] = build()
         return self._memo[name]
 
+    def shared(self) -> "UploadedReports":
+        """Persist the flagged series and the moments, for jobs that read them several times."""
+        self.flagged.persist()
+        self.moments.persist()
+        return self
+
     def release(self) -> None:
         """Drop the persisted shared stages once the results built from them are written."""
         for name in ("flagged", "moments"):
@@ -92,7 +98,7 @@ class UploadedReports:
     @property
     def flagged(self) -> DataFrame:
         usable = self.design.filter(F.col("pre_status").isNull())
-        return self._get("flagged", lambda: split_periods(self.complete, usable, KEYS).persist())
+        return self._get("flagged", lambda: split_periods(self.complete, usable, KEYS))
 
     @property
     def moments(self) -> DataFrame:
@@ -104,7 +110,7 @@ class UploadedReports:
                 .when(F.col("n1") == 0, F.lit("empty experiment period"))
                 .otherwise(F.lit("ok"))
             )
-            return m.withColumn("status", status).persist()
+            return m.withColumn("status", status)
 
         return self._get("moments", build)
 
@@ -120,7 +126,7 @@ class UploadedReports:
 
     @property
     def results(self) -> DataFrame:
-        return self._get("results", lambda: analyze(self.flagged, self.moments, KEYS))
+        return self._get("results", lambda: analyze(self.shared().flagged, self.moments, KEYS))
 
     @property
     def methods_ok(self) -> DataFrame:
@@ -128,7 +134,7 @@ class UploadedReports:
 
     @property
     def timeline(self) -> DataFrame:
-        return self._get("timeline", lambda: timeline(self.flagged, KEYS, self.methods_ok))
+        return self._get("timeline", lambda: timeline(self.shared().flagged, KEYS, self.methods_ok))
 
     @property
     def runs(self) -> DataFrame:
