@@ -66,3 +66,18 @@ def shared_lists(packed: DataFrame) -> DataFrame:
     the members.
     """
     return packed.groupBy("range").applyInArrow(_members, MEMBERS).distinct()
+
+
+def _links(table: pa.Table) -> pa.Table:
+    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+    nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
+    keys, nodes = distinct_pairs(keys, nodes)
+    first = np.maximum.accumulate(np.where(np.r_[True, keys[1:] != keys[:-1]], np.arange(len(keys)), 0)) if len(keys) else keys
+    low = nodes[first.astype(np.int64)]
+    src, dst = distinct_pairs(nodes[nodes != low], low[nodes != low])
+    return pa.table({"src": src, "dst": dst})
+
+
+def shared_links(packed: DataFrame) -> DataFrame:
+    """``(src, dst)``: every node linked to the smallest node with which it shares a key."""
+    return packed.groupBy("range").applyInArrow(_links, "src long, dst long").distinct()

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftframe.llm import byte_bpe, fingerprints, packing, quality_classifier, quality_rules, warc
+from liftframe.llm.maxent_lm import score_documents
 from liftframe.llm.ngram_join import similar_documents
+from liftframe.llm.passage_dedup import shared_passages
 from liftframe.llm.quality_classifier import held_out
 from liftframe.llm.suffix_dedup import remove_repeats
 from liftframe.session import state_path
@@ -103,5 +105,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it repeats documents with smaller ids, and a digest of the rest."""
-    left = remove_repeats(read_table(spark, folder, "documents"))
+    left = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document and passage that it shares with others, the cluster and the document that keeps it."""
+    return shared_passages(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability under a model of nine tenths of the documents."""
+    documents = read_table(spark, folder, "documents")
+    training = documents.filter(~held_out("doc_id", 10))
+    scores = score_documents(documents, training)
+    return scores.select("doc_id", held_out("doc_id", 10).alias("held_out"), *scores.columns[1:])

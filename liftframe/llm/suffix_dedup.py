@@ -252,7 +252,7 @@ def _earlier_in_batch(batch: Batch, order: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _remove(match: int, ranges: int):
+def _remove(match: int, ranges: int, others: list[str]):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         texts, data = _texts(texts)
         batch = Batch(data, match)
@@ -283,6 +283,7 @@ def _remove(match: int, ranges: int):
         return pa.table(
             {
                 "doc_id": texts["doc_id"],
+                **{name: texts[name] for name in others},
                 "n_bytes": pa.array([len(t) for t in data], pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()),
                 "n_spans": pa.array(spans, pa.int64()),
@@ -296,34 +297,42 @@ def _remove(match: int, ranges: int):
 def remove_repeats(
     documents: DataFrame, match: int = MATCH, rows_per_batch: int = 4_000, ranges: int | None = None
 ) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes, of every row.
+    """Every row with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes, for its text.
 
     A byte goes if a string of ``match`` bytes around it, 32 to 200, also starts in a
     document with a smaller doc_id.  Matches are looked up in the texts as given and do
     not cross documents.  Removal may cut a UTF-8 character.  Null texts are empty; rows
     with equal doc_ids never remove from each other; null doc_ids count as the largest.
-    Other columns are ignored.
+    Other columns stay, but for those named like the new ones.
     """
     spark = documents.sparkSession
     part, parts = range_of(documents, rows_per_batch)
     ranges = ranges or max(16, 2 * parts)
     name = f"batches_{uuid.uuid4().hex}"
+    taken = {"doc_id", "text", "order", "part", "n_bytes", "n_removed", "n_spans", "kept"}
+    others = [f for f in documents.schema.fields if f.name.lower() not in taken]
     # Bucketed by batch, the texts meet their answers without a shuffle.
     documents.select(
         "doc_id",
+        *[F.col(f"`{f.name}`") for f in others],
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("order"),
         F.col("text").cast("binary").alias("text"),
         part.cast("int").alias("part"),
     ).write.bucketBy(min(parts, 1_000), "part").option("path", state_path(spark, name)).saveAsTable(name)
     texts = spark.table(name)
 
-    anchors = texts.groupBy("part").applyInArrow(_file_anchors(match, ranges), "part int, range int, anchors binary")
+    bare = texts.select("order", "text", "part")
+    anchors = bare.groupBy("part").applyInArrow(_file_anchors(match, ranges), "part int, range int, anchors binary")
     bits = anchors.groupBy("range").applyInArrow(_shared_anchors, "part int, range int, bits binary").checkpoint()
-    sent = texts.groupBy("part").cogroup(bits.groupBy("part")).applyInArrow(
+    sent = bare.groupBy("part").cogroup(bits.groupBy("part")).applyInArrow(
         _send_contested(match, ranges), "part int, range int, data binary, lengths binary"
     )
     found = sent.groupBy("range").applyInArrow(_scan_levels(match), "part int, range int, found binary")
     answers = bits.join(found, ["part", "range"]).checkpoint()
+    schema = ", ".join(
+        ["doc_id long", *(f"`{f.name}` {f.dataType.simpleString()}" for f in others)]
+        + ["n_bytes long, n_removed long, n_spans long, kept binary"]
+    )
     return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-        _remove(match, ranges), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        _remove(match, ranges, [f.name for f in others]), schema
     )
