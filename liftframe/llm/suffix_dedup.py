@@ -27,7 +27,7 @@ from liftframe.llm.words import distinct, mix
 from liftframe.session import state_path
 
 MATCH = 50
-GRAM = 16
+GRAM = 24
 CHUNK = 1 << 19  # bytes that are hashed at once
 _BASE = 0x9E3779B97F4A7C15
 _LOW = np.uint64(0xFFFFFFFF)
