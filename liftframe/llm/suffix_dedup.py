@@ -295,7 +295,7 @@ def _remove(match: int, ranges: int, others: list[str]):
 
 
 def remove_repeats(
-    documents: DataFrame, match: int = MATCH, rows_per_batch: int = 4_000, ranges: int | None = None
+    documents: DataFrame, match: int = MATCH, rows_per_batch: int = 2_500, ranges: int | None = None
 ) -> DataFrame:
     """Every row with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes, for its text.
 
@@ -307,7 +307,7 @@ def remove_repeats(
     """
     spark = documents.sparkSession
     part, parts = range_of(documents, rows_per_batch)
-    ranges = ranges or max(16, 2 * parts)
+    ranges = ranges or max(200, 4 * parts)
     name = f"batches_{uuid.uuid4().hex}"
     taken = {"doc_id", "text", "order", "part", "n_bytes", "n_removed", "n_spans", "kept"}
     others = [f for f in documents.schema.fields if f.name.lower() not in taken]
