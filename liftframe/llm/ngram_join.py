@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -27,10 +26,10 @@ from pyspark.sql import functions as F
 from liftframe.llm import postings
 from liftframe.llm.components import connected_components
 from liftframe.llm.count_tree import count_vector, forest
-from liftframe.llm.words import SHINGLE_WORDS, mix, shingle_set
+from liftframe.llm.words import SHINGLE_WORDS, mix, shingle_set, slices
 from liftframe.session import require_checkpoint_dir
 
-CELL_BITS = 20  # hash ranges in which the shingles of all documents are counted
+CELL_BITS = 22  # hash ranges in which the shingles of all documents are counted
 BLOCK_NODES = 20_000  # nodes of one shingle that meet in one list; more are split into pairs of blocks
 BLOCK_SHINGLES = 2_000_000  # shingles of one group that are compared in one task, likewise
 POSTINGS_PER_RANGE = 500_000
@@ -43,7 +42,7 @@ def _node(shingles: np.ndarray) -> int:
 
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(text, size) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict(
                 {
@@ -61,11 +60,11 @@ def _cell_counts(size: int):
     """How many documents of a task have a shingle in each cell, in 16 slices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                np.add.at(cells, (shingle_set(text, size) >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
-        parts = np.minimum(cells, np.iinfo(np.uint32).max).astype(np.uint32).reshape(16, -1)
+        cells = np.zeros(1 << CELL_BITS, np.int32)
+        for batch in slices(batches):
+            sets = [shingle_set(text, size) for text in batch["text"].to_pylist()]
+            np.add.at(cells, (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
+        parts = np.minimum(cells, np.iinfo(np.uint16).max).astype(np.uint16).reshape(16, -1)
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(16), pa.int32()), "cells": [p.tobytes() for p in parts]})
 
     return run
@@ -74,24 +73,27 @@ def _cell_counts(size: int):
 def _add_cells(table: pa.Table) -> pa.Table:
     total = 0
     for part in table["cells"]:
-        total = total + np.frombuffer(part.as_py(), np.uint32).astype(np.int64)
+        total = total + np.frombuffer(part.as_py(), np.uint16).astype(np.uint32)
     return pa.table({"slice": table["slice"][:1], "cells": pa.array([total.tobytes()], pa.binary())})
 
 
 def common_cells(documents: DataFrame, size: int) -> np.ndarray:
-    """Per hash cell, how many documents have shingles there; 0 for cells that are not above the usual.
+    """Per hash cell, how many documents have shingles there; 0 where rare shingles alone explain the count.
 
-    The table has 2 ** 20 counts however many documents there are.
+    The table has 2 ** 22 counts however many documents there are.
     """
-    slices = (
+    parts = (
         documents.mapInArrow(_cell_counts(size), "slice int, cells binary")
         .groupBy("slice")
         .applyInArrow(_add_cells, "slice int, cells binary")
         .orderBy("slice")
         .collect()
     )
-    cells = np.concatenate([np.frombuffer(s.cells, np.int64) for s in slices]) if slices else np.zeros(1 << CELL_BITS, np.int64)
-    return np.where(cells > 2 * cells.mean() + 8, cells, 0)
+    if not parts:
+        return np.zeros(1 << CELL_BITS, np.uint32)
+    cells = np.concatenate([np.frombuffer(s.cells, np.uint32) for s in parts])
+    usual = float(np.median(cells))
+    return np.where(cells > usual + 4 * usual**0.5 + 8, cells, 0).astype(np.uint32)
 
 
 def filing_shingles(shingles: np.ndarray, cells: np.ndarray, percent: int) -> np.ndarray:
@@ -119,7 +121,7 @@ def block_keys(keys: np.ndarray, node: int, blocks: np.ndarray) -> np.ndarray:
 def _file(size: int, percent: int, cells, ranges: int, block_nodes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = cells.value
-        for batch in batches:
+        for batch in slices(batches):
             keys, nodes, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
             for text in batch["text"].to_pylist():
                 shingles = shingle_set(text, size)
@@ -127,7 +129,7 @@ def _file(size: int, percent: int, cells, ranges: int, block_nodes: int):
                     continue
                 seen.add(node)
                 own = filing_shingles(shingles, common, percent)
-                own = block_keys(own, node, common[(own >> np.uint64(64 - CELL_BITS)).astype(np.int64)] // block_nodes + 1)
+                own = block_keys(own, node, common[(own >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.int64) // block_nodes + 1)
                 keys.append(own)
                 nodes.append(np.full(len(own), node))
             yield postings.pack(np.concatenate(keys), np.concatenate(nodes), ranges)

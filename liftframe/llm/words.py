@@ -7,11 +7,14 @@ controls U+0009 to U+000D; A-Z are lower-cased.  ``bytes.split`` and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 SHINGLE_WORDS = 5
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 250_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,3 +75,10 @@ def shingle_set(text: bytes | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     values = sequence_shingles(word_hashes(split_words(text)), size)
     values.sort()
     return distinct(values)
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of them stays small."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
