@@ -28,7 +28,6 @@ from liftframe.session import require_checkpoint_dir
 
 CLASSES = 32
 TABLE_BITS = 14
-FEATURES = 5
 TOP_WORDS = 1 << 18
 STEP_TOKENS = 4096
 ADDED = 0.1  # count that every word has beyond its own
@@ -170,17 +169,17 @@ def features(names: np.ndarray, starts: np.ndarray) -> np.ndarray:
         before.append(np.where(place >= back, word, np.uint64(0)))
     one, two, three = before
     keys = [one + np.uint64(1), two + np.uint64(2), three + np.uint64(3), mix(one + np.uint64(4)) + two]
-    rows = [np.zeros(len(names), np.int64)]
+    rows = []
     for key in keys:
         rows.append((mix(key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) | 1)
     return np.stack(rows, 1)
 
 
 def class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The softmax over classes for each row of features."""
-    logits = weights[rows[:, 0]]
+    """The softmax over classes for each row of features; table row 0 counts for all."""
+    logits = weights[rows[:, 0]] + weights[0]
     for k in range(1, rows.shape[1]):
-        logits = logits + weights[rows[:, k]]
+        logits += weights[rows[:, k]]
     logits -= logits.max(1, keepdims=True)
     np.exp(logits, out=logits)
     return logits / logits.sum(1, keepdims=True)
@@ -202,6 +201,7 @@ def train_on(weights: np.ndarray, history: np.ndarray, rows: np.ndarray, classes
         order = np.argsort(flat, kind="stable")
         used, cuts = np.unique(flat[order], return_index=True)
         total = np.add.reduceat(slope[order // own.shape[1]], cuts, axis=0)
+        used, total = np.r_[0, used], np.vstack([slope.sum(0), total])
         history[used] += (total * total).sum(1)
         weights[used] -= rate * total / np.sqrt(history[used])[:, None]
 
