@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from liftframe.session import require_checkpoint_dir
 
 
+LOCAL_LINKS = 1_000_000
+
+
 def roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
     """For nodes 0 to ``count - 1`` and links between them, each node's smallest reachable node."""
     parent = np.arange(count)
@@ -26,14 +29,27 @@ def roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
             parent = parent[parent]
 
 
+def _contract(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    nodes, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+    top = roots(at[: len(left)], at[len(left) :], len(nodes))
+    moved = top != np.arange(len(nodes))
+    return nodes[moved], nodes[top[moved]]
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of each batch by one link from every node to the smallest it reaches."""
+    """Replace up to a million links of a task by one from every node to the smallest it reaches."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
     for batch in batches:
-        left, right = (np.asarray(batch[c]) for c in ("src", "dst"))
-        nodes, at = np.unique(np.concatenate([left, right]), return_inverse=True)
-        top = roots(at[: len(left)], at[len(left) :], len(nodes))
-        moved = top != np.arange(len(nodes))
-        yield pa.RecordBatch.from_pydict({"src": nodes[moved], "dst": nodes[top[moved]]})
+        held.append((np.asarray(batch["src"]), np.asarray(batch["dst"])))
+        size += batch.num_rows
+        if size >= LOCAL_LINKS:
+            src, dst = _contract(*map(np.concatenate, zip(*held)))
+            yield pa.RecordBatch.from_pydict({"src": src, "dst": dst})
+            held, size = [], 0
+    if held:
+        src, dst = _contract(*map(np.concatenate, zip(*held)))
+        yield pa.RecordBatch.from_pydict({"src": src, "dst": dst})
 
 
 def _stars(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -79,7 +95,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     current = links.mapInArrow(_local_stars, "src long, dst long").distinct().checkpoint()
     while not _settled(current):
-        current = _stars(_stars(current, True), False).checkpoint()
+        current = _stars(_stars(current, True), False).mapInArrow(_local_stars, "src long, dst long").distinct().checkpoint()
     return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
         current.select("dst", "dst").distinct()
     )

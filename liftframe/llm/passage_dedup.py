@@ -1,13 +1,14 @@
 """Find passages that documents share, edited ones included, by MinHash banding.
 
 A passage may be pasted into the middle of a line, so lines are no help in finding it.
-Paragraphs are cut by content instead: of every 28 places where one could start, the
-place whose first words have the lowest hash starts a paragraph of 24 words.  A shared
+Paragraphs are cut by content instead: of every 34 places where one could start, the
+place whose first words have the lowest hash starts a paragraph of 18 words.  A shared
 passage of more than 50 words therefore brings the same paragraph to each document.
 
-Each paragraph has a MinHash signature in bands; paragraphs that agree in a band are
-compared by the exact Jaccard similarity of their shingles.  Those that are alike form
-clusters, and each cluster stays in the document with the smallest id.
+Each paragraph has a MinHash signature in bands.  Of the paragraphs that agree in a
+band, each is compared with the first and with the one before it, by the Jaccard
+similarity of their shingles.  Those that are alike form clusters, and each cluster
+stays in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from pyspark.sql import functions as F
 from liftframe.llm import postings
 from liftframe.llm.components import connected_components
 from liftframe.llm.suffix_dedup import sliding_least
-from liftframe.llm.words import SHINGLE_WORDS, mix, sequence_shingles, split_words, word_hashes
+from liftframe.llm.words import SHINGLE_WORDS, mix, sequence_shingles, slices, split_words, word_hashes
 from liftframe.session import require_checkpoint_dir
 
-PARAGRAPH_WORDS = 24
+PARAGRAPH_WORDS = 18
 PASSAGE_WORDS = 51
-BANDS = 5
-ROWS_PER_BAND = 2  # 5 bands of 2 find 98 % of the pairs at a similarity of 0.75, and all equal ones
+BANDS = 4
+ROWS_PER_BAND = 2  # 4 bands of 2 let 96 % of the pairs at a similarity of 0.75 meet, and all equal ones
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -41,8 +42,10 @@ def paragraph_starts(shingles: np.ndarray, width: int, choices: int) -> np.ndarr
     return np.unique(sliding_least(ranked, min(choices, places)) & _LOW).astype(np.int64)
 
 
-def describe(text: bytes | None, words: int = PARAGRAPH_WORDS, passage: int = PASSAGE_WORDS) -> tuple[np.ndarray, ...]:
-    """Starts, names, 32-bit shingle hashes and band keys of a text's paragraphs.
+def describe(
+    text: bytes | None, bands: int = BANDS, words: int = PARAGRAPH_WORDS, passage: int = PASSAGE_WORDS
+) -> tuple[np.ndarray, ...]:
+    """Starts, names, shingle hashes cut to 16 bits, and band keys of a text's paragraphs.
 
     Paragraphs that mostly repeat a few words are left out: they are no passage.
     """
@@ -51,30 +54,28 @@ def describe(text: bytes | None, words: int = PARAGRAPH_WORDS, passage: int = PA
     shingles = sequence_shingles(hashes) if len(hashes) >= words else hashes[:0]
     starts = paragraph_starts(shingles, width, passage - words + 1)
     if not len(starts):
-        return starts, starts, np.zeros((0, width), np.uint32), np.zeros((0, BANDS), np.uint64)
+        return starts, starts, np.zeros((0, width), np.uint16), np.zeros((0, bands), np.uint64)
     inside = np.sort(shingles[starts[:, None] + np.arange(width)], axis=1)
     varied = 2 * (inside[:, 1:] != inside[:, :-1]).sum(1) >= width
     starts, inside = starts[varied], inside[varied]
     if not len(starts):
-        return describe(None)
+        return describe(None, bands)
     name = inside[:, 0].copy()
     for k in range(1, width):
         name = name * np.uint64(0x9E3779B97F4A7C15) + inside[:, k]
-    bands = []
-    for band in range(BANDS):
+    keys = [np.zeros((len(starts), 0), np.uint64)]
+    for band in range(bands):
         key = np.full(len(starts), band, np.uint64)
         for row in range(ROWS_PER_BAND):
             seed = np.uint64(0xD1B54A32D192ED03 * (band * ROWS_PER_BAND + row + 1) & 0xFFFFFFFFFFFFFFFF)
             key = mix(key + mix(inside ^ seed).min(1))
-        bands.append(key)
-    return starts, mix(name).astype(np.int64), (inside >> np.uint64(32)).astype(np.uint32), np.stack(bands, 1)
+        keys.append(key[:, None])
+    return starts, mix(name).astype(np.int64), (inside >> np.uint64(48)).astype(np.uint16), np.concatenate(keys, 1)
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [describe(t.as_py()) for t in batch["text"]]
-        if not found:
-            continue
+    for batch in slices(batches):
+        found = [describe(t.as_py(), 0) for t in batch["text"]]
         counts = np.array([len(f[0]) for f in found])
         shingles = np.concatenate([f[2] for f in found])
         yield pa.RecordBatch.from_pydict(
@@ -89,39 +90,29 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bands(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [describe(t.as_py()) for t in batch["text"]]
-            if found:
-                nodes = np.concatenate([f[1] for f in found])
-                yield postings.pack(np.concatenate([f[3] for f in found]).ravel(), np.repeat(nodes, BANDS), ranges)
+            nodes = np.concatenate([f[1] for f in found])
+            yield postings.pack(np.concatenate([f[3] for f in found]).ravel(), np.repeat(nodes, BANDS), ranges)
 
     return run
 
 
 def _alike(percent: int):
-    """Links between the paragraphs of a group that are alike; those already connected are not compared."""
-
-    def run(table: pa.Table) -> pa.Table:
-        group = np.asarray(table["near"])
-        order = np.argsort(group, kind="stable")
-        node = np.asarray(table["node"])[order]
-        sets = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint32).reshape(len(order), -1)[order]
-        src, dst = [], []
-        for rows in np.split(np.arange(len(order)), np.flatnonzero(np.diff(group[order])) + 1):
-            left = rows
-            queue: list[int] = []
-            while len(left):
-                here = queue.pop() if queue else None
-                if here is None:
-                    here, left = left[0], left[1:]
-                shared = np.isin(sets[left], sets[here]).sum(1)
-                near = 100 * shared >= percent * (2 * sets.shape[1] - shared)
-                src.append(node[left[near]])
-                dst.append(np.full(int(near.sum()), node[here]))
-                queue.extend(left[near].tolist())
-                left = left[~near]
-        empty = [np.zeros(0, np.int64)]
-        return pa.table({"src": np.concatenate(src + empty), "dst": np.concatenate(dst + empty)})
+    """Of pairs with both shingle lists, the links between those that are alike."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            left, right = (
+                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("left", "right")
+            )
+            shared = np.zeros(len(left), np.int64)
+            for k in range(left.shape[1]):
+                shared += (right == left[:, k : k + 1]).any(1)
+            near = pa.array(100 * shared >= percent * (2 * left.shape[1] - shared))
+            yield batch.select(["src", "dst"]).filter(near)
 
     return run
 
@@ -133,17 +124,21 @@ def shared_passages(documents: DataFrame, percent: int = 75, ranges: int = 64) -
     ``cluster`` names the group of like paragraphs; ``first_doc_id`` is the smallest
     doc_id that has one, and ``removed`` is true in all other documents.  Paragraphs are
     alike when their five-word shingles are ``percent`` percent the same.  Texts that are
-    null or have fewer than 24 words have no paragraphs, nor do rows without a doc_id.
+    null or have fewer than 18 words have no paragraphs, nor do rows without a doc_id.
     Documents without shared passages do not appear.  Repeated rows give repeated rows,
     and other columns are ignored.
     """
     require_checkpoint_dir(documents.sparkSession)
     texts = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
     packed = texts.select("text").mapInArrow(_bands(ranges), postings.PACKED)
-    groups = connected_components(postings.shared_links(packed)).withColumnRenamed("component", "near")
     paragraphs = texts.mapInArrow(_paragraphs, "doc_id long, start long, node long, shingles binary")
-    members = paragraphs.join(groups, "node").groupBy("node", "near").agg(F.first("shingles").alias("shingles"))
-    alike = members.groupBy(F.pmod("near", F.lit(ranges)).alias("part")).applyInArrow(_alike(percent), "src long, dst long")
+    sets = paragraphs.groupBy("node").agg(F.first("shingles").alias("shingles"))
+    pairs = (
+        postings.shared_links(packed)
+        .join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("left")), "src")
+        .join(sets.select(F.col("node").alias("dst"), F.col("shingles").alias("right")), "dst")
+    )
+    alike = pairs.select("src", "dst", "left", "right").mapInArrow(_alike(percent), "src long, dst long")
     clusters = connected_components(alike)
     placed = (
         paragraphs.select("doc_id", "start", "node")

@@ -72,12 +72,13 @@ def _links(table: pa.Table) -> pa.Table:
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
     nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
     keys, nodes = distinct_pairs(keys, nodes)
-    first = np.maximum.accumulate(np.where(np.r_[True, keys[1:] != keys[:-1]], np.arange(len(keys)), 0)) if len(keys) else keys
-    low = nodes[first.astype(np.int64)]
-    src, dst = distinct_pairs(nodes[nodes != low], low[nodes != low])
+    same = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    begins = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.zeros(0, bool)
+    first = np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0)) if len(keys) else same
+    src, dst = distinct_pairs(np.tile(nodes[same], 2), np.concatenate([nodes[first[same]], nodes[same - 1]]))
     return pa.table({"src": src, "dst": dst})
 
 
 def shared_links(packed: DataFrame) -> DataFrame:
-    """``(src, dst)``: every node linked to the smallest node with which it shares a key."""
+    """``(src, dst)``: every node with the smallest node that shares a key with it, and with the next smaller one."""
     return packed.groupBy("range").applyInArrow(_links, "src long, dst long").distinct()
