@@ -23,7 +23,7 @@ from liftframe.functions.estimates import (
     significant,
     ttest_parts,
 )
-from liftframe.operators.moments import EXACT_TYPE, baseline_ratio_column
+from liftframe.operators.moments import baseline_ratio_column, steady_avg
 from liftframe.operators.panel import growing_window, series_window
 
 STAT_COLUMNS = ["estimate", "p_value", "ci_lower", "ci_upper", "effect_size", "power"]
@@ -41,16 +41,16 @@ def running_moments(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
         "*",
         (F.row_number().over(series_window(keys)) - 1).cast("long").alias("row_index"),
         F.sum(inside.cast("long")).over(wc).alias("k"),
-        F.avg(c1.cast(EXACT_TYPE)).over(wc).cast("double").alias("cm_c"),
-        F.avg(t1.cast(EXACT_TYPE)).over(wc).cast("double").alias("cm_t"),
+        steady_avg(c1, wc).alias("cm_c"),
+        steady_avg(t1, wc).alias("cm_t"),
         F.var_samp(c1).over(wc).alias("cs_c"),
         F.var_samp(t1).over(wc).alias("cs_t"),
         F.var_pop(c1).over(wc).alias("cp_c"),
         F.var_pop(t1).over(wc).alias("cp_t"),
         F.var_samp(F.when(inside, F.col("test") - F.col("control"))).over(wc).alias("cs_d"),
         F.count_if(pre).over(wall).alias("n0"),
-        F.avg(c0.cast(EXACT_TYPE)).over(wall).cast("double").alias("m_c0"),
-        F.avg(t0.cast(EXACT_TYPE)).over(wall).cast("double").alias("m_t0"),
+        steady_avg(c0, wall).alias("m_c0"),
+        steady_avg(t0, wall).alias("m_t0"),
         F.var_samp(c0).over(wall).alias("s_c0"),
         F.var_samp(t0).over(wall).alias("s_t0"),
     )

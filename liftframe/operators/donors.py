@@ -1,13 +1,14 @@
-"""Synthetic control with several donors: the test arm as a fitted convex mix of control markets.
+"""Synthetic control with several donors: the test arm as a fitted mix of control markets.
 
 The single-donor method uses the summed control arm with weight one.  Here every
-control market is a donor: non-negative weights summing to one are fitted so
-that the weighted donor series tracks the test arm over the pre-period, and the
-same weights give the counterfactual in every later day.
+control market is a donor: non-negative weights are fitted so that the weighted
+donor series tracks the test arm over the pre-period, and the same weights give the
+counterfactual in every later day.  The weights need not add up to one, since the
+test arm may be the sum of several markets.
 
 The donor series come from the daily (market, metric, day) roll-up joined to
 the control assignments.  Each experiment's fit is a small constrained least
-squares problem, solved by projected gradient in a grouped pandas function; a
+squares problem, solved in a grouped pandas function; a
 group holds at most (control markets x days in the bounds) values, both bounded
 by the fixed market table and the experiment's own bounds.
 """
@@ -19,36 +20,37 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OUTPUT_SCHEMA = "experiment_id bigint, date date, test double, synthetic double, n_donors int"
+OUTPUT_SCHEMA = "experiment_id bigint, date date, test double, synthetic double, n_donors int, converged boolean"
 
 
-def _project_to_simplex(v: np.ndarray) -> np.ndarray:
-    """Euclidean projection onto {w >= 0, sum w = 1}."""
-    u = np.sort(v)[::-1]
-    css = np.cumsum(u)
-    idx = np.arange(1, len(v) + 1)
-    rho = np.nonzero(u * idx > (css - 1))[0][-1]
-    theta = (css[rho] - 1) / (rho + 1.0)
-    return np.maximum(v - theta, 0.0)
+def fit_weights(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Non-negative weights minimising ``||x w - y||^2`` (rows are days, columns donors), and whether the fit ended.
 
-
-def fit_convex_weights(x: np.ndarray, y: np.ndarray, iterations: int = 5000) -> np.ndarray:
-    """Weights on the simplex minimising ``||x w - y||^2`` (rows are days, columns donors)."""
+    Active-set least squares: donors join one at a time, the one that helps most
+    first, and leave when their weight would turn negative.
+    """
     n = x.shape[1]
-    w = np.full(n, 1.0 / n)
-    if x.shape[0] == 0:
-        return w
-    lipschitz = 2 * np.linalg.norm(x, 2) ** 2
-    if lipschitz == 0:
-        return w
-    step = 1.0 / lipschitz
-    for _ in range(iterations):
-        grad = 2 * x.T @ (x @ w - y)
-        nxt = _project_to_simplex(w - step * grad)
-        if np.max(np.abs(nxt - w)) < 1e-12:
-            return nxt
-        w = nxt
-    return w
+    weights, used = np.zeros(n), np.zeros(n, bool)
+    tolerance = 1e-10 * max(1.0, float(np.abs(x).sum()), float(np.abs(y).sum()))
+    for _ in range(10 * n + 10):
+        slope = x.T @ (y - x @ weights)
+        if used.all() or slope[~used].max(initial=-np.inf) <= tolerance:
+            return weights, True
+        used[np.flatnonzero(~used)[slope[~used].argmax()]] = True
+        while True:
+            trial = np.zeros(n)
+            trial[used] = np.linalg.lstsq(x[:, used], y, rcond=None)[0]
+            below = used & (trial <= 0)
+            if not below.any():
+                weights = trial
+                break
+            share = (weights[below] / np.maximum(weights[below] - trial[below], 1e-300)).min()
+            weights = weights + share * (trial - weights)
+            used &= weights > 1e-14 * max(1.0, weights.max())
+            weights[~used] = 0
+            if not used.any():
+                break
+    return weights, False
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -58,14 +60,15 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     x = wide.to_numpy(float)
     y = days["test"].to_numpy(float)
     ok = pre & ~np.isnan(y)
-    w = fit_convex_weights(x[ok], y[ok])
+    weights, converged = fit_weights(x[ok], y[ok])
     return pd.DataFrame(
         {
             "experiment_id": pdf["experiment_id"].iloc[0],
             "date": wide.index,
             "test": y,
-            "synthetic": x @ w,
+            "synthetic": x @ weights,
             "n_donors": x.shape[1],
+            "converged": converged,
         }
     )
 

@@ -7,6 +7,8 @@ within a job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from liftframe.operators import timeline as tl_ops
 from liftframe.operators.estimators import finish_intervals
 from liftframe.operators.panel import order_series as number_rows
 from liftframe.plans.markets import KEYS, MarketExperiments
+from liftframe.session import state_path
 from liftframe.sources.arms import resolve_arms
-from liftframe.sources.events import clean_events
+from liftframe.sources.events import land_events
 
 STATS = ["estimate", "p_value", "ci_lower", "ci_upper", "effect_size", "power"]
 
@@ -33,9 +36,10 @@ def _me(spark: SparkSession, folder: str) -> MarketExperiments:
 
 
 def event_ingest_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean fact table: one current version per event, bad rows excluded."""
+    """Write the clean fact table and the quarantine, and return the clean rows: one current version per event."""
     me = _me(spark, folder)
-    return clean_events(me.events, me.markets)
+    path = state_path(spark, f"events-{uuid.uuid4().hex}")
+    return land_events(me.events, me.markets, f"{path}/clean", f"{path}/quarantine")
 
 
 def arm_assignment_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,13 +118,13 @@ def synthetic_series(spark: SparkSession, folder: str) -> DataFrame:
 def bootstrap_null(spark: SparkSession, folder: str) -> DataFrame:
     """1,000 resampled means of pre-period differences per experiment."""
     me = _me(spark, folder)
-    return res_ops.bootstrap_null(me.shared().flagged, me.moments, KEYS)
+    return res_ops.bootstrap_null(me.flagged, me.moments, KEYS)
 
 
 def synthetic_control(spark: SparkSession, folder: str) -> DataFrame:
     """Raw experiment-period gap tested against the bootstrap of pre-period gaps."""
     me = _me(spark, folder)
-    out = finish_intervals(res_ops.synthetic_control_frame(me.shared().flagged, me.moments, KEYS))
+    out = finish_intervals(res_ops.synthetic_control_frame(me.flagged, me.moments, KEYS))
     return out.select("experiment_id", *STATS, "significant")
 
 

@@ -35,7 +35,7 @@ from liftframe.sources.events import clean_events
 from liftframe.sources.tables import read_table
 
 KEYS = ["experiment_id"]
-AMOUNT_TYPE = "decimal(18,6)"
+AMOUNT_TYPE = "decimal(32,6)"
 SUM_TYPE = "decimal(38,6)"
 
 
@@ -191,7 +191,7 @@ class MarketExperiments:
 
     @property
     def results(self) -> DataFrame:
-        return self._get("results", lambda: analyze(self.shared().flagged, self.moments, KEYS))
+        return self._get("results", lambda: analyze(self.flagged, self.moments, KEYS))
 
     @property
     def methods_ok(self) -> DataFrame:
@@ -201,7 +201,7 @@ class MarketExperiments:
 
     @property
     def timeline(self) -> DataFrame:
-        return self._get("timeline", lambda: timeline(self.shared().flagged, KEYS, self.methods_ok))
+        return self._get("timeline", lambda: timeline(self.flagged, KEYS, self.methods_ok))
 
     @property
     def runs(self) -> DataFrame:

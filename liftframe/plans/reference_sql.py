@@ -328,7 +328,7 @@ UPLOAD_CTES = r"""
 cells AS (
   SELECT file_name, line_no, line,
     CASE WHEN line = '' THEN []::VARCHAR[] ELSE list_transform(
-      regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
       lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND ends_with(c, '"')
                      THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) END AS cells
   FROM report_lines

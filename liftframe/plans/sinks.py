@@ -35,10 +35,13 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def write_market_tables(me: MarketExperiments, root: str, keys=("experiment_id",)) -> DataFrame:
     """Write results, timeline and runs; the runs are derived from the written timeline."""
-    results = write_by_method(me.results, os.path.join(root, "market_experiment_analysis"))
-    tl = write_by_method(me.timeline, os.path.join(root, "market_experiment_timeline"))
-    runs = write_by_method(significance_runs(tl, list(keys)), os.path.join(root, "market_significance_runs"))
-    me.release()
+    me.shared()
+    try:
+        results = write_by_method(me.results, os.path.join(root, "market_experiment_analysis"))
+        tl = write_by_method(me.timeline, os.path.join(root, "market_experiment_timeline"))
+        runs = write_by_method(significance_runs(tl, list(keys)), os.path.join(root, "market_significance_runs"))
+    finally:
+        me.release()
     return row_counts(
         {"market_experiment_analysis": results, "market_experiment_timeline": tl, "market_significance_runs": runs}
     )

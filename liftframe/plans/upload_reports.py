@@ -6,6 +6,8 @@ share :class:`UploadedReports`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from liftframe.operators import lift as lift_ops
 from liftframe.operators import results as res
 from liftframe.operators import timeline as tl_ops
 from liftframe.plans.uploads import KEYS, UploadedReports
+from liftframe.session import state_path
 from liftframe.sources import uploads as up
 
 STATS = ["estimate", "p_value", "ci_lower", "ci_upper", "effect_size", "power"]
@@ -103,12 +106,14 @@ def summary_strings(results: DataFrame, lifts: DataFrame, keys) -> DataFrame:
 
 
 def report_summary_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Printable summary strings per file and method."""
+    """Write printable summary strings per file and method as CSV files, and return the rows read back."""
     ur = _ur(spark, folder)
     lifts = lift_ops.lift_interval(ur.results, ur.moments, KEYS)
-    return summary_strings(ur.results, lifts, KEYS)
+    return write_summary_csv(summary_strings(ur.results, lifts, KEYS), state_path(spark, f"summary-{uuid.uuid4().hex}"))
 
 
-def write_summary_csv(summary: DataFrame, path: str) -> None:
-    """Write the summary strings as CSV files with a header, replacing earlier output."""
-    summary.write.mode("overwrite").option("header", True).csv(path)
+def write_summary_csv(summary: DataFrame, path: str) -> DataFrame:
+    """Write the summary strings as CSV files with a header in a new folder, and read them back."""
+    options = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "\\N", "emptyValue": "", "multiLine": "true"}
+    summary.write.options(**options).csv(path)
+    return summary.sparkSession.read.schema(summary.schema).options(**options).csv(path)

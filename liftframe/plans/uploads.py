@@ -48,9 +48,8 @@ def file_design(files: DataFrame, columns: DataFrame) -> DataFrame:
 class UploadedReports:
     """The shared stages of the upload queries, built lazily from ``report_lines`` and ``report_files``.
 
-    The analysis of all methods and the timeline persist the flagged series and
-    the per-upload moments, which they read several times; they hold one row per
-    upload and data line at most.
+    Nothing is persisted unless a job that writes asks for it with ``shared`` and
+    ends with ``release``.
     """
 
     lines: DataFrame
@@ -126,7 +125,7 @@ class UploadedReports:
 
     @property
     def results(self) -> DataFrame:
-        return self._get("results", lambda: analyze(self.shared().flagged, self.moments, KEYS))
+        return self._get("results", lambda: analyze(self.flagged, self.moments, KEYS))
 
     @property
     def methods_ok(self) -> DataFrame:
@@ -134,7 +133,7 @@ class UploadedReports:
 
     @property
     def timeline(self) -> DataFrame:
-        return self._get("timeline", lambda: timeline(self.shared().flagged, KEYS, self.methods_ok))
+        return self._get("timeline", lambda: timeline(self.flagged, KEYS, self.methods_ok))
 
     @property
     def runs(self) -> DataFrame:

@@ -88,19 +88,10 @@ def quarantined_events(events: DataFrame, markets: DataFrame) -> DataFrame:
 def land_events(events: DataFrame, markets: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the clean table partitioned by ``event_day`` and the quarantine table; return the clean rows.
 
-    Both writes overwrite, so a rerun after a stop produces the same tables.
+    Both folders must be new, so a job that was stopped starts again in new ones.
+    Nothing is kept in memory: each table is its own pass over the events.
     """
-    checked = checked_events(events, markets).withColumn("event_day", F.to_date("event_ts"))
-    checked = checked.withColumn("metric_norm", normalized_metric(F.col("metric_name"))).persist()
-    good = checked.filter(F.col("reason").isNull()).select(
-        "event_id", "event_ts", "event_day", "ingested_at", "market_id",
-        F.col("metric_norm").alias("metric_name"), "amount", "channel",
-    )
-    bad = checked.filter(F.col("reason").isNotNull()).drop("metric_norm")
-    good.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_day").parquet(
-        clean_path
-    )
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    checked.unpersist()
-    spark = events.sparkSession
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    clean = clean_events(events, markets)
+    clean.repartition("event_day").write.partitionBy("event_day").parquet(clean_path)
+    quarantined_events(events, markets).write.parquet(quarantine_path)
+    return events.sparkSession.read.schema(clean.schema).parquet(clean_path).select(*CLEAN_COLUMNS)
