@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftframe.llm.words import slices
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEMO_ENTRIES = 500_000
@@ -169,7 +171,7 @@ def encode_texts(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(content, pattern)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [codec.encode(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
@@ -185,7 +187,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(content, SPLIT_PATTERN)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [codec.decode(ids) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": pa.array(texts, pa.binary())}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftframe.llm.ranges import range_of
-from liftframe.llm.words import mix, shingle_set
+from liftframe.llm.words import mix, shingle_set, slices
 
 BINS = 256
 BITS = 8
@@ -83,7 +83,7 @@ def compare_texts(texts: DataFrame, column: str, others: list[str], bins: int =
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             known: dict[bytes | None, bytes] = {}
 
             def of(text: bytes | None) -> bytes:

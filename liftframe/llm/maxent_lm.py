@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftframe.llm.words import mix, split_words
+from liftframe.llm.words import mix, slices, split_words
 from liftframe.session import require_checkpoint_dir
 
 CLASSES = 32
@@ -70,7 +70,7 @@ def _count_words(ranges: int):
     """Word counts of a task, one row for each range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             names, counts = np.unique(
                 np.concatenate([np.zeros(0, np.uint64), *(text_names(t.as_py()) for t in batch["text"])]), return_counts=True
             )
@@ -98,7 +98,7 @@ def _merge_counts(table: pa.Table) -> pa.Table:
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokens and distinct words by ending, and how many words have each count, up to a bound."""
     endings, sizes = np.zeros((2, 1 << 16), np.int64), np.zeros(1 << 12, np.int64)
-    for batch in batches:
+    for batch in slices(batches):
         for names, counts in zip(batch["names"], batch["counts"]):
             names, counts = np.frombuffer(names.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
             real = names != END
@@ -145,7 +145,7 @@ def read_vocabulary(counted: DataFrame, texts: int, top_words: int = TOP_WORDS)
     least = int(np.argmax(more <= top_words)) if (more <= top_words).any() else len(sizes) - 1
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for names, counts in zip(batch["names"], batch["counts"]):
                 names, counts = np.frombuffer(names.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
                 keep = np.argsort(-counts, kind="stable")[:top_words]
@@ -217,7 +217,7 @@ def fit(training: DataFrame, vocabulary: Vocabulary, passes: int = 1, rate: floa
         def run(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
             begin, known = state.value
             own, history, seen = begin.copy(), np.ones(len(begin), np.float32), 0
-            for batch in batches:
+            for batch in slices(batches):
                 texts = batch["text"].to_pylist()
                 for i in range(0, len(texts), 200):
                     names, starts = _join_texts(texts[i : i + 200])
@@ -257,7 +257,7 @@ def _score(state, ranges: int):
         next_row = TaskContext.get().partitionId() << 33
         share = np.log10(known.class_tokens + ADDED * (known.class_words + 1))
         top_log = np.log10(known.top_counts + ADDED)
-        for batch in batches:
+        for batch in slices(batches):
             texts, out, away = batch["text"].to_pylist(), [], []
             for i in range(0, len(texts), 200):
                 names, starts = _join_texts(texts[i : i + 200])

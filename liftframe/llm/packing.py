@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from liftframe.llm.byte_bpe import SPLIT_PATTERN
+from liftframe.llm.words import slices
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 200_000
 _TRIES = 8  # cheapest sequences that are asked for room before a piece is cut
 
 
@@ -126,7 +127,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, next_sequence = PreTokenIds(content.value), TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(text, end_id) for text in batch["text"].to_pylist()]
             placed = pack_lengths([len(i) for i in ids], capacity, linear, quadratic)
             if not placed:

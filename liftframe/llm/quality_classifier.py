@@ -20,12 +20,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftframe.llm.words import slices
+
 ROWS = 1 << 16
 SIZE = 8
 GRAMS = (3, 4)
 AGAIN = b"\0 again"
 SAMPLE_ROWS = 3_000
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 200_000
 
 
 @dataclass(frozen=True)
@@ -133,7 +135,7 @@ def score_texts(documents: DataFrame, model: QualityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         known = _WordScores(model.rows)
-        for batch in batches:
+        for batch in slices(batches):
             odds = np.full(batch.num_rows, model.bias)
             for i, text in enumerate(batch["text"].cast(pa.binary())):
                 if words := tokens(text.as_py()):

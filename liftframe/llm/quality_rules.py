@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftframe.llm.words import slices
 from liftframe.session import require_checkpoint_dir
 
 MEASURES = (
@@ -64,7 +65,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     kept = [f for f in documents.schema.fields if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = np.array([measure(t.as_py()) for t in batch["text"]], np.int64).reshape(-1, 5)
             failed = (found[:, 0] < LEAST_WORDS) | (100 * found[:, 4] > MOST_REPEATED_PERCENT * found[:, 0])
             names = [part.split()[0] for part in MEASURES.split(", ")]

@@ -78,7 +78,11 @@ def shingle_set(text: bytes | None, size: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that what is made of them stays small."""
+    """The same rows in smaller batches, so that what is made of them stays small.
+
+    Memory that the last batch needed goes back to the system before the next one.
+    """
     for batch in batches:
         for begin in range(0, batch.num_rows, rows):
             yield batch.slice(begin, rows)
+        pa.default_memory_pool().release_unused()
