@@ -8,6 +8,7 @@ TABLES = ("metric_events", "geo_markets", "geo_experiments", "experiment_arms")
 
 
 def test_a_job_reads_its_input_again(spark, data_root, tmp_path):
+    spark.catalog.clearCache()  # what other tests keep
     source = os.path.join(data_root, "sf0.01")
     for factor in (1, 10):
         folder = str(tmp_path / "tables")
