@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 import struct
 from collections.abc import Iterator
 
@@ -24,7 +25,18 @@ from liftframe.llm.words import slices
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MEMO_ENTRIES = 500_000
+_MEMO_ENTRIES = 250_000
+# A space between two other white-space characters lies inside a pre-token.
+_INNER_SPACE = re.compile(r"\s \s").search
+
+
+def cut_at_spaces(text: str) -> list[str] | None:
+    """A text cut at its spaces, where a pre-token begins before each; None if one does not.
+
+    All parts but the first had a space before them.  Each can then be encoded by
+    itself, and a part that comes back needs no second look.
+    """
+    return None if _INNER_SPACE(text) else text.split(" ")
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -129,29 +141,50 @@ class PackedIds(dict):
         return value
 
 
+class SpacedIds(dict):
+    """Part of a text to the packed ids of a space and that part; emptied when full."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        value = self[part] = self.encode(" " + part)
+        return value
+
+
 class ByteBpe:
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_file: bytes):
         self.ranks = read_ranks(rank_file)
-        self.split = regex.compile(pattern).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
         self.packed = PackedIds(self.ranks)
+        self.spaced = SpacedIds(self.encode_run)
         self.pieces = {rank: token for token, rank in self.ranks.items()}
 
+    def encode_run(self, text: str) -> bytes:
+        return b"".join(map(self.packed.__getitem__, self.split(text)))
+
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.packed.__getitem__, self.split(text))) if text else b""
+        parts = cut_at_spaces(text) if text else [""]
+        if parts is None:
+            return self.encode_run(text)
+        return self.encode_run(parts[0]) + b"".join(map(self.spaced.__getitem__, parts[1:]))
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())) if ids else b""
 
 
-_LOADED: dict[tuple[int, str], ByteBpe] = {}
+_LOADED: dict[int, ByteBpe] = {}
 
 
-def _codec(rank_file, pattern: str) -> ByteBpe:
+def _codec(rank_file) -> ByteBpe:
     """One codec for each worker process."""
-    key = (hash(rank_file.value), pattern)
+    key = hash(rank_file.value)
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = ByteBpe(rank_file.value, pattern)
+        _LOADED[key] = ByteBpe(rank_file.value)
     return _LOADED[key]
 
 
@@ -160,7 +193,7 @@ def _broadcast_file(documents: DataFrame, path: str):
         return documents.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_texts(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(documents: DataFrame, rank_file: str) -> DataFrame:
     """``(doc_id, ids)``: each text's token ids, packed as little-endian unsigned 32-bit integers.
 
     A null text and an empty text have no ids.  Texts of any length are encoded
@@ -170,7 +203,7 @@ def encode_texts(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATT
     content = _broadcast_file(documents, rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(content, pattern)
+        codec = _codec(content)
         for batch in slices(batches):
             ids = [codec.encode(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
@@ -186,7 +219,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     content = _broadcast_file(encoded, rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(content, SPLIT_PATTERN)
+        codec = _codec(content)
         for batch in slices(batches):
             texts = [codec.decode(ids) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_pydict(
