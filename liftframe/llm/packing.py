@@ -12,47 +12,80 @@ of two, which need no padding either.
 from __future__ import annotations
 
 import heapq
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from liftframe.llm.byte_bpe import SPLIT_PATTERN
+from liftframe.llm.byte_bpe import cut_at_spaces
 from liftframe.llm.words import slices
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-_MEMO_ENTRIES = 200_000
+_MEMO_ENTRIES = 500_000
+_PARTS_ASKED = 1_000
+_SPACE = "\u0120"  # how vocabularies of byte-level BPE write the space
 _TRIES = 8  # cheapest sequences that are asked for room before a piece is cut
 
 
-class PreTokenIds:
-    """Token ids of texts, asked from the tokenizer once for each distinct pre-token.
+class BatchEncoder:
+    """Token ids of texts, asked from the tokenizer once for each distinct part between spaces.
 
-    Byte-level BPE never merges across pre-tokens, so the ids of a text are those of
-    its pre-tokens in turn.
+    Byte-level BPE never merges across the start of a word with its space, so the ids
+    of a text are those of its parts in turn.
     """
 
-    def __init__(self, tokenizer: str, pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.split = regex.compile(pattern).findall
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids of tokens that begin with a space
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None, end_id: int) -> np.ndarray:
-        words = self.split(text) if text else []
-        if missing := list({w for w in words if w not in self.known}):
-            if len(self.known) + len(missing) > _MEMO_ENTRIES:
-                self.known.clear()
-                missing = list(set(words))
-            for word, found in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        packed = b"".join(map(self.known.__getitem__, words))
-        return np.append(np.frombuffer(packed, "<u4"), np.uint32(end_id)).astype("<u4")
+    def _ask(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4") for f in found]
+
+    def _learn(self, parts: set[str]) -> None:
+        missing = list(parts.difference(self.known))
+        if len(self.known) + len(missing) > _MEMO_ENTRIES:
+            self.known.clear()
+            missing = list(parts)
+        for begin in range(0, len(missing), _PARTS_ASKED):
+            asked = missing[begin : begin + _PARTS_ASKED]
+            # All in one text: each part begins where a token begins with a space.
+            (ids,) = self._ask([" " + " ".join(asked)])
+            starts = np.flatnonzero(self.opens[ids]).tolist()
+            if len(starts) == len(asked):
+                packed, ends = ids.tobytes(), [*starts[1:], len(ids)]
+                self.known.update(zip(asked, [packed[4 * i : 4 * j] for i, j in zip(starts, ends)]))
+            else:  # white space at the edges of two parts became one token
+                self.known.update(zip(asked, [i.tobytes() for i in self._ask([" " + p for p in asked])]))
+
+    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+        """The ids of each text, then ``end_id``; a null text is empty."""
+        parts = [cut_at_spaces(text or "") for text in texts]
+        self._learn(set().union(*(row[1:] for row in parts if row)))
+        # The first part has no space before it; a text that cannot be cut is asked for whole.
+        heads = self._ask([row[0] if row else text for row, text in zip(parts, texts)])
+        end, find = np.array([end_id], "<u4").tobytes(), self.known.__getitem__
+        return [
+            np.frombuffer(b"".join([head.tobytes(), *map(find, row[1:] if row else []), end]), "<u4")
+            for head, row in zip(heads, parts)
+        ]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> BatchEncoder:
+    """One encoder for each worker process; Spark's tasks already use all cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return BatchEncoder(tokenizer)
 
 
 def piece_cost(length: int, linear: float, quadratic: float) -> float:
@@ -126,9 +159,9 @@ def pack_documents(
         content = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_sequence = PreTokenIds(content.value), TaskContext.get().partitionId() << 33
+        encoder, next_sequence = _encoder(content.value), TaskContext.get().partitionId() << 33
         for batch in slices(batches):
-            ids = [encoder.encode(text, end_id) for text in batch["text"].to_pylist()]
+            ids = encoder.encode(batch["text"].to_pylist(), end_id)
             placed = pack_lengths([len(i) for i in ids], capacity, linear, quadratic)
             if not placed:
                 continue
