@@ -8,13 +8,11 @@ Draws are reproducible and independent of partitioning and of other series: the
 zero-based index of draw ``d`` of replicate ``r`` is ``xxhash64(seed, key, r, d)``
 modulo ``n0``, computed from the columns without building strings.
 
-Each key's pre-period differences become one array in date order (for market
-experiments its length is at most the days of the pre-period).  Replicates and
-draws are generated next to that array and looked up by index, and the draws of
-a replicate are summed by a grouped aggregation whose map-side partial sum
-collapses them before the shuffle, so the ``B * n1`` draw rows are neither
-shuffled nor broadcast.  A series longer than ``ARRAY_LIMIT`` rows is resampled
-by a shuffled join instead, so no single row holds it.
+The pre-period differences are stored as arrays of at most ``BLOCK`` rows.  The
+replicates of a key are spread over tasks before their draws are made; up to
+``BLOCK`` draws share one row for each array that they fall in, which meets that
+array in a join and leaves as one partial sum.  No row grows with a series, and
+short and long series take the same way.
 """
 
 from __future__ import annotations
@@ -25,12 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.functions.estimates import cohen_d
-from liftframe.operators.panel import ROW_ORDER, join_keys, series_window
+from liftframe.operators.panel import join_keys, series_window
 
 REPLICATES = 1000
 SEED = 42
-# Longest pre-period series (rows) resampled from one in-row array; longer ones are joined.
-ARRAY_LIMIT = 100_000
+BLOCK = 4096  # most differences, and most draws, in one row
 
 
 def synthetic_series(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,25 +35,35 @@ def synthetic_series(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.filter(F.col("in_exp")).select(*keys, "date", F.col("control").alias("synthetic"), "test")
 
 
-def _draw_index(keys: Sequence[str], seed: int):
-    """Zero-based pre-period row picked by draw ``draw`` of replicate ``replicate``."""
-    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("replicate"), F.col("draw")), F.col("n0"))
-
-
-def _draws(sizes: DataFrame, keys: Sequence[str], replicates: int, *carry: str) -> DataFrame:
-    """One row per key, replicate and draw (``n1`` draws per replicate)."""
-    return sizes.select(
-        *keys, "n0", "n1", *carry, F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    ).select(
-        *keys, "n0", "n1", *carry, "replicate", F.explode(F.sequence(F.lit(1), F.col("n1").cast("int"))).alias("draw")
+def _draws(sizes: DataFrame, keys: Sequence[str], replicates: int, seed: int, block: int) -> DataFrame:
+    """``K, n1, replicate, chunk, places``: where up to ``block`` draws fall in one array of differences."""
+    spread = sizes.select(
+        *keys, "n0", F.col("n1").cast("int").alias("n1"), F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
+    ).repartition(*keys, "replicate")
+    blocks = spread.select("*", F.explode(F.sequence(F.lit(1), F.col("n1"), F.lit(block))).alias("first"))
+    draws = F.sequence(F.col("first"), F.least(F.col("first") + F.lit(block - 1), F.col("n1")))
+    hashed = [F.lit(seed), *[F.col(k) for k in keys], F.col("replicate")]
+    picked = blocks.select(
+        *keys, "n1", "replicate", F.transform(draws, lambda d: F.pmod(F.xxhash64(*hashed, d), F.col("n0"))).alias("rows")
     )
+    by_chunk = picked.select(
+        "*", F.explode(F.array_distinct(F.transform("rows", lambda r: F.floor(r / block)))).alias("chunk")
+    )
+    here = F.filter("rows", lambda r: F.floor(r / block) == F.col("chunk"))
+    return by_chunk.select(*keys, "n1", "replicate", "chunk", F.transform(here, lambda r: (r % block).cast("int")).alias("places"))
 
 
-def _replicate_means(picked: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _difference_arrays(flagged: DataFrame, keys: Sequence[str], block: int) -> DataFrame:
+    """``K, chunk, diffs``: the pre-period differences in series order, ``block`` to an array."""
+    numbered = flagged.filter(F.col("in_pre")).select(
+        *keys,
+        (F.row_number().over(series_window(keys)) - 1).cast("long").alias("row"),
+        (F.col("test") - F.col("control")).alias("diff"),
+    )
     return (
-        picked.groupBy(*keys, "replicate", "n1")
-        .agg(F.sum("diff").alias("_sum"))
-        .select(*keys, F.col("replicate").cast("int").alias("replicate"), (F.col("_sum") / F.col("n1")).alias("effect"))
+        numbered.groupBy(*keys, F.floor(F.col("row") / block).alias("chunk"))
+        .agg(F.array_sort(F.collect_list(F.struct("row", "diff"))).alias("_rows"))
+        .select(*keys, "chunk", F.transform("_rows", lambda r: r["diff"]).alias("diffs"))
     )
 
 
@@ -66,48 +73,23 @@ def bootstrap_null(
     keys: Sequence[str],
     replicates: int = REPLICATES,
     seed: int = SEED,
-    array_limit: int = ARRAY_LIMIT,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Per key with both periods non-empty, ``replicates`` resampled means of pre-period differences.
 
-    Returns ``K, replicate, effect``.  A key with at most ``array_limit``
-    pre-period rows looks its draws up in one array; all draws of a replicate then
-    come from one generated row and are summed in draw order.  A longer series is
-    never gathered into one row: its pre-period rows are numbered and the draws
-    meet them in a shuffled join on (key, row number), which spreads that key over
-    all partitions.  Both ways pick the same rows.  Sums of integer data are
-    exact, so integer data gives exact ties in the tail test.
+    Returns ``K, replicate, effect``.  ``block`` changes how the work is cut, not which
+    rows are drawn.  Sums of integer data are exact, so integer data gives exact ties in
+    the tail test.
     """
     sizes = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0)).select(*keys, "n0", "n1")
-    pre = flagged.filter(F.col("in_pre"))
-    # One number over the per-key sizes decides the plan: without a long series
-    # the joined branch and its filters are left out.
-    longest = sizes.agg(F.max("n0")).first()[0] or 0
-    short = sizes.filter(F.col("n0") <= array_limit)
-
-    short_pre = pre if longest <= array_limit else join_keys(pre, short.select(*keys), keys, "left_semi")
-    rows = F.struct(*[F.col(c) for c in ROW_ORDER], (F.col("test") - F.col("control")).alias("diff"))
-    arrays = (
-        short_pre.groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(rows)).alias("_rows"))
-        .select(*keys, F.transform("_rows", lambda r: r["diff"]).alias("diffs"))
-    )
-    looked_up = _draws(join_keys(short, arrays, keys, "inner"), keys, replicates, "diffs").select(
-        *keys, "n1", "replicate", F.element_at("diffs", (_draw_index(keys, seed) + 1).cast("int")).alias("diff")
-    )
-    if longest <= array_limit:
-        return _replicate_means(looked_up, keys)
-
-    long = sizes.filter(F.col("n0") > array_limit)
-    numbered = join_keys(pre, long.select(*keys), keys, "left_semi").select(
-        *keys,
-        (F.row_number().over(series_window(keys)) - 1).cast("long").alias("pre_idx"),
-        (F.col("test") - F.col("control")).alias("diff"),
-    )
-    draws = _draws(long, keys, replicates).select(*keys, "n1", "replicate", _draw_index(keys, seed).alias("pre_idx"))
-    joined = join_keys(draws.hint("shuffle_merge"), numbered, [*keys, "pre_idx"], "inner")
-    return _replicate_means(looked_up, keys).unionByName(
-        _replicate_means(joined.select(*keys, "n1", "replicate", "diff"), keys)
+    arrays = _difference_arrays(flagged, keys, block)
+    met = join_keys(_draws(sizes, keys, replicates, seed, block), arrays, [*keys, "chunk"], "inner")
+    total = F.aggregate("places", F.lit(0.0), lambda acc, at: acc + F.element_at("diffs", at + 1))
+    return (
+        met.select(*keys, "n1", "replicate", total.alias("_part"))
+        .groupBy(*keys, "replicate", "n1")
+        .agg(F.sum("_part").alias("_sum"))
+        .select(*keys, "replicate", (F.col("_sum") / F.col("n1")).alias("effect"))
     )
 
 

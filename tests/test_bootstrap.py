@@ -62,11 +62,11 @@ def _brute_force(spark, rows, replicates):
     return out
 
 
-@pytest.mark.parametrize("array_limit", [100_000, 2])
-def test_matches_brute_force(spark, odd, array_limit):
-    # A limit of 2 sends the longer series through the joined path and keeps the others in arrays.
+@pytest.mark.parametrize("block", [4096, 2])
+def test_matches_brute_force(spark, odd, block):
+    # Blocks of 2 cut both the series and the draws of a replicate into several rows.
     rows, flagged, moments = odd
-    out = bootstrap_null(flagged, moments, K, replicates=50, array_limit=array_limit)
+    out = bootstrap_null(flagged, moments, K, replicates=50, block=block)
     got = {(r.experiment, r.replicate): r.effect for r in out.collect()}
     want = _brute_force(spark, rows, 50)
     assert set(got) == set(want)
