@@ -2,7 +2,7 @@
 
 A file stream of raw events drives ``foreachBatch``: each micro-batch is merged
 into the event state (:class:`EventState`), the touched panel days are rebuilt,
-and only experiments whose panel changed are recomputed.  The stream's own
+and only experiments that its events concern are recomputed.  The stream's own
 checkpoint records which files were committed, so a restarted job resumes after
 the last committed batch; replaying a batch rewrites the same partitions.
 """
@@ -53,7 +53,7 @@ class PanelRollup:
         self.arms = arms
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        self.after_batch(self.state.apply(batch), epoch_id)
+        self.after_batch(self.state.apply(batch, epoch_id), epoch_id)
 
     def after_batch(self, touched: DataFrame, epoch_id: int) -> None:
         """Hook for work on the experiments a batch touched."""
@@ -108,7 +108,7 @@ class ResultsUpsert(PanelRollup):
     def after_batch(self, touched: DataFrame, epoch_id: int) -> None:
         if not path_exists(self.spark, self.table()):
             touched = self.experiments.select("experiment_id")
-        seen = self.state.current_events().agg(F.max("ingested_at")).first()[0]
+        seen = self.state.last_ingested()
         panel = self.state.panel().join(touched, "experiment_id", "left_semi")
         me = MarketExperiments.from_panel(panel, _subset(self.experiments, touched), self.arms)
         rows = me.results.select(

@@ -12,6 +12,12 @@ Both tables live in a folder the caller gives (normally below the session's
   every experiment's row for that day.  Each touched day also gets one marker row
   (null experiment) so that a day whose rows all disappear is still replaced.
 
+* ``batches``: per batch (``epoch``), the experiments it concerns and, in a row
+  without an experiment, its latest ``ingested_at``.  An experiment is concerned if
+  it has a market, metric and day of a new event, or of the version that event
+  replaces.  The list is written before the events are merged, so a replayed batch
+  finds the one made when the replaced versions were still there.
+
 Merged data is checkpointed before it overwrites the partitions it was read
 from.  Every write replaces whole partitions with values that depend only on the
 events seen, so replaying a batch after a failure gives the same tables.
@@ -24,7 +30,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftframe.plans.markets import build_panel
+from liftframe.plans.markets import build_panel, experiment_assignments
 from liftframe.sources.events import checked_events, latest_versions, normalized_metric
 
 RAW_COLUMNS = ["event_id", "event_ts", "ingested_at", "market_id", "metric_name", "amount", "channel"]
@@ -61,6 +67,7 @@ class EventState:
         self.spark = spark
         self.events_path = os.path.join(root, "events")
         self.panel_path = os.path.join(root, "panel")
+        self.batches_path = os.path.join(root, "batches")
         self.markets = markets
         self.experiments = experiments
         self.arms = arms
@@ -78,18 +85,46 @@ class EventState:
             "experiment_id", "date", "control", "test"
         )
 
-    def apply(self, batch: DataFrame) -> DataFrame:
-        """Merge one batch of raw events; return the ids of experiments whose panel rows changed."""
+    def last_ingested(self):
+        """The latest ``ingested_at`` of all counted events so far."""
+        marks = self.spark.read.parquet(self.batches_path).filter(F.col("experiment_id").isNull())
+        return marks.agg(F.max("last_ingested")).first()[0]
+
+    def _concerned(self, counted: DataFrame, prior: DataFrame | None) -> DataFrame:
+        """Ids of the experiments that count a market, metric and day of these events or of their earlier versions."""
+        events = counted
+        if prior is not None:
+            events = events.unionByName(prior.join(counted.select("event_id").distinct(), "event_id", "left_semi"))
+        cells = events.select(
+            "market_id", normalized_metric(F.col("metric_name")).alias("exp_metric"), "event_day"
+        ).distinct()
+        assigned = experiment_assignments(self.experiments, self.arms)
+        met = cells.join(assigned, ["market_id", "exp_metric"]).filter(F.col("event_day").between(F.col("lo"), F.col("hi")))
+        return met.select("experiment_id").distinct()
+
+    def apply(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """Merge one batch of raw events; return the ids of the experiments that it concerns."""
         counted = counted_by_lateness(batch.select(*RAW_COLUMNS), self.lateness_days).withColumn(
             "event_day", F.to_date("event_ts")
         )
         days = counted.select("event_day").distinct().checkpoint()
         if days.isEmpty():
             return self.spark.createDataFrame([], "experiment_id bigint")
-        merged = counted
+        merged, prior = counted, None
         if path_exists(self.spark, self.events_path):
             prior = self.current_events().join(F.broadcast(days), "event_day", "left_semi")
-            merged = prior.select(*RAW_COLUMNS, "event_day").unionByName(counted)
+            prior = prior.select(*RAW_COLUMNS, "event_day")
+            merged = prior.unionByName(counted)
+
+        listed = os.path.join(self.batches_path, f"epoch={epoch_id}")
+        if not path_exists(self.spark, os.path.join(listed, "_SUCCESS")):
+            mark = counted.agg(F.max("ingested_at").alias("last_ingested")).select(
+                F.lit(None).cast("bigint").alias("experiment_id"), "last_ingested"
+            )
+            rows = self._concerned(counted, prior).withColumn("last_ingested", F.lit(None).cast("timestamp_ntz"))
+            rows.unionByName(mark).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(listed)
+        touched = self.spark.read.parquet(listed).filter(F.col("experiment_id").isNotNull()).select("experiment_id")
+
         merged = latest_versions(merged).checkpoint()
         self._write(merged, self.events_path, "event_day")
 
@@ -103,13 +138,6 @@ class EventState:
             F.lit(None).cast("bigint").alias("experiment_id"), F.col("event_day").alias("date"),
             F.lit(None).cast("double").alias("control"), F.lit(None).cast("double").alias("test"),
         )
-        touched = fresh.select("experiment_id")
-        if path_exists(self.spark, self.panel_path):
-            before = self.spark.read.parquet(self.panel_path).join(
-                F.broadcast(days.select(F.col("event_day").alias("date"))), "date", "left_semi"
-            )
-            touched = touched.unionByName(before.filter(F.col("experiment_id").isNotNull()).select("experiment_id"))
-        touched = touched.distinct().checkpoint()
         rows = fresh.unionByName(markers).checkpoint()
         self._write(rows, self.panel_path, "date")
         return touched
