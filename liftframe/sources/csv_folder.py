@@ -16,7 +16,8 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     lies in one, else by its own name.
     """
     reader = spark.read.option("lineSep", "\n")
-    text, name = reader.text(folder), F.col("_metadata.file_name")
+    # Spark gives the name percent-encoded; a plus sign stands for itself there.
+    text, name = reader.text(folder), F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     if "file_name" in text.columns:  # a stated type keeps names that look like numbers or dates
         text, name = reader.schema("value string, file_name string").text(folder), F.col("file_name")
     lines = text.select(

@@ -119,7 +119,7 @@ def test_overlap(spark):
 def test_csv_folder(spark, tmp_path):
     files = {
         "a.csv": "Day,Control_Sales,Test\n2025-07-01,1,2\n\n2025-07-02,3,x\n2025-07-03,5,6\n",
-        "b b.csv": ",control,test\n2025-07-01,,\n",
+        "b + b.csv": ",control,test\n2025-07-01,,\n",
         "c.csv": "day,other,test\n2025-07-01,1,2\n",
     }
     for name, text in files.items():
@@ -128,6 +128,6 @@ def test_csv_folder(spark, tmp_path):
     first, last = dt.date(2025, 7, 1), dt.date(2025, 7, 3)
     assert sorted(tuple(r) for r in log.collect()) == [
         ("a.csv", "ok", 3, 2, first, last, 6.0, 8.0),
-        ("b b.csv", "no rows", 1, 0, None, None, None, None),
+        ("b + b.csv", "no rows", 1, 0, None, None, None, None),
         ("c.csv", "missing column", 1, 0, None, None, None, None),
     ]
