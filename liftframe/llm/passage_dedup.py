@@ -144,6 +144,7 @@ def shared_passages(documents: DataFrame, percent: int = 75, ranges: int = 64) -
         paragraphs.select("doc_id", "start", "node")
         .join(clusters, "node", "left")
         .select("doc_id", "start", F.coalesce("component", "node").alias("cluster"))
+        .checkpoint()  # read twice below; the texts are not cut into paragraphs again for it
     )
     shared = (
         placed.groupBy("cluster")
