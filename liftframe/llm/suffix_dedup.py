@@ -86,7 +86,8 @@ class Batch:
         anchor = (sliding_least(ranked, self.match - GRAM + 1) & _LOW).astype(np.int64)
         inside = np.ones(end - begin + 1, bool)
         for shift in range(1, self.match):  # suffixes that would run into the next text
-            inside[np.maximum(ends - shift, 0)] = False
+            at = ends - shift
+            inside[at[at >= 0]] = False
         starts = np.flatnonzero(inside[: len(anchor)])
         if not len(starts):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)

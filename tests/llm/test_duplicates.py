@@ -72,6 +72,15 @@ def test_repeats_equal_brute_force(documents, texts):
     assert {"lang", "source", "n_shingles"} <= set(found.columns)
 
 
+def test_an_empty_text_does_not_hide_the_start_of_the_next(spark):
+    passage = "the same fifty bytes stand in two of the documents"
+    rows = [(0, ""), (1, passage), (2, None), (3, passage)]
+    assert len(passage) == 50
+    for size in (2, 4):
+        found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), rows_per_batch=size, ranges=3)
+        assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 50}
+
+
 def test_pasted_passages_are_found(documents, texts):
     found = collections.defaultdict(set)
     for r in shared_passages(documents).collect():
