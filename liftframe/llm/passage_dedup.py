@@ -5,10 +5,10 @@ Paragraphs are cut by content instead: of every 34 places where one could start,
 place whose first words have the lowest hash starts a paragraph of 18 words.  A shared
 passage of more than 50 words therefore brings the same paragraph to each document.
 
-Each paragraph has a MinHash signature in bands.  Of the paragraphs that agree in a
-band, each is compared with the first and with the one before it, by the Jaccard
-similarity of their shingles.  Those that are alike form clusters, and each cluster
-stays in the document with the smallest id.
+Each paragraph has a MinHash signature in bands.  Paragraphs that agree in a band are
+compared by the Jaccard similarity of their shingles, unless others connect them already.
+Those that are alike form clusters, and each cluster stays in the document with the
+smallest id.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ PARAGRAPH_WORDS = 18
 PASSAGE_WORDS = 51
 BANDS = 4
 ROWS_PER_BAND = 2  # 4 bands of 2 let 96 % of the pairs at a similarity of 0.75 meet, and all equal ones
+BLOCK_NODES = 20_000  # paragraphs of one band that are compared in one list; more are split into pairs of blocks
+SMALL_LIST = 32
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -98,26 +100,91 @@ def _bands(ranges: int):
     return run
 
 
+class Shingles:
+    """Shingle sets of paragraphs, for comparing many pairs at once."""
+
+    def __init__(self, rows: np.ndarray, percent: int):
+        self.rows, self.percent = rows, percent
+        self.new = np.ones(rows.shape, bool)  # rows are sorted; a repeated shingle counts once
+        self.new[:, 1:] = rows[:, 1:] != rows[:, :-1]
+        self.sizes = self.new.sum(1)
+        self.bits = np.bitwise_or.reduce(np.uint64(1) << (rows & 63).astype(np.uint64), axis=1)
+
+    def alike(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of the pairs have ``percent`` percent of their union in common."""
+        total = self.sizes[left] + self.sizes[right]
+        least = -(-self.percent * total // (100 + self.percent))  # shingles that they must share
+        a, b = self.bits[left], self.bits[right]
+        near = (np.bitwise_count(a & ~b) <= self.sizes[left] - least) & (np.bitwise_count(b & ~a) <= self.sizes[right] - least)
+        maybe = np.flatnonzero(near)
+        for begin in range(0, len(maybe), 100_000):
+            at = maybe[begin : begin + 100_000]
+            own, other = np.broadcast_to(left, near.shape)[at], right[at]
+            shared = np.zeros(len(at), np.int64)
+            for k in range(self.rows.shape[1]):
+                shared += self.new[own, k] & (self.rows[other] == self.rows[own, k : k + 1]).any(1)
+            near[at] = shared >= least[at]
+        return near
+
+
+def links_in_lists(lists: np.ndarray, shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs that connect all rows of a list which are alike, directly or through others; ``lists`` is sorted."""
+    starts = np.flatnonzero(np.r_[True, lists[1:] != lists[:-1]])
+    sizes = np.diff(np.r_[starts, len(lists)])
+    small = np.flatnonzero(np.repeat(sizes <= SMALL_LIST, sizes))
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for step in range(1, min(SMALL_LIST, len(small))):
+        first = np.flatnonzero(lists[small[step:]] == lists[small[:-step]])
+        if not len(first):
+            break
+        a, b = small[first], small[first + step]
+        near = shingles.alike(a, b)
+        left.append(a[near])
+        right.append(b[near])
+    for start, size in zip(starts[sizes > SMALL_LIST].tolist(), sizes[sizes > SMALL_LIST].tolist()):
+        rest, reached = np.arange(start, start + size), []
+        while len(rest):
+            if not reached:
+                reached, rest = [int(rest[0])], rest[1:]
+            here = reached.pop()
+            near = shingles.alike(np.array([here]), rest)
+            found = rest[near]
+            left.append(np.full(len(found), here))
+            right.append(found)
+            reached.extend(found.tolist())
+            rest = rest[~near]
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _alike(percent: int):
-    """Of pairs with both shingle lists, the links between those that are alike."""
+    """Links between the nodes of each list that are alike; the rows come sorted by list."""
+
+    def links(table: pa.Table) -> pa.RecordBatch:
+        rows = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint16).reshape(table.num_rows, -1)
+        nodes = np.asarray(table["node"])
+        src, dst = links_in_lists(np.asarray(table["list"]), Shingles(rows, percent))
+        return pa.RecordBatch.from_pydict({"src": nodes[src], "dst": nodes[dst]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # rows of lists that may go on in the next batch
         for batch in batches:
             if not batch.num_rows:
                 continue
-            left, right = (
-                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("left", "right")
-            )
-            shared = np.zeros(len(left), np.int64)
-            for k in range(left.shape[1]):
-                shared += (right == left[:, k : k + 1]).any(1)
-            near = pa.array(100 * shared >= percent * (2 * left.shape[1] - shared))
-            yield batch.select(["src", "dst"]).filter(near)
+            lists = np.asarray(batch["list"])
+            cut = int(np.searchsorted(lists, lists[-1]))
+            if cut or (held and held[-1]["list"][-1] != batch["list"][0]):
+                yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield links(pa.Table.from_batches(held))
 
     return run
 
 
-def shared_passages(documents: DataFrame, percent: int = 75, ranges: int = 64) -> DataFrame:
+def shared_passages(
+    documents: DataFrame, percent: int = 75, ranges: int = 64, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """One row for each paragraph of a document that other documents have too.
 
     ``doc_id``, ``start`` and ``n_words`` say where it is, in words of the whole text;
@@ -133,12 +200,8 @@ def shared_passages(documents: DataFrame, percent: int = 75, ranges: int = 64) -
     packed = texts.select("text").mapInArrow(_bands(ranges), postings.PACKED)
     paragraphs = texts.mapInArrow(_paragraphs, "doc_id long, start long, node long, shingles binary")
     sets = paragraphs.groupBy("node").agg(F.first("shingles").alias("shingles"))
-    pairs = (
-        postings.shared_links(packed)
-        .join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("left")), "src")
-        .join(sets.select(F.col("node").alias("dst"), F.col("shingles").alias("right")), "dst")
-    )
-    alike = pairs.select("src", "dst", "left", "right").mapInArrow(_alike(percent), "src long, dst long")
+    lists = postings.shared_lists(packed, block_nodes).join(sets, "node").select("list", "node", "shingles")
+    alike = lists.repartition("list").sortWithinPartitions("list").mapInArrow(_alike(percent), "src long, dst long")
     clusters = connected_components(alike)
     placed = (
         paragraphs.select("doc_id", "start", "node")

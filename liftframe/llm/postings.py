@@ -43,7 +43,15 @@ def pack(keys: np.ndarray, nodes: np.ndarray, ranges: int) -> pa.RecordBatch:
     )
 
 
-def _members(table: pa.Table) -> pa.Table:
+def block_pairs(nodes: np.ndarray, block_nodes: int | None) -> list[np.ndarray]:
+    """The nodes, or if there are more than ``block_nodes``, each pair of blocks of them, so that all pairs still meet."""
+    if not block_nodes or len(nodes) <= block_nodes:
+        return [nodes]
+    blocks = np.array_split(nodes, max(2, -(-2 * len(nodes) // block_nodes)))
+    return [np.concatenate([a, b]) for i, a in enumerate(blocks) for b in blocks[i + 1 :]]
+
+
+def _members(table: pa.Table, block_nodes: int | None) -> pa.Table:
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
     nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
     keys, nodes = distinct_pairs(keys, nodes)
@@ -52,33 +60,18 @@ def _members(table: pa.Table) -> pa.Table:
     shared = ends - starts > 1
     found: dict[int, np.ndarray] = {}
     for start, end in zip(starts[shared].tolist(), ends[shared].tolist()):
-        part = nodes[start:end]
-        found[xxhash.xxh3_64_intdigest(part.tobytes())] = part
+        for part in block_pairs(nodes[start:end], block_nodes):
+            found[xxhash.xxh3_64_intdigest(part.tobytes())] = part
     names = np.fromiter(found, np.uint64, len(found)).astype(np.int64)
     sizes = np.fromiter(map(len, found.values()), np.int64, len(found))
     return pa.table({"list": np.repeat(names, sizes), "node": np.concatenate([*found.values(), np.zeros(0, np.int64)])})
 
 
-def shared_lists(packed: DataFrame) -> DataFrame:
+def shared_lists(packed: DataFrame, block_nodes: int | None = None) -> DataFrame:
     """``(list, node)``: the node lists of the keys that two nodes or more share.
 
     Lists that many keys have in common are returned once: ``list`` is a hash of
-    the members.
+    the members.  A list of more than ``block_nodes`` comes in parts; any two of its
+    nodes are together in one of them.
     """
-    return packed.groupBy("range").applyInArrow(_members, MEMBERS).distinct()
-
-
-def _links(table: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
-    keys, nodes = distinct_pairs(keys, nodes)
-    same = np.flatnonzero(keys[1:] == keys[:-1]) + 1
-    begins = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.zeros(0, bool)
-    first = np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0)) if len(keys) else same
-    src, dst = distinct_pairs(np.tile(nodes[same], 2), np.concatenate([nodes[first[same]], nodes[same - 1]]))
-    return pa.table({"src": src, "dst": dst})
-
-
-def shared_links(packed: DataFrame) -> DataFrame:
-    """``(src, dst)``: every node with the smallest node that shares a key with it, and with the next smaller one."""
-    return packed.groupBy("range").applyInArrow(_links, "src long, dst long").distinct()
+    return packed.groupBy("range").applyInArrow(lambda table: _members(table, block_nodes), MEMBERS).distinct()

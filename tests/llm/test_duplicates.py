@@ -4,7 +4,8 @@ import numpy as np
 
 from liftframe.llm.components import connected_components, roots
 from liftframe.llm.ngram_join import similar_documents
-from liftframe.llm.passage_dedup import shared_passages
+from liftframe.llm.passage_dedup import Shingles, links_in_lists, shared_passages
+from liftframe.llm.postings import block_pairs
 from liftframe.llm.suffix_dedup import IndexFamily, remove_repeats
 
 
@@ -88,3 +89,16 @@ def test_pasted_passages_are_found(documents, texts):
     assert all(38 in found[d] for d in (38, 39, 40, 41))  # the documents with the passage
     assert not set(found) & set(range(9, 30))  # documents of their own
     assert shared_passages(documents.limit(0)).count() == 0
+
+
+def test_all_alike_paragraphs_of_a_band_are_linked():
+    rng = np.random.default_rng(3)
+    for size in (4, 90):
+        rows = rng.integers(0, 1 << 16, (size, 14))
+        rows[3] = np.r_[rows[1][:13], 5]  # alike, with others between them
+        rows[2, 1:] = rows[2, 0]
+        shingles = Shingles(np.sort(rows.astype(np.uint16), axis=1), 75)
+        left, right = links_in_lists(np.zeros(size, np.int64), shingles)
+        assert list(zip(left.tolist(), right.tolist())) == [(1, 3)]
+    parts = [set(p.tolist()) for p in block_pairs(np.arange(50), 8)]
+    assert max(map(len, parts)) <= 8 and all(any({a, b} <= p for p in parts) for a in range(50) for b in range(a))
