@@ -49,7 +49,7 @@ def describe(
 ) -> tuple[np.ndarray, ...]:
     """Starts, names, shingle hashes cut to 16 bits, and band keys of a text's paragraphs.
 
-    Paragraphs that mostly repeat a few words are left out: they are no passage.
+    Paragraphs with the same distinct shingles have the same name.
     """
     width = words - SHINGLE_WORDS + 1
     hashes = word_hashes(split_words(text))
@@ -58,13 +58,9 @@ def describe(
     if not len(starts):
         return starts, starts, np.zeros((0, width), np.uint16), np.zeros((0, bands), np.uint64)
     inside = np.sort(shingles[starts[:, None] + np.arange(width)], axis=1)
-    varied = 2 * (inside[:, 1:] != inside[:, :-1]).sum(1) >= width
-    starts, inside = starts[varied], inside[varied]
-    if not len(starts):
-        return describe(None, bands)
-    name = inside[:, 0].copy()
-    for k in range(1, width):
-        name = name * np.uint64(0x9E3779B97F4A7C15) + inside[:, k]
+    new = np.ones(inside.shape, bool)
+    new[:, 1:] = inside[:, 1:] != inside[:, :-1]
+    name = np.where(new, mix(inside ^ np.uint64(0x9E3779B97F4A7C15)), np.uint64(0)).sum(1, dtype=np.uint64)
     keys = [np.zeros((len(starts), 0), np.uint64)]
     for band in range(bands):
         key = np.full(len(starts), band, np.uint64)

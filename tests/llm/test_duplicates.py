@@ -102,3 +102,10 @@ def test_all_alike_paragraphs_of_a_band_are_linked():
         assert list(zip(left.tolist(), right.tolist())) == [(1, 3)]
     parts = [set(p.tolist()) for p in block_pairs(np.arange(50), 8)]
     assert max(map(len, parts)) <= 8 and all(any({a, b} <= p for p in parts) for a in range(50) for b in range(a))
+
+
+def test_passages_of_repeated_words_are_found(spark):
+    refrain = "row row row your boat " * 12
+    rows = [(1, f"one song begins here {refrain}"), (2, f"and another one goes on with {refrain}"), (3, "nothing of it here " + "la " * 9)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id, r.removed) for r in found} == {(1, 1, False), (2, 1, True)}
