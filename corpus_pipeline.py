@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept.  All but the last return
-the columns of ``documents``; the last returns the pieces of the packed sequences.
+the columns of ``documents`` and ``row_key``, which the first stage gives to every row:
+a doc_id may be null or repeated.  The last returns the pieces of the packed sequences.
 """
 
 from __future__ import annotations
@@ -19,30 +20,42 @@ from liftframe.session import state_path
 from liftframe.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
+KEY = "row_key"
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row; keys that are there stay."""
+    return docs if KEY in docs.columns else docs.withColumn(KEY, F.monotonically_increasing_id()).checkpoint()
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the classifier, trained on ``labels``, does not call poor."""
+    """Keep the documents that the classifier, trained on ``labels``, does not call poor, each with a key of its own.
+
+    The keys are fixed once the result is written.
+    """
     model = quality_classifier.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality_classifier.score_texts(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    kept = quality_classifier.score_texts(docs, model).filter(F.col("score") >= LEAST_QUALITY)
+    return kept.select(*docs.drop(KEY).columns, F.monotonically_increasing_id().alias(KEY))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the fixed rules and are usual for their language and source.
-
-    If rows share a doc_id, one that is rejected takes the others with it.
-    """
-    rejected = quality_rules.judge_texts(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(rejected.checkpoint(), F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    """Keep the documents that pass the fixed rules and are usual for their language and source."""
+    docs = with_keys(docs)
+    rejected = quality_rules.judge_texts(docs).filter(~F.col("kept")).select(KEY)
+    return docs.join(rejected.checkpoint(), KEY, "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest doc_id."""
-    found = similar_documents(docs).checkpoint()
-    copies = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct().checkpoint()
-    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.groupBy("doc_id").count().filter("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
+    """Of each group of similar documents, keep one with the smallest doc_id; null is the largest."""
+    docs = with_keys(docs)
+    found = similar_documents(docs.select(F.col(KEY).alias("doc_id"), "text"))
+    linked = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(KEY), "component_id").checkpoint()
+    members = linked.union(linked.select("component_id", "component_id").distinct())
+    named = members.join(docs.select(KEY, "doc_id"), KEY)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    first = named.groupBy("component_id").agg(F.min(rank)[KEY].alias("first"))
+    copies = named.join(first, "component_id").filter(F.col(KEY) != F.col("first")).select(KEY)
+    return docs.join(copies.checkpoint(), KEY, "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
