@@ -9,6 +9,9 @@ Each paragraph has a MinHash signature in bands.  Paragraphs that agree in a ban
 compared by the Jaccard similarity of their shingles, unless others connect them already.
 Those that are alike form clusters, and each cluster stays in the document with the
 smallest id.
+
+Paragraphs only seed the passages: from each one, the text is compared with that of the
+document that keeps it, in both directions and across small edits, as far as they agree.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ BANDS = 4
 ROWS_PER_BAND = 2  # 4 bands of 2 let 96 % of the pairs at a similarity of 0.75 meet, and all equal ones
 BLOCK_NODES = 20_000  # paragraphs of one band that are compared in one list; more are split into pairs of blocks
 SMALL_LIST = 32
+EDIT_WORDS = 3  # words of either text that an edit inside a passage may take
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -78,7 +82,7 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = np.concatenate([f[2] for f in found])
         yield pa.RecordBatch.from_pydict(
             {
-                "doc_id": batch["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), counts))),
+                **{c: batch[c].take(pa.array(np.repeat(np.arange(len(found)), counts))) for c in ("doc_id", "text_id")},
                 "start": np.concatenate([f[0] for f in found]),
                 "node": np.concatenate([f[1] for f in found]),
                 "shingles": pa.array([row.tobytes() for row in shingles], pa.binary()),
@@ -178,44 +182,167 @@ def _alike(percent: int):
     return run
 
 
+def _same(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words at the start of both are equal."""
+    most, at, step = min(len(a), len(b)), 0, 64
+    while at < most:
+        end = min(at + step, most)
+        differ = a[at:end] != b[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, 2 * step
+    return most
+
+
+_EDITS = sorted(((i, j) for i in range(EDIT_WORDS + 1) for j in range(EDIT_WORDS + 1) if i or j), key=lambda e: (sum(e), abs(e[0] - e[1])))
+
+
+def reach(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Stretches ``(start in a, start in b, length)`` on which both agree, from their start on, with small edits between."""
+    i = j = 0
+    runs = []
+    while True:
+        length = _same(a[i:], b[j:])
+        runs.append((i, j, length))
+        i, j = i + length, j + length
+        for x, y in _EDITS:
+            after = a[i + x : i + x + SHINGLE_WORDS]
+            if len(after) == SHINGLE_WORDS and after.tobytes() == b[j + y : j + y + SHINGLE_WORDS].tobytes():
+                i, j = i + x, j + y
+                break
+        else:
+            return runs
+
+
+def shared_spans(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """Spans ``(start, end, start in b, end in b, cluster)`` around paragraphs ``(start, start in b, cluster)`` of two texts."""
+    spans, done = [], {}
+    for start, other, cluster in sorted(set(seeds)):
+        end, other_end = start + PARAGRAPH_WORDS, other + PARAGRAPH_WORDS
+        if done.get(start - other, 0) >= end:
+            continue  # an earlier span has all of it
+        inside = {b[k : k + SHINGLE_WORDS].tobytes(): k for k in range(other_end - SHINGLE_WORDS, other - 1, -1)}
+        at = next((k for k in range(start, end - SHINGLE_WORDS + 1) if a[k : k + SHINGLE_WORDS].tobytes() in inside), None)
+        if at is None:  # alike only through other paragraphs
+            spans.append((start, end, other, other_end, cluster))
+            continue
+        there = inside[a[at : at + SHINGLE_WORDS].tobytes()]
+        right, left = reach(a[at:], b[there:]), reach(a[:at][::-1], b[:there][::-1])
+        for i, j, length in right:
+            done[at + i - there - j] = at + i + length
+        (i, j, more), (x, y, less) = right[-1], left[-1]
+        spans.append(
+            (min(start, at - x - less), max(end, at + i + more), min(other, there - y - less), max(other_end, there + j + more), cluster)
+        )
+    return spans
+
+
+def join_spans(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``(start, end, cluster)`` in order, those that touch made one."""
+    joined: list[tuple[int, int, int]] = []
+    for start, end, cluster in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]), joined[-1][2])
+        else:
+            joined.append((start, end, cluster))
+    return joined
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = [word_hashes(split_words(t.as_py())).astype(np.uint32).tobytes() for t in batch["text"]]
+        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text_id": batch["text_id"], "words": pa.array(words, pa.binary())})
+
+
+_SPANS = "doc_id long, text_id long, start long, end long, cluster long, first_doc_id long, removed boolean"
+
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of each document that go, and those of the document that keeps them."""
+    for batch in slices(batches, 500):  # every row has a span
+        rows = []
+        for row in range(batch.num_rows):
+            doc, text, first, first_text = (batch[c][row].as_py() for c in ("doc_id", "text_id", "first_doc_id", "first_text"))
+            seeds = list(zip(*(batch[c][row].as_py() for c in ("starts", "others", "clusters"))))
+            if doc == first:
+                own = join_spans([(s, s + PARAGRAPH_WORDS, c) for s, _, c in seeds])
+                rows += [(doc, text, s, e, c, first, False) for s, e, c in own]
+                continue
+            a, b = (np.frombuffer(batch[c][row].as_py(), np.uint32) for c in ("words", "first_words"))
+            spans = shared_spans(a, b, seeds)
+            rows += [(doc, text, s, e, c, first, True) for s, e, c in join_spans([(s[0], s[1], s[4]) for s in spans])]
+            rows += [(first, first_text, s, e, c, first, False) for s, e, c in join_spans([s[2:] for s in spans])]
+        names = [c.split()[0] for c in _SPANS.split(", ")]
+        yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
+
+
+def _join_kept(table: pa.Table) -> pa.Table:
+    spans = join_spans(list(zip(*(table[c].to_pylist() for c in ("start", "end", "cluster")))))
+    start, end, cluster = zip(*spans)
+    same = {c: [table[c][0].as_py()] * len(spans) for c in ("doc_id", "text_id", "first_doc_id", "removed")}
+    columns = same | {"start": start, "end": end, "cluster": cluster}
+    return pa.table({c.split()[0]: columns[c.split()[0]] for c in _SPANS.split(", ")})
+
+
 def shared_passages(
     documents: DataFrame, percent: int = 75, ranges: int = 64, block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """One row for each paragraph of a document that other documents have too.
+    """One row for each passage of a document that another document has too.
 
     ``doc_id``, ``start`` and ``n_words`` say where it is, in words of the whole text;
-    ``cluster`` names the group of like paragraphs; ``first_doc_id`` is the smallest
-    doc_id that has one, and ``removed`` is true in all other documents.  Paragraphs are
-    alike when their five-word shingles are ``percent`` percent the same.  Texts that are
-    null or have fewer than 18 words have no paragraphs, nor do rows without a doc_id.
-    Documents without shared passages do not appear.  Repeated rows give repeated rows,
-    and other columns are ignored.
+    ``first_doc_id`` is the smallest doc_id that has it, and ``removed`` is true in all
+    other documents; ``cluster`` names the group of like paragraphs that it was found by.
+    Paragraphs are alike when their five-word shingles are ``percent`` percent the same.
+    Texts that are null or have fewer than 18 words have no paragraphs, nor do rows
+    without a doc_id.  Documents without shared passages do not appear.  Rows with the
+    same doc_id and text count once, and other columns are ignored.
     """
     require_checkpoint_dir(documents.sparkSession)
-    texts = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = documents.filter(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.xxhash64("text").alias("text_id"), F.col("text").cast("binary").alias("text")
+    )
     packed = texts.select("text").mapInArrow(_bands(ranges), postings.PACKED)
-    paragraphs = texts.mapInArrow(_paragraphs, "doc_id long, start long, node long, shingles binary")
+    paragraphs = texts.mapInArrow(_paragraphs, "doc_id long, text_id long, start long, node long, shingles binary")
     sets = paragraphs.groupBy("node").agg(F.first("shingles").alias("shingles"))
     lists = postings.shared_lists(packed, block_nodes).join(sets, "node").select("list", "node", "shingles")
     alike = lists.repartition("list").sortWithinPartitions("list").mapInArrow(_alike(percent), "src long, dst long")
     clusters = connected_components(alike)
     placed = (
-        paragraphs.select("doc_id", "start", "node")
+        paragraphs.select("doc_id", "text_id", "start", "node")
         .join(clusters, "node", "left")
-        .select("doc_id", "start", F.coalesce("component", "node").alias("cluster"))
+        .select("doc_id", "text_id", "start", F.coalesce("component", "node").alias("cluster"))
         .checkpoint()  # read twice below; the texts are not cut into paragraphs again for it
     )
     shared = (
         placed.groupBy("cluster")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        .filter(F.col("first_doc_id") < F.col("last"))
-        .drop("last")
+        .agg(F.min(F.struct("doc_id", "text_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+        .filter(F.col("first.doc_id") < F.col("last"))
+        .select("cluster", F.col("first.doc_id").alias("first_doc_id"), F.col("first.text_id").alias("first_text"), F.col("first.start").alias("other"))
+    )
+    pairs = (
+        placed.join(shared, "cluster")
+        .groupBy("doc_id", "text_id", "first_doc_id", "first_text")
+        .agg(F.collect_list(F.struct("start", "other", "cluster")).alias("seeds"))
+        .select("doc_id", "text_id", "first_doc_id", "first_text", *(F.col(f"seeds.{a}").alias(b) for a, b in (("start", "starts"), ("other", "others"), ("cluster", "clusters"))))
+        .checkpoint()
+    )
+    other = pairs.filter(F.col("doc_id") != F.col("first_doc_id"))
+    needed = other.select("doc_id", "text_id").union(other.select("first_doc_id", "first_text")).distinct()
+    words = (
+        texts.join(needed, ["doc_id", "text_id"], "left_semi")
+        .mapInArrow(_words, "doc_id long, text_id long, words binary")
+        .dropDuplicates(["doc_id", "text_id"])
+        .checkpoint()
+    )
+    firsts = words.toDF("first_doc_id", "first_text", "first_words")
+    spans = (
+        pairs.join(words, ["doc_id", "text_id"], "left")
+        .join(firsts, ["first_doc_id", "first_text"], "left")
+        .mapInArrow(_extend, _SPANS)
+        .checkpoint()
     )
-    return placed.join(shared, "cluster").select(
-        "doc_id",
-        "start",
-        F.lit(PARAGRAPH_WORDS).cast("long").alias("n_words"),
-        "cluster",
-        "first_doc_id",
-        (F.col("doc_id") > F.col("first_doc_id")).alias("removed"),
+    kept = spans.filter(~F.col("removed")).groupBy("doc_id", "text_id", "start", "end", "first_doc_id", "removed").agg(F.min("cluster").alias("cluster"))
+    kept = kept.groupBy("doc_id", "text_id").applyInArrow(_join_kept, _SPANS)
+    return spans.filter("removed").unionByName(kept).select(
+        "doc_id", "start", (F.col("end") - F.col("start")).alias("n_words"), "cluster", "first_doc_id", "removed"
     )

@@ -109,3 +109,13 @@ def test_passages_of_repeated_words_are_found(spark):
     rows = [(1, f"one song begins here {refrain}"), (2, f"and another one goes on with {refrain}"), (3, "nothing of it here " + "la " * 9)]
     found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.first_doc_id, r.removed) for r in found} == {(1, 1, False), (2, 1, True)}
+
+
+def test_the_whole_shared_span_is_returned(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    passage = words("p", 120)
+    edited = [*passage[:60], "changed", *passage[61:]]
+    rows = [(1, words("a", 30) + passage + words("b", 9)), (2, words("c", 7) + passage), (3, edited + words("d", 40))]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string"))
+    got = {(r.doc_id, r.start, r.n_words, r.first_doc_id, r.removed) for r in found.collect()}
+    assert got == {(1, 30, 120, 1, False), (2, 7, 120, 1, True), (3, 0, 120, 1, True)}
