@@ -2,7 +2,7 @@
 
 The cost of a piece of n tokens is ``linear * n + quadratic * n ** 2``.  Pieces are
 taken longest first, and each goes to the sequence that costs least so far and has
-room.  A piece that no cheap sequence can hold is cut to fill one.
+room.  Only a piece that no sequence can hold is cut, to fill the cheapest.
 
 Each batch of rows packs by itself, so no shuffle is needed and memory is bounded.
 Its tokens fill whole sequences; the rest goes to sequences whose lengths are powers
@@ -11,7 +11,6 @@ of two, which need no padding either.
 
 from __future__ import annotations
 
-import heapq
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,7 +29,6 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 _MEMO_ENTRIES = 500_000
 _PARTS_ASKED = 1_000
 _SPACE = "\u0120"  # how vocabularies of byte-level BPE write the space
-_TRIES = 8  # cheapest sequences that are asked for room before a piece is cut
 
 
 class BatchEncoder:
@@ -110,22 +108,21 @@ def pack_lengths(
             tails.append((length % capacity, doc, whole * capacity))
     tails.sort(key=lambda t: (-t[0], t[1]))
     full, rest = divmod(sum(t[0] for t in tails), capacity)
-    open_now = [(0.0, sequence + i, 0) for i in range(full)]  # cost, sequence, tokens in it
+    costs, room, left = np.zeros(full), np.full(full, capacity), full * capacity
     last = [(sequence + full + i, 1 << bit) for i, bit in enumerate(b for b in range(rest.bit_length()) if rest >> b & 1)]
     used = 0
 
     for length, doc, start in tails:
-        while length and open_now:
-            tried = [heapq.heappop(open_now) for _ in range(min(_TRIES, len(open_now)))]
-            best = next((i for i, t in enumerate(tried) if capacity - t[2] >= length), 0)
-            cost, at, filled = tried.pop(best)
-            part = min(length, capacity - filled)
-            placed.append((doc, start, part, at, filled))
-            if filled + part < capacity:
-                tried.append((cost + piece_cost(part, linear, quadratic), at, filled + part))
-            for entry in tried:
-                heapq.heappush(open_now, entry)
-            length, start = length - part, start + part
+        while length and left:
+            fits = np.flatnonzero(room >= length)
+            if not len(fits):
+                fits = np.flatnonzero(room)
+            at = int(fits[costs[fits].argmin()])
+            part = min(length, int(room[at]))
+            placed.append((doc, start, part, sequence + at, capacity - int(room[at])))
+            costs[at] += piece_cost(part, linear, quadratic)
+            room[at] -= part
+            length, start, left = length - part, start + part, left - part
         while length:  # all whole sequences are full
             at, room = last[-1]
             part = min(length, room - used)

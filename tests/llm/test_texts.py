@@ -104,3 +104,9 @@ def test_captures_survive_the_archive(spark, tmp_path):
         ("<urn:page:4>", "revisit", "<urn:page:1>", ""),
     ]
     assert all(c.request.concurrent_to == c.metadata.concurrent_to == c.response.record_id for c in captures)
+
+
+def test_a_document_that_fits_somewhere_is_not_cut():
+    # Nine sequences of two 400s cost less than the one of 700, which alone has room for 300.
+    placed = packing.pack_lengths([700] + [400] * 18 + [300] + [1] * 2040, 1024)
+    assert [length for doc, _, length, _, _ in placed if doc == 19] == [300]
