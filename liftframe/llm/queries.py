@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftframe.llm import byte_bpe, fingerprints, packing, quality_classifier, quality_rules, warc
+from liftframe.llm.collocations import mine_collocations
 from liftframe.llm.maxent_lm import score_documents
 from liftframe.llm.ngram_join import similar_documents
 from liftframe.llm.passage_dedup import shared_passages
@@ -120,3 +121,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     training = documents.filter(~held_out("doc_id", 10))
     scores = score_documents(documents, training)
     return scores.select("doc_id", held_out("doc_id", 10).alias("held_out"), *scores.columns[1:])
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2,000 phrases whose words belong together most."""
+    return mine_collocations(read_table(spark, folder, "documents"))
