@@ -3,22 +3,26 @@
 Each task counts in a HAT-trie: a shallow trie over word numbers, with hash containers
 of phrases below it.  A container that grows too large bursts into one for each second
 word.  When the trie is full, its largest subtrees are written out whole, each as a
-sorted run with the totals of its inner nodes, and counting goes on.  Spark merges the
-runs by phrase prefix; only phrases that are frequent in the whole corpus go further.
+sorted run with the totals of its inner nodes, and counting goes on.  Spark brings the
+runs of a phrase prefix together to be merged; only phrases that are frequent in the
+whole corpus go further.  Runs hold 64-bit hashes of words, and two frequent words with
+the same hash end the job with an error rather than with wrong counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftframe.llm.words import mix
 from liftframe.session import require_checkpoint_dir
 
-MOST_WORDS = 3
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _LOWER_AND_END = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _PIECE_ENDS, b"abcdefghijklmnopqrstuvwxyz" + b"." * len(_PIECE_ENDS)
@@ -27,7 +31,13 @@ _BLOCK_BYTES = 1 << 22
 _BITS = 21  # of a word number; three fit into a signed 64-bit key
 _SECOND, _FIRST = _BITS, 2 * _BITS
 _MOST_KNOWN_WORDS = 400_000
-COUNTS = "lang string, first string, second string, third string, n long"
+_BRANCHES = 1_024
+_LAST = (1 << _BITS) - 1
+_RUN_SCHEMA = pa.schema(
+    [("lang", pa.string()), ("part", pa.int32())]
+    + [(name, pa.binary()) for name in ("first", "second", "third", "counts", "words")]
+)
+_MERGED_NAMES = ["lang", "first", "second", "third", "n", "word"]
 
 
 class Vocabulary(dict):
@@ -45,12 +55,15 @@ class PhraseTrie:
     """Occurrences of every window of three words, fewer at the end of a piece.
 
     A phrase of one or two words is an inner node: its count is the sum over its subtree.
+    At first, ``_BRANCHES`` containers share all first words.  One that bursts gives each
+    first word a container of its own, and one of those a container to each second word.
     """
 
     def __init__(self, container_size: int = 20_000):
         self.container_size = container_size
         self.containers: dict[int, dict[int, int]] = {}
-        self.burst = np.zeros(0, np.int64)  # first words whose container was split
+        self.burst_branches = np.zeros(0, np.int64)
+        self.burst_words = np.zeros(0, np.int64)
         self.size = 0
 
     def add(self, words: np.ndarray) -> None:
@@ -62,25 +75,35 @@ class PhraseTrie:
         keys, counts = np.unique(windows, return_counts=True)
         self._insert(keys, counts)
 
+    def _nodes(self, keys: np.ndarray) -> np.ndarray:
+        """The node whose container holds each phrase; branches have negative numbers."""
+        first = keys >> _FIRST
+        branch = first % _BRANCHES
+        own = np.where(np.isin(first, self.burst_words), keys >> _SECOND, first << _BITS)
+        return np.where(np.isin(branch, self.burst_branches), own, branch - _BRANCHES)
+
     def _insert(self, keys: np.ndarray, counts: np.ndarray) -> None:
         if not len(keys):
             return
-        first = keys >> _FIRST
-        nodes = np.where(np.isin(first, self.burst), keys >> _SECOND, first << _BITS)
+        nodes = self._nodes(keys)
+        order = np.argsort(nodes, kind="stable")
+        nodes = nodes[order]
         starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
-        at, full = starts.tolist() + [len(keys)], []
-        phrases, times = keys.tolist(), counts.tolist()
+        at, full = [*starts.tolist(), len(keys)], []
+        phrases, times = keys[order].tolist(), counts[order].tolist()
         for node, start, end in zip(nodes[starts].tolist(), at, at[1:]):
             container = self.containers.setdefault(node, {})
             before, known = len(container), container.get
-            for i in range(start, end):
-                phrase = phrases[i]
-                container[phrase] = known(phrase, 0) + times[i]
+            for phrase, n in zip(phrases[start:end], times[start:end]):
+                container[phrase] = known(phrase, 0) + n
             self.size += len(container) - before
-            if len(container) > self.container_size and node >> _BITS not in self.burst:
+            if len(container) > self.container_size and (node < 0 or node >> _BITS not in self.burst_words):
                 full.append(node)
         for node in full:
-            self.burst = np.append(self.burst, node >> _BITS)
+            if node < 0:
+                self.burst_branches = np.append(self.burst_branches, node + _BRANCHES)
+            else:
+                self.burst_words = np.append(self.burst_words, node >> _BITS)
             self._insert(*self._take([node]))
 
     def _take(self, nodes: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,27 +129,65 @@ class PhraseTrie:
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Totals of sorted keys that may repeat."""
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
-
-
-def _rows(lang: str, keys: np.ndarray, counts: np.ndarray, words: pa.Array, rows: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """A run as rows of words: its phrases, and the totals of the nodes above them."""
-    levels = [(keys[keys & ((1 << _BITS) - 1) > 0], counts[keys & ((1 << _BITS) - 1) > 0])]
-    pairs, of_pair = _sums(keys >> _SECOND << _SECOND, counts)
-    inner = pairs >> _SECOND & ((1 << _BITS) - 1) > 0
-    levels.append((pairs[inner], of_pair[inner]))
-    levels.append(_sums(keys >> _FIRST << _FIRST, counts))
-    levels.append((np.zeros(1, np.int64), np.array([counts.sum()])))
-    for found, n in levels:
-        for begin in range(0, len(found), rows):
-            part = found[begin : begin + rows]
-            numbers = [part >> shift & ((1 << _BITS) - 1) for shift in (_FIRST, _SECOND, 0)]
-            columns = [words.take(pa.array(x, pa.int64(), mask=x == 0)) for x in numbers]
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(lang, pa.string()), len(part)), *columns, pa.array(n[begin : begin + rows])],
-                ["lang", "first", "second", "third", "n"],
-            )
+    if not len(keys):
+        return keys, counts
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[starts], np.add.reduceat(counts, starts)
+
+
+def _runs(lang: str, keys: np.ndarray, counts: np.ndarray, words: list[bytes], side: int) -> pa.RecordBatch:
+    """A sorted run and the totals of the nodes above its phrases, dealt by prefix.
+
+    The first two words choose one of ``side`` groups of partitions and the third word
+    the partition in it, since the phrases that follow a frequent pair may fill many.
+    """
+    if not len(keys):
+        return pa.RecordBatch.from_pylist([], _RUN_SCHEMA)
+    triple = keys & _LAST > 0
+    pairs, singles = _sums(keys >> _SECOND << _SECOND, counts), _sums(keys >> _FIRST << _FIRST, counts)
+    inner = pairs[0] >> _SECOND & _LAST > 0
+    parts = [(keys[triple], counts[triple]), (pairs[0][inner], pairs[1][inner]), singles]
+    keys = np.concatenate([k for k, _ in parts] + [np.zeros(1, np.int64)])
+    counts = np.concatenate([n for _, n in parts] + [counts.sum(keepdims=True)])
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes[0] = 0
+    names = [hashes[keys >> shift & _LAST] for shift in (_FIRST, _SECOND, 0)]
+    prefix = mix(names[0] + names[1] * np.uint64(31))
+    owner = (prefix % np.uint64(side) * np.uint64(side) + names[2] % np.uint64(side)).astype(np.int64)
+    order = np.lexsort((keys, owner))
+    owner, keys, counts, names = owner[order], keys[order], counts[order], [x[order] for x in names]
+    starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]).tolist()
+    rows = []
+    for start, end in zip(starts, [*starts[1:], len(owner)]):
+        single = keys[start:end][(names[1][start:end] == 0) & (keys[start:end] > 0)] >> _FIRST
+        packed = [x[start:end].tobytes() for x in (*names, counts)]
+        rows.append((lang, int(owner[start]), *packed, b" ".join([words[i] for i in single.tolist()])))
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RUN_SCHEMA)], schema=_RUN_SCHEMA)
+
+
+def _merge(table: pa.Table, least_count: int) -> pa.Table:
+    """Add up the runs of one partition and keep the frequent phrases."""
+    first, second, third = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("first", "second", "third"))
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+    words = b" ".join([w for w in table["words"].to_pylist() if w]).split()
+    spelled = np.full(len(first), -1)
+    spelled[(second == 0) & (first > 0)] = np.arange(len(words))
+    order = np.lexsort((third, second, first))
+    first, second, third, spelled = first[order], second[order], third[order], spelled[order]
+    change = (first[1:] != first[:-1]) | (second[1:] != second[:-1]) | (third[1:] != third[:-1])
+    starts = np.flatnonzero(np.r_[True, change])
+    totals = np.add.reduceat(counts[order], starts)
+    ends = np.r_[starts[1:], len(first)]
+    keep = (totals >= least_count) | (first[starts] == 0)
+    names = []
+    for start, end in zip(starts[keep].tolist(), ends[keep].tolist()):
+        same = {words[i] for i in spelled[start:end].tolist() if i >= 0}
+        if len(same) > 1:
+            raise ValueError(f"two words have the same hash: {same}")
+        names.append(same.pop().decode() if same else None)
+    found = [x[starts[keep]].view(np.int64) for x in (first, second, third)]
+    lang = pa.repeat(table["lang"][0], len(names))
+    return pa.table([lang, *map(pa.array, found), pa.array(totals[keep]), pa.array(names, pa.string())], names=_MERGED_NAMES)
 
 
 def _blocks(texts: list[bytes], block_bytes: int = _BLOCK_BYTES) -> Iterator[bytes]:
@@ -140,29 +201,37 @@ def _blocks(texts: list[bytes], block_bytes: int = _BLOCK_BYTES) -> Iterator[byt
         begin = end
 
 
-def count_phrases(documents: DataFrame, most_phrases: int = 1_000_000) -> DataFrame:
-    """``(lang, first, second, third, n)``: partial counts of all phrases of one to three words.
+def count_phrases(
+    documents: DataFrame, least_count: int, most_phrases: int = 1_000_000, part_bytes: int = 1 << 25
+) -> DataFrame:
+    """``(lang, first, second, third, n)``: the frequent phrases of one to three words.
 
     Missing words are null; a row without words counts all words of its language.  A task
-    holds at most about ``most_phrases`` phrases at a time.
+    counts at most about ``most_phrases`` phrases at a time, and the runs of about
+    ``part_bytes`` of text are merged together.
     """
+    texts = documents.select(
+        F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")
+    )
+    size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    side = max(4, math.isqrt(size // part_bytes) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, tries = Vocabulary(), {}
 
         def written(leave: int) -> Iterator[pa.RecordBatch]:
-            words = pa.array(list(vocabulary), pa.binary()).cast(pa.string())
+            words = list(vocabulary)
             for lang, trie in tries.items():
                 if trie.size > leave:
-                    yield from _rows(lang, *trie.spill(leave), words)
+                    yield _runs(lang, *trie.spill(leave), words, side)
 
         for batch in batches:
-            texts: dict[str, list[bytes]] = {}
+            by_lang: dict[str, list[bytes]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 if text:
-                    texts.setdefault(lang, []).append(text)
-            for lang in texts:
-                for block in _blocks(texts[lang]):
+                    by_lang.setdefault(lang, []).append(text)
+            for lang in by_lang:
+                for block in _blocks(by_lang[lang]):
                     words = block.replace(b".", b" . ").split()
                     numbers = np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words))
                     tries.setdefault(lang, PhraseTrie()).add(numbers)
@@ -173,9 +242,17 @@ def count_phrases(documents: DataFrame, most_phrases: int = 1_000_000) -> DataFr
                         yield from written(most_phrases // (2 * len(tries)))
         yield from written(0)
 
-    return documents.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")
-    ).mapInArrow(run, COUNTS)
+    merged = (
+        texts.mapInArrow(run, "lang string, part int, first binary, second binary, third binary, counts binary, words binary")
+        .groupBy("lang", "part")
+        .applyInArrow(lambda table: _merge(table, least_count), "lang string, first long, second long, third long, n long, word string")
+        .checkpoint()
+    )
+    words = merged.filter("word is not null").select("lang", "first", "word")
+    for name in ("first", "second", "third"):
+        spelled = words.select("lang", F.col("first").alias(name), F.col("word").alias(f"{name}_word"))
+        merged = merged.join(spelled, ["lang", name], "left")
+    return merged.select("lang", *[F.col(f"{name}_word").alias(name) for name in ("first", "second", "third")], "n")
 
 
 def _phrase(*words: str) -> Column:
@@ -199,15 +276,7 @@ def mine_collocations(
     10 ** 16 are exact.  Only ``text`` and ``lang`` are read.
     """
     require_checkpoint_dir(documents.sparkSession)
-    merged = (
-        count_phrases(documents)
-        .repartition("lang", "first", "second")
-        .groupBy("lang", "first", "second", "third")
-        .agg(F.sum("n").alias("n"))
-        .filter((F.col("n") >= least_count) | F.col("first").isNull())
-        .select("*", _phrase("first", "second", "third").alias("phrase"))
-        .checkpoint()
-    )
+    merged = count_phrases(documents, least_count).withColumn("phrase", _phrase("first", "second", "third")).checkpoint()
     counts = merged.select("lang", "phrase", "n")
     phrases = merged.filter("second is not null").withColumnRenamed("n", "a")
     triples = phrases.filter("third is not null")

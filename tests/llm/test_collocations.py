@@ -45,20 +45,19 @@ def test_equals_plain_counting(spark):
     assert mine_collocations(rows.limit(0)).count() == 0
 
 
-def test_small_tries_spill_and_burst(spark, monkeypatch):
-    texts = made_texts()
-    rows = spark.createDataFrame(texts, "text string, lang string").coalesce(1)
-    total = lambda found: {tuple(r[:-1]): r[-1] for r in found.groupBy("lang", "first", "second", "third").sum("n").collect()}
-    assert total(count_phrases(rows, most_phrases=50)) == total(count_phrases(rows))
+def test_small_tries_spill_into_many_partitions(spark):
+    rows = spark.createDataFrame(made_texts(), "text string, lang string").coalesce(1)
+    small = count_phrases(rows, 2, most_phrases=50, part_bytes=500)
+    assert sorted(map(str, small.collect())) == sorted(map(str, count_phrases(rows, 2).collect()))
 
 
 def test_trie_bursts_and_spills_whole_subtrees():
     rng = random.Random(2)
-    words = [rng.randrange(0, 12) for _ in range(5000)]
+    words = [rng.choice([0, 1, 2, 1025, *range(900)]) % rng.choice([7, 2000]) for _ in range(5000)]
     trie = PhraseTrie(container_size=20)
     for begin in range(0, 5000, 500):
         trie.add(collocations.np.array(words[begin : begin + 500]))
-    assert len(trie.burst) and trie.size == sum(map(len, trie.containers.values()))
+    assert len(trie.burst_branches) and len(trie.burst_words) and trie.size == sum(map(len, trie.containers.values()))
     before = trie.size
     keys, counts = trie.spill(leave=100)
     rest, more = trie.spill()
