@@ -8,11 +8,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftframe.llm import byte_bpe, fingerprints, packing, quality_classifier, quality_rules, warc
+from liftframe.llm import byte_bpe, packing, quality_classifier, quality_rules, warc
 from liftframe.llm.collocations import mine_collocations
 from liftframe.llm.maxent_lm import score_documents
 from liftframe.llm.ngram_join import similar_documents
 from liftframe.llm.passage_dedup import shared_passages
+from liftframe.llm.personal_data import KINDS, find_personal_data
 from liftframe.llm.quality_classifier import held_out
 from liftframe.llm.suffix_dedup import remove_repeats
 from liftframe.session import state_path
@@ -41,28 +42,6 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     return byte_bpe.digests(byte_bpe.decode_ids(encoded, file))
 
 
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how like its fingerprint is to those of an edited copy and of the next document."""
-    texts = fingerprints.with_edited_text(fingerprints.with_next_text(read_table(spark, folder, "documents")))
-    described = texts.select(
-        "doc_id",
-        F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "text",
-        "edited",
-        "next",
-    )
-    return fingerprints.compare_texts(described, "text", ["edited", "next"]).select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        F.col("text_fingerprint").alias("fingerprint"),
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
-    )
-
-
 def _page_id(record_id: str) -> Column:
     return F.nullif(F.regexp_extract(record_id, r"(-?\d+)>$", 1), F.lit("")).cast("long")
 
@@ -126,3 +105,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Per language, the 2,000 phrases whose words belong together most."""
     return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much personal data of each kind patterns find, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    written = F.filter("spans", lambda s: s["by_pattern"])
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(written, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(written).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

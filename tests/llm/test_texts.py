@@ -47,17 +47,14 @@ def test_packing_balances_cost():
     assert packing.pack_lengths([], 64) == []
 
 
-def test_fingerprints_estimate_similarity(documents):
-    texts = fingerprints.with_edited_text(fingerprints.with_next_text(documents, rows_per_range=7))
-    rows = fingerprints.compare_texts(texts.withColumn("original", F.col("text")).withColumn("again", F.col("text")), "text", ["edited", "again"])
-    rows = rows.select("doc_id", "text_fingerprint", "near_edited", "near_again", "original", "next").collect()
-    assert len(rows) == documents.count() and all(r.near_again == 1 and 0 <= r.near_edited <= 1 for r in rows)
-    ordered = [t or "" for _, t in sorted(((r.doc_id if r.doc_id is not None else 1 << 62, r.original) for r in rows), key=lambda r: (-r[0], r[1]))]
-    after = dict(zip(ordered, ordered[1:] + ordered[:1]))
-    unique = [t for t in ordered if ordered.count(t) == 1]
-    assert all(r.next == after[r.original] for r in rows if r.original in unique)
+def test_fingerprints_estimate_similarity(documents, texts):
+    again = documents.withColumn("again", F.col("text")).withColumn("half", F.expr("left(text, length(text) div 2)"))
+    rows = fingerprints.compare_texts(again, "text", ["again", "half"]).collect()
+    assert len(rows) == len(texts) and all(r.near_again == 1 and 0 <= r.near_half <= 1 for r in rows)
+    assert all(r.text_fingerprint == r.again_fingerprint for r in rows)
     a, b = np.arange(3000, dtype=np.uint64) * np.uint64(7919), np.arange(1000, 4000, dtype=np.uint64) * np.uint64(7919)
     assert abs(fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b)) - 0.5) < 0.12
+    assert fingerprints.compare_texts(again.limit(0), "text", ["again"]).count() == 0
 
 
 def test_quality_rules_measure_and_judge(documents):
