@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftframe.llm.words import mix
+from liftframe.llm.words import mix, slices
 from liftframe.session import require_checkpoint_dir
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -135,14 +135,18 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[starts], np.add.reduceat(counts, starts)
 
 
+def _subtrees(keys: np.ndarray, counts: np.ndarray, phrases: int = 150_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A run in shorter ones of about ``phrases``, so that what is made of each stays small."""
+    for begin in range(0, len(keys), phrases):
+        yield keys[begin : begin + phrases], counts[begin : begin + phrases]
+
+
 def _runs(lang: str, keys: np.ndarray, counts: np.ndarray, words: list[bytes], side: int) -> pa.RecordBatch:
     """A sorted run and the totals of the nodes above its phrases, dealt by prefix.
 
     The first two words choose one of ``side`` groups of partitions and the third word
     the partition in it, since the phrases that follow a frequent pair may fill many.
     """
-    if not len(keys):
-        return pa.RecordBatch.from_pylist([], _RUN_SCHEMA)
     triple = keys & _LAST > 0
     pairs, singles = _sums(keys >> _SECOND << _SECOND, counts), _sums(keys >> _FIRST << _FIRST, counts)
     inner = pairs[0] >> _SECOND & _LAST > 0
@@ -202,7 +206,7 @@ def _blocks(texts: list[bytes], block_bytes: int = _BLOCK_BYTES) -> Iterator[byt
 
 
 def count_phrases(
-    documents: DataFrame, least_count: int, most_phrases: int = 1_000_000, part_bytes: int = 1 << 25
+    documents: DataFrame, least_count: int, most_phrases: int = 1_000_000, part_bytes: int = 1 << 23
 ) -> DataFrame:
     """``(lang, first, second, third, n)``: the frequent phrases of one to three words.
 
@@ -223,9 +227,10 @@ def count_phrases(
             words = list(vocabulary)
             for lang, trie in tries.items():
                 if trie.size > leave:
-                    yield _runs(lang, *trie.spill(leave), words, side)
+                    for keys, counts in _subtrees(*trie.spill(leave)):
+                        yield _runs(lang, keys, counts, words, side)
 
-        for batch in batches:
+        for batch in slices(batches):
             by_lang: dict[str, list[bytes]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 if text:
