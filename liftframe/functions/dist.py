@@ -6,12 +6,14 @@ run inside the JVM (``aggregate`` over ``sequence``), never as Python UDFs.
 
 * Student t with integer degrees of freedom ``v`` (Abramowitz and Stegun 26.7.3
   and 26.7.4): with ``th = atan(|x| / sqrt(v))`` the central probability
-  ``A = P(|T| <= |x|)`` is a sum of ``floor(v / 2)`` terms in ``cos(th)``.
+  ``A = P(|T| <= |x|)`` is a sum of ``floor(v / 2)`` terms in ``cos(th)``.  Above 60
+  degrees of freedom it comes from a continued fraction (26.5.8) with a fixed number of
+  terms, so the statistics of a growing series cost time in proportion to its rows.
 * Standard normal (Abramowitz and Stegun 26.2.11): ``Phi(x) = 1/2 + phi(x) *
   sum x^(2j+1) / (2j+1)!!``, a series of positive terms without cancellation.
 
-Quantiles are found by bisection.  A t quantile costs ``52 * v / 2`` steps, so
-callers compute it once per distinct ``(v, alpha)`` with
+Quantiles are found by bisection.  A t quantile costs 52 times as much as a
+probability, so callers compute it once per distinct ``(v, alpha)`` with
 :func:`attach_critical_values` and join it back instead of evaluating it per row.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BISECTIONS = 52
+_FINITE_SUM_MOST = 60  # degrees of freedom
 
 
 def _lit(x) -> Column:
@@ -35,7 +38,11 @@ def _lit(x) -> Column:
 
 
 def _t_central(theta: Column, v: Column) -> Column:
-    """``P(|T| <= sqrt(v) * tan(theta))`` for integer ``v >= 1``."""
+    """``P(|T| <= sqrt(v) * tan(theta))`` for integer ``v >= 1``, in at most 30 steps."""
+    return F.when(v <= _FINITE_SUM_MOST, _finite_sum(theta, v)).otherwise(_beta_fraction(theta, v.cast("double")))
+
+
+def _finite_sum(theta: Column, v: Column) -> Column:
     odd = (v % 2).cast("double")
     n_terms = F.floor(v / 2).cast("int")
     c = F.cos(theta)
@@ -55,6 +62,38 @@ def _t_central(theta: Column, v: Column) -> Column:
     return F.when(odd == 1.0, (2.0 / math.pi) * (theta + s * total)).otherwise(s * total)
 
 
+def _beta_fraction(theta: Column, v: Column) -> Column:
+    """The same probability from the continued fraction of the incomplete beta function.
+
+    ``sin(theta) ** 2`` has the beta distribution with parameters 1/2 and v/2.  The fraction
+    is taken for the tail in which it converges fast; 60 terms leave an error below 1e-11.
+    """
+    half, i = v / 2, 2 / v
+    # gamma(v/2 + 1/2) / gamma(v/2) by its asymptotic series
+    gammas = F.sqrt(half) * (
+        1 - i / 8 + i**2 / 128 + 5 * i**3 / 1024 - 21 * i**4 / 32768 - 399 * i**5 / 262144 + 869 * i**6 / 4194304
+    )
+    density = gammas / math.sqrt(math.pi) * F.exp(v * F.log(F.cos(theta))) * F.sin(theta)
+    share = F.sin(theta) ** 2
+    inner = share < 1.5 / (half + 2.5)
+    p = F.when(inner, 0.5).otherwise(half)
+    q = F.when(inner, half).otherwise(0.5)
+    x = F.when(inner, share).otherwise(1 - share)
+
+    def two_terms(acc: Column, k: Column) -> Column:
+        even = k * (acc["q"] - k) * acc["x"] / ((acc["p"] + 2 * k - 1) * (acc["p"] + 2 * k))
+        odd = (acc["p"] + k - 1) * (acc["p"] + acc["q"] + k - 1) * acc["x"] / ((acc["p"] + 2 * k - 2) * (acc["p"] + 2 * k - 1))
+        return F.struct((1 - odd / (1 + even / acc["f"])).alias("f"), acc["p"], acc["q"], acc["x"])
+
+    fraction = F.aggregate(
+        F.array(*[F.lit(float(k)) for k in range(30, 0, -1)]),
+        F.struct(F.lit(1.0).alias("f"), p.alias("p"), q.alias("q"), x.alias("x")),
+        two_terms,
+        lambda acc: density / (acc["p"] * acc["f"]),
+    )
+    return F.when(inner, fraction).otherwise(1 - fraction)
+
+
 def t_two_sided_p(x, v) -> Column:
     """Two-sided Student-t p-value ``2 * (1 - F_v(|x|))``; null when ``v < 1`` or ``x`` is null."""
     x, v = _lit(x), _lit(v).cast("long")

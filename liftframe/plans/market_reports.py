@@ -7,7 +7,7 @@ within a job.
 
 from __future__ import annotations
 
-import uuid
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,10 @@ from liftframe.operators import timeline as tl_ops
 from liftframe.operators.estimators import finish_intervals
 from liftframe.operators.panel import order_series as number_rows
 from liftframe.plans.markets import KEYS, MarketExperiments
-from liftframe.session import state_path
+from liftframe.plans.sinks import output_root
 from liftframe.sources.arms import resolve_arms
 from liftframe.sources.events import land_events
+from liftframe.sources.snapshots import write_snapshot
 
 STATS = ["estimate", "p_value", "ci_lower", "ci_upper", "effect_size", "power"]
 
@@ -36,10 +37,9 @@ def _me(spark: SparkSession, folder: str) -> MarketExperiments:
 
 
 def event_ingest_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean fact table and the quarantine, and return the clean rows: one current version per event."""
+    """Replace the fact table, quarantine included, and return its clean rows: one current version per event."""
     me = _me(spark, folder)
-    path = state_path(spark, f"events-{uuid.uuid4().hex}")
-    return land_events(me.events, me.markets, f"{path}/clean", f"{path}/quarantine")
+    return land_events(me.events, me.markets, os.path.join(output_root(spark), "metric_events"))
 
 
 def arm_assignment_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,8 +224,9 @@ def effect_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_experiment_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Selected methods' whole-period results for every experiment, failures as error rows."""
-    return _me(spark, folder).results.select("experiment_id", *res.ANALYSIS_COLUMNS)
+    """Write the selected methods' whole-period results for every experiment, failures as error rows."""
+    results = _me(spark, folder).shared().results.select("experiment_id", *res.ANALYSIS_COLUMNS)
+    return write_snapshot(results, os.path.join(output_root(spark), "market_experiment_analysis"), ["method"])
 
 
 def analyze(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,8 +253,9 @@ def lift_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_experiment_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """The day-by-day table per experiment and successful method."""
-    return _me(spark, folder).timeline.select("experiment_id", *tl_ops.TIMELINE_COLUMNS)
+    """Write the day-by-day table per experiment and successful method."""
+    days = _me(spark, folder).shared().timeline.select("experiment_id", *tl_ops.TIMELINE_COLUMNS)
+    return write_snapshot(days, os.path.join(output_root(spark), "market_experiment_timeline"), ["method"])
 
 
 def market_significance_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,9 +14,8 @@ Data flow and where the volume is:
    the daily table when it is small and splits skewed keys otherwise.
 4. Everything after that works on the panel, partitioned by experiment.  Jobs
    that read the flagged panel and the per-experiment moments several times (the
-   analysis of all methods, the timeline, the bootstrap) persist them; both hold
-   one row per experiment and day at most, however many events arrive.  A lost
-   executor's blocks are rebuilt from lineage.
+   analysis of all methods, the timeline) write them to the checkpoint folder first;
+   both hold one row per experiment and day at most, however many events arrive.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from liftframe.operators.moments import period_moments
 from liftframe.operators.panel import alpha_or_default, drop_incomplete, split_periods
 from liftframe.operators.results import analyze, method_status, selected_methods
 from liftframe.operators.timeline import significance_runs, timeline
+from liftframe.session import require_checkpoint_dir
 from liftframe.sources.arms import resolve_arms
 from liftframe.sources.events import clean_events
 from liftframe.sources.tables import read_table
@@ -146,20 +146,16 @@ class MarketExperiments:
         return self._memo[name]
 
     def shared(self) -> "MarketExperiments":
-        """Persist the flagged series and the moments, for jobs that read them several times."""
-        self.flagged.persist()
-        self.moments.persist()
+        """Write the flagged series and the moments to the checkpoint folder, for jobs that read them several times."""
+        require_checkpoint_dir(self.experiments.sparkSession)
+        self._memo["flagged"] = self.flagged.checkpoint()
+        self._memo["moments"] = self.moments.checkpoint()
         return self
 
-    def release(self) -> None:
-        """Drop the persisted shared stages once the results built from them are written."""
-        for name in ("flagged", "moments"):
-            if name in self._memo:
-                self._memo[name].unpersist()
-
     @property
     def clean(self) -> DataFrame:
-        return self._get("clean", lambda: clean_events(self.events, self.markets))
+        """The good events without ``channel``, which no experiment reads."""
+        return self._get("clean", lambda: clean_events(self.events.drop("channel"), self.markets))
 
     @property
     def panel(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from liftframe.plans.markets import MarketExperiments
 from liftframe.operators.timeline import significance_runs
 from liftframe.session import require_checkpoint_dir
+from liftframe.sources.snapshots import write_snapshot
 
 OUTPUT_CONF = "spark.liftframe.output.dir"
 
@@ -21,12 +22,6 @@ def output_root(spark: SparkSession) -> str:
     return configured or os.path.join(require_checkpoint_dir(spark), "liftframe-tables")
 
 
-def write_by_method(df: DataFrame, path: str) -> DataFrame:
-    """Write a table partitioned by method, replacing any earlier content, and read it back."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("method").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table and method."""
     counts = [t.groupBy("method").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "method", "n_rows") for name, t in tables.items()]
@@ -36,15 +31,11 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def write_market_tables(me: MarketExperiments, root: str, keys=("experiment_id",)) -> DataFrame:
     """Write results, timeline and runs; the runs are derived from the written timeline."""
     me.shared()
-    try:
-        results = write_by_method(me.results, os.path.join(root, "market_experiment_analysis"))
-        tl = write_by_method(me.timeline, os.path.join(root, "market_experiment_timeline"))
-        runs = write_by_method(significance_runs(tl, list(keys)), os.path.join(root, "market_significance_runs"))
-    finally:
-        me.release()
-    return row_counts(
-        {"market_experiment_analysis": results, "market_experiment_timeline": tl, "market_significance_runs": runs}
-    )
+    tables = {"market_experiment_analysis": me.results, "market_experiment_timeline": me.timeline}
+    written = {name: write_snapshot(table, os.path.join(root, name), ["method"]) for name, table in tables.items()}
+    runs = significance_runs(written["market_experiment_timeline"], list(keys))
+    name = "market_significance_runs"
+    return row_counts(written | {name: write_snapshot(runs, os.path.join(root, name), ["method"])})
 
 
 def write_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ share :class:`UploadedReports`.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,11 @@ from liftframe.functions.formatting import fixed4, signed_pct, yes_no
 from liftframe.operators import lift as lift_ops
 from liftframe.operators import results as res
 from liftframe.operators import timeline as tl_ops
+from liftframe.plans.sinks import output_root
 from liftframe.plans.uploads import KEYS, UploadedReports
 from liftframe.session import state_path
 from liftframe.sources import uploads as up
+from liftframe.sources.snapshots import write_snapshot
 
 STATS = ["estimate", "p_value", "ci_lower", "ci_upper", "effect_size", "power"]
 
@@ -67,8 +70,14 @@ def report_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_file_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Results or the failure for every uploaded file and selected method."""
-    return _ur(spark, folder).results.select("file_name", *res.ANALYSIS_COLUMNS)
+    """Write the results, or the failure, of every uploaded file and selected method.
+
+    The data lines that cleaning drops are written beside them, with the reason.
+    """
+    reports, root = _ur(spark, folder).shared(), output_root(spark)
+    write_snapshot(up.line_quarantine(reports.cells), os.path.join(root, "report_line_quarantine"))
+    results = reports.results.select("file_name", *res.ANALYSIS_COLUMNS)
+    return write_snapshot(results, os.path.join(root, "report_file_analysis"), ["method"])
 
 
 def report_file_timeline(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from liftframe.operators.moments import period_moments
 from liftframe.operators.panel import alpha_or_default, split_periods
 from liftframe.operators.results import analyze, method_status, selected_methods
 from liftframe.operators.timeline import significance_runs, timeline
+from liftframe.session import require_checkpoint_dir
 from liftframe.sources.tables import read_table
 from liftframe.sources.uploads import complete_rows, data_cells, resolve_columns
 
@@ -38,8 +39,8 @@ def file_design(files: DataFrame, columns: DataFrame) -> DataFrame:
     bad_bound = F.col("pre_start").isNull() | F.col("pre_end").isNull() | F.col("exp_start").isNull() | F.col("exp_end").isNull()
     bad_alpha = ~((F.col("alpha") > 0) & (F.col("alpha") < 1))
     pre_status = (
-        F.when(F.coalesce(F.col("column_status"), F.lit("missing column")) != "ok", F.lit("missing column"))
-        .when(bad_bound | bad_alpha, F.lit("invalid date"))
+        F.when(bad_bound | bad_alpha, F.lit("invalid date"))
+        .when(F.coalesce(F.col("column_status"), F.lit("missing column")) != "ok", F.lit("missing column"))
     )
     return d.withColumn("pre_status", pre_status).drop("column_status")
 
@@ -48,13 +49,17 @@ def file_design(files: DataFrame, columns: DataFrame) -> DataFrame:
 class UploadedReports:
     """The shared stages of the upload queries, built lazily from ``report_lines`` and ``report_files``.
 
-    Nothing is persisted unless a job that writes asks for it with ``shared`` and
-    ends with ``release``.
+    ``control`` and ``test`` name the arms in files that have none of the usual names.  In
+    ``strict`` mode a data line without a readable date fails the job; otherwise it is dropped.
+
+    Nothing is written unless a job asks for it with ``shared``.
     """
 
     lines: DataFrame
     files: DataFrame
     strict: bool = False
+    control: str | None = None
+    test: str | None = None
     _memo: dict = field(default_factory=dict)
 
     @classmethod
@@ -67,28 +72,23 @@ class UploadedReports:
         return self._memo[name]
 
     def shared(self) -> "UploadedReports":
-        """Persist the flagged series and the moments, for jobs that read them several times."""
-        self.flagged.persist()
-        self.moments.persist()
+        """Write the flagged series and the moments to the checkpoint folder, for jobs that read them several times."""
+        require_checkpoint_dir(self.lines.sparkSession)
+        self._memo["flagged"] = self.flagged.checkpoint()
+        self._memo["moments"] = self.moments.checkpoint()
         return self
 
-    def release(self) -> None:
-        """Drop the persisted shared stages once the results built from them are written."""
-        for name in ("flagged", "moments"):
-            if name in self._memo:
-                self._memo[name].unpersist()
-
     @property
     def columns(self) -> DataFrame:
-        return self._get("columns", lambda: resolve_columns(self.lines))
+        return self._get("columns", lambda: resolve_columns(self.lines, self.control, self.test))
 
     @property
     def cells(self) -> DataFrame:
-        return self._get("cells", lambda: data_cells(self.lines))
+        return self._get("cells", lambda: data_cells(self.lines, self.columns))
 
     @property
     def complete(self) -> DataFrame:
-        return self._get("complete", lambda: complete_rows(self.cells).select("file_name", "date", "control", "test"))
+        return self._get("complete", lambda: complete_rows(self.cells, self.strict).select("file_name", "date", "control", "test"))
 
     @property
     def design(self) -> DataFrame:

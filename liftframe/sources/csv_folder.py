@@ -13,7 +13,8 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Long files are read in parts, so only line 1, the header, has its true number; the
     others ascend from 2 with gaps.  A file is named by its ``file_name=`` folder if it
-    lies in one, else by its own name.
+    lies in one, else by its own name.  Unix and Windows line ends are read alike, and a
+    byte order mark, which spreadsheets write, is no part of the header.
     """
     reader = spark.read.option("lineSep", "\n")
     # Spark gives the name percent-encoded; a plus sign stands for itself there.
@@ -22,14 +23,17 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         text, name = reader.schema("value string, file_name string").text(folder), F.col("file_name")
     lines = text.select(
         name.alias("file_name"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
         (F.col("_metadata.file_block_start") == 0).alias("opens"),
         (F.monotonically_increasing_id() + 2).alias("number"),
     )
     # The part that opens a file lies in one task, where numbers ascend.
     headers = lines.filter("opens").groupBy("file_name").agg(F.min("number").alias("first"))
+    is_header = F.col("number") == F.col("first")
     return lines.join(headers, "file_name").select(
-        "file_name", F.when(F.col("number") == F.col("first"), 1).otherwise(F.col("number")).alias("line_no"), "line"
+        "file_name",
+        F.when(is_header, 1).otherwise(F.col("number")).alias("line_no"),
+        F.when(is_header, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line")).alias("line"),
     )
 
 

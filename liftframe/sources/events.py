@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftframe.sources.snapshots import write_snapshot
+
 # The metric names that events may carry once trimmed and lower-cased.
 METRICS = ("revenue", "orders", "sessions", "signups")
 CLEAN_COLUMNS = ["event_id", "event_ts", "event_day", "ingested_at", "market_id", "metric_name", "amount", "channel"]
@@ -25,7 +27,8 @@ def latest_versions(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: latest ``ingested_at``, then largest ``amount``.
 
     The remaining columns break any tie left, so the choice never depends on the
-    input order.  The filter on ``row_number() == 1`` lets Spark keep only the best
+    input order.  Columns that a caller has dropped are not needed for that, as they come
+    last: jobs that only sum amounts keep ``channel`` out of the shuffle.  The filter on ``row_number() == 1`` lets Spark keep only the best
     row per key within each input partition before the shuffle.
     """
     order = [
@@ -34,8 +37,9 @@ def latest_versions(events: DataFrame) -> DataFrame:
         F.col("event_ts").desc(),
         F.col("market_id").desc_nulls_last(),
         F.col("metric_name").desc_nulls_last(),
-        F.col("channel").desc_nulls_last(),
     ]
+    if "channel" in events.columns:
+        order.append(F.col("channel").desc_nulls_last())
     w = Window.partitionBy("event_id").orderBy(*order)
     return events.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
@@ -67,31 +71,35 @@ def checked_events(events: DataFrame, markets: DataFrame) -> DataFrame:
 
 def clean_events(events: DataFrame, markets: DataFrame) -> DataFrame:
     """One row per good event: metric name normalised and ``event_day`` the date of ``event_ts``."""
+    clean = checked_events(events, markets).filter(F.col("reason").isNull()).withColumns(
+        {"event_day": F.to_date("event_ts"), "metric_name": normalized_metric(F.col("metric_name"))}
+    )
+    return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
+
+
+def land_events(events: DataFrame, markets: DataFrame, path: str) -> DataFrame:
+    """Replace the fact table at ``path`` and return its clean rows: one current version per event.
+
+    The events are de-duplicated once.  Bad versions go to the same table, in partitions of
+    their own by ``reason``, so neither kind is ever without the other.  Files follow the
+    days; a day that is too large for one task is split.
+    """
     checked = checked_events(events, markets)
-    return checked.filter(F.col("reason").isNull()).select(
-        "event_id",
-        "event_ts",
+    good = F.col("reason").isNull()
+    table = checked.select(
+        *[c for c in checked.columns if c not in ("metric_name", "reason")],
+        F.when(good, normalized_metric(F.col("metric_name"))).otherwise(F.col("metric_name")).alias("metric_name"),
         F.to_date("event_ts").alias("event_day"),
-        "ingested_at",
-        "market_id",
-        normalized_metric(F.col("metric_name")).alias("metric_name"),
-        "amount",
-        "channel",
+        "reason",
     )
+    return clean_rows(write_snapshot(table.hint("rebalance", "event_day"), path, ["reason", "event_day"]))
 
 
-def quarantined_events(events: DataFrame, markets: DataFrame) -> DataFrame:
-    """Kept versions that fail a check, with the reason."""
-    return checked_events(events, markets).filter(F.col("reason").isNotNull())
+def clean_rows(table: DataFrame) -> DataFrame:
+    """The good events of a landed fact table."""
+    return table.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
-def land_events(events: DataFrame, markets: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write the clean table partitioned by ``event_day`` and the quarantine table; return the clean rows.
-
-    Both folders must be new, so a job that was stopped starts again in new ones.
-    Nothing is kept in memory: each table is its own pass over the events.
-    """
-    clean = clean_events(events, markets)
-    clean.repartition("event_day").write.partitionBy("event_day").parquet(clean_path)
-    quarantined_events(events, markets).write.parquet(quarantine_path)
-    return events.sparkSession.read.schema(clean.schema).parquet(clean_path).select(*CLEAN_COLUMNS)
+def quarantined_rows(table: DataFrame) -> DataFrame:
+    """The versions of a landed fact table that failed a check, with the reason."""
+    return table.filter(F.col("reason").isNotNull())

@@ -82,7 +82,6 @@ class CumulativeMonitor(PanelRollup):
         me = MarketExperiments.from_panel(panel, _subset(self.experiments, touched), self.arms)
         rows = me.timeline.filter(F.col("method").isin(*self.methods)).select(*MONITOR_COLUMNS)
         replace_keys(self.spark, self.table(), rows, touched, "experiment_id")
-        me.release()
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.table()):
@@ -115,7 +114,6 @@ class ResultsUpsert(PanelRollup):
             "experiment_id", *ANALYSIS_COLUMNS, F.lit(seen).cast("timestamp_ntz").alias("updated_through")
         )
         replace_keys(self.spark, self.table(), rows, touched, "experiment_id")
-        me.release()
 
     def result(self) -> DataFrame:
         return read_keyed(self.spark, self.table(), "experiment_id").select(

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +40,23 @@ def test_t_p_edge_cases(spark):
     assert r.zero == pytest.approx(1.0)
     assert r.no_df is None
     assert r.bad_alpha is None
+
+
+def p_by_finite_sum(x, v):
+    """Two-sided p-value by the finite trigonometric series, however long it is."""
+    theta, odd = math.atan(x / math.sqrt(v)), v % 2
+    c, s = math.cos(theta), math.sin(theta)
+    term, total = (c if odd else 1.0), 0.0
+    for j in range(v // 2):
+        total += term
+        term *= c * c * (2 * j + 1 + odd) / (2 * j + 2 + odd)
+    return 1 - (2 / math.pi * (theta + s * total) if odd else s * total)
+
+
+def test_p_values_for_few_and_many_degrees_of_freedom(spark):
+    cases = [(x, v) for x in (0.0, 0.01, 0.5, 1.0, 1.96, 3.0, 7.5, 40.0) for v in (1, 2, 59, 60, 61, 62, 500, 30_001)]
+    df = spark.createDataFrame(cases, "x double, v long").select("x", "v", t_two_sided_p("x", "v").alias("p"))
+    for r in df.collect():
+        assert r.p == pytest.approx(p_by_finite_sum(r.x, r.v), abs=1e-11), (r.x, r.v)
+    quantiles = df.filter("x = 1.96").select("v", t_quantile("v", F.lit(0.05)).alias("q")).collect()
+    assert all(p_by_finite_sum(r.q, r.v) == pytest.approx(0.05, abs=1e-10) for r in quantiles)
