@@ -6,9 +6,10 @@ run inside the JVM (``aggregate`` over ``sequence``), never as Python UDFs.
 
 * Student t with integer degrees of freedom ``v`` (Abramowitz and Stegun 26.7.3
   and 26.7.4): with ``th = atan(|x| / sqrt(v))`` the central probability
-  ``A = P(|T| <= |x|)`` is a sum of ``floor(v / 2)`` terms in ``cos(th)``.  Above 60
-  degrees of freedom it comes from a continued fraction (26.5.8) with a fixed number of
-  terms, so the statistics of a growing series cost time in proportion to its rows.
+  ``A = P(|T| <= |x|)`` is a sum of ``floor(v / 2)`` terms in ``cos(th)``.  Above 200
+  degrees of freedom it comes from the hypergeometric series of the incomplete beta
+  function, at most 160 terms however large ``v`` is, so the statistics of a growing
+  series cost time in proportion to its rows.
 * Standard normal (Abramowitz and Stegun 26.2.11): ``Phi(x) = 1/2 + phi(x) *
   sum x^(2j+1) / (2j+1)!!``, a series of positive terms without cancellation.
 
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BISECTIONS = 52
-_FINITE_SUM_MOST = 60  # degrees of freedom
+_FINITE_SUM_MOST = 200  # degrees of freedom
 
 
 def _lit(x) -> Column:
@@ -38,66 +39,43 @@ def _lit(x) -> Column:
 
 
 def _t_central(theta: Column, v: Column) -> Column:
-    """``P(|T| <= sqrt(v) * tan(theta))`` for integer ``v >= 1``, in at most 30 steps."""
-    return F.when(v <= _FINITE_SUM_MOST, _finite_sum(theta, v)).otherwise(_beta_fraction(theta, v.cast("double")))
+    """``P(|T| <= sqrt(v) * tan(theta))`` for integer ``v >= 1``.
 
-
-def _finite_sum(theta: Column, v: Column) -> Column:
+    Both series go from one term to the next by a factor ``z * (p + 2 * j) / (q + 2 * j)``.
+    """
     odd = (v % 2).cast("double")
-    n_terms = F.floor(v / 2).cast("int")
-    c = F.cos(theta)
-    c2 = c * c
-    s = F.sin(theta)
-    first = F.when(odd == 1.0, c).otherwise(F.lit(1.0))
-    terms = F.aggregate(
-        F.sequence(F.lit(0), F.greatest(n_terms - 1, F.lit(0))),
-        F.struct(first.alias("u"), F.lit(0.0).alias("s")),
+    few = v <= _FINITE_SUM_MOST
+    c, s, i = F.cos(theta), F.sin(theta), 2.0 / v
+    # gamma(v/2 + 1/2) / gamma(v/2) by its asymptotic series, whose error is below 1e-11 here
+    gammas = F.sqrt(v / 2) * (1 - i * (0.125 - i * (1 / 128 + i * 5 / 1024)))
+    series = F.struct(
+        F.when(few, F.when(odd == 1.0, c).otherwise(1.0)).otherwise(F.exp(v * F.log(c)) * gammas * 2 / math.sqrt(math.pi)).alias("u"),
+        F.lit(0.0).alias("s"),
+        F.when(few, c * c).otherwise(s * s).alias("z"),
+        F.when(few, odd + 1).otherwise(v + 1.0).alias("p"),
+        F.when(few, odd + 2).otherwise(3.0).alias("q"),
+    )
+    many_terms = F.least(F.lit(160.0), 25 + 17 * F.sqrt(v.cast("double")) * F.tan(theta)).cast("int")
+    total = F.aggregate(
+        F.slice(F.sequence(F.lit(0), F.lit(160)), F.lit(1), F.when(few, F.floor(v / 2).cast("int")).otherwise(many_terms)),
+        series,
         lambda acc, j: F.struct(
-            (acc["u"] * c2 * (2 * j + 1 + odd) / (2 * j + 2 + odd)).alias("u"),
+            (acc["u"] * acc["z"] * (acc["p"] + 2 * j) / (acc["q"] + 2 * j)).alias("u"),
             (acc["s"] + acc["u"]).alias("s"),
+            acc["z"],
+            acc["p"],
+            acc["q"],
         ),
-        lambda acc: acc["s"],
-    )
-    total = F.when(n_terms > 0, terms).otherwise(F.lit(0.0))
-    return F.when(odd == 1.0, (2.0 / math.pi) * (theta + s * total)).otherwise(s * total)
-
-
-def _beta_fraction(theta: Column, v: Column) -> Column:
-    """The same probability from the continued fraction of the incomplete beta function.
-
-    ``sin(theta) ** 2`` has the beta distribution with parameters 1/2 and v/2.  The fraction
-    is taken for the tail in which it converges fast; 60 terms leave an error below 1e-11.
-    """
-    half, i = v / 2, 2 / v
-    # gamma(v/2 + 1/2) / gamma(v/2) by its asymptotic series
-    gammas = F.sqrt(half) * (
-        1 - i / 8 + i**2 / 128 + 5 * i**3 / 1024 - 21 * i**4 / 32768 - 399 * i**5 / 262144 + 869 * i**6 / 4194304
-    )
-    density = gammas / math.sqrt(math.pi) * F.exp(v * F.log(F.cos(theta))) * F.sin(theta)
-    share = F.sin(theta) ** 2
-    inner = share < 1.5 / (half + 2.5)
-    p = F.when(inner, 0.5).otherwise(half)
-    q = F.when(inner, half).otherwise(0.5)
-    x = F.when(inner, share).otherwise(1 - share)
-
-    def two_terms(acc: Column, k: Column) -> Column:
-        even = k * (acc["q"] - k) * acc["x"] / ((acc["p"] + 2 * k - 1) * (acc["p"] + 2 * k))
-        odd = (acc["p"] + k - 1) * (acc["p"] + acc["q"] + k - 1) * acc["x"] / ((acc["p"] + 2 * k - 2) * (acc["p"] + 2 * k - 1))
-        return F.struct((1 - odd / (1 + even / acc["f"])).alias("f"), acc["p"], acc["q"], acc["x"])
-
-    fraction = F.aggregate(
-        F.array(*[F.lit(float(k)) for k in range(30, 0, -1)]),
-        F.struct(F.lit(1.0).alias("f"), p.alias("p"), q.alias("q"), x.alias("x")),
-        two_terms,
-        lambda acc: density / (acc["p"] * acc["f"]),
+        lambda acc: s * acc["s"],
     )
-    return F.when(inner, fraction).otherwise(1 - fraction)
+    return F.when(few & (odd == 1.0), (2.0 / math.pi) * (theta + total)).otherwise(total)
 
 
 def t_two_sided_p(x, v) -> Column:
     """Two-sided Student-t p-value ``2 * (1 - F_v(|x|))``; null when ``v < 1`` or ``x`` is null."""
     x, v = _lit(x), _lit(v).cast("long")
-    theta = F.atan(F.abs(x) / F.sqrt(v.cast("double")))
+    far = F.when(v > _FINITE_SUM_MOST, F.least(F.abs(x), F.lit(8.5))).otherwise(F.abs(x))  # p is below 1e-14 there
+    theta = F.atan(far / F.sqrt(v.cast("double")))
     p = F.lit(1.0) - _t_central(theta, v)
     return F.when(x.isNotNull() & (v >= 1), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 

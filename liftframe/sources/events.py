@@ -81,15 +81,15 @@ def land_events(events: DataFrame, markets: DataFrame, path: str) -> DataFrame:
     """Replace the fact table at ``path`` and return its clean rows: one current version per event.
 
     The events are de-duplicated once.  Bad versions go to the same table, in partitions of
-    their own by ``reason``, so neither kind is ever without the other.  Files follow the
-    days; a day that is too large for one task is split.
+    their own by ``reason``, so neither kind is ever without the other.  Files of good ones follow
+    the days; a day that is too large for one task is split.
     """
     checked = checked_events(events, markets)
     good = F.col("reason").isNull()
     table = checked.select(
         *[c for c in checked.columns if c not in ("metric_name", "reason")],
         F.when(good, normalized_metric(F.col("metric_name"))).otherwise(F.col("metric_name")).alias("metric_name"),
-        F.to_date("event_ts").alias("event_day"),
+        F.when(good, F.to_date("event_ts")).alias("event_day"),
         "reason",
     )
     return clean_rows(write_snapshot(table.hint("rebalance", "event_day"), path, ["reason", "event_day"]))

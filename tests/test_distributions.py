@@ -54,7 +54,7 @@ def p_by_finite_sum(x, v):
 
 
 def test_p_values_for_few_and_many_degrees_of_freedom(spark):
-    cases = [(x, v) for x in (0.0, 0.01, 0.5, 1.0, 1.96, 3.0, 7.5, 40.0) for v in (1, 2, 59, 60, 61, 62, 500, 30_001)]
+    cases = [(x, v) for x in (0.0, 0.01, 0.5, 1.0, 1.96, 3.0, 7.5, 40.0) for v in (1, 2, 60, 199, 200, 201, 202, 500, 30_001)]
     df = spark.createDataFrame(cases, "x double, v long").select("x", "v", t_two_sided_p("x", "v").alias("p"))
     for r in df.collect():
         assert r.p == pytest.approx(p_by_finite_sum(r.x, r.v), abs=1e-11), (r.x, r.v)
