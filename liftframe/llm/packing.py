@@ -35,7 +35,8 @@ class BatchEncoder:
     """Token ids of texts, asked from the tokenizer once for each distinct part between spaces.
 
     Byte-level BPE never merges across the start of a word with its space, so the ids
-    of a text are those of its parts in turn.
+    of a text are those of its parts in turn.  Parts are remembered in two halves: when
+    the newer one is full it becomes the older, and what comes back moves to the new one.
     """
 
     def __init__(self, tokenizer: str):
@@ -45,16 +46,19 @@ class BatchEncoder:
         self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids of tokens that begin with a space
         self.opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ask(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(f.ids, "<u4") for f in found]
 
     def _learn(self, parts: set[str]) -> None:
-        missing = list(parts.difference(self.known))
-        if len(self.known) + len(missing) > _MEMO_ENTRIES:
-            self.known.clear()
-            missing = list(parts)
+        missing = parts.difference(self.known)
+        if len(self.known) + len(missing) > _MEMO_ENTRIES // 2:
+            self.older, self.known, missing = self.known, {}, parts
+        again = missing.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        missing = list(missing - again)
         for begin in range(0, len(missing), _PARTS_ASKED):
             asked = missing[begin : begin + _PARTS_ASKED]
             # All in one text: each part begins where a token begins with a space.

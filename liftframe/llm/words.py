@@ -7,7 +7,9 @@ controls U+0009 to U+000D; A-Z are lower-cased.  ``bytes.split`` and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,12 +79,22 @@ def shingle_set(text: bytes | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return distinct(values)
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def _trim() -> Callable[[int], int]:
+    """The C library's call that hands freed memory back to the system, where there is one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what is made of them stays small.
 
-    Memory that the last batch needed goes back to the system before the next one.
+    Slices have about ``most_bytes``, unless a single row is larger.  Memory that the last
+    batch needed goes back to the system before the next one, and before the worker process
+    serves another task.
     """
     for batch in batches:
-        for begin in range(0, batch.num_rows, rows):
-            yield batch.slice(begin, rows)
+        step = max(1, min(rows, batch.num_rows * most_bytes // max(1, batch.nbytes)))
+        for begin in range(0, batch.num_rows, step):
+            yield batch.slice(begin, step)
         pa.default_memory_pool().release_unused()
+        _trim()(0)
