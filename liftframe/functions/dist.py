@@ -45,6 +45,8 @@ def _t_central(theta: Column, v: Column) -> Column:
     """
     odd = (v % 2).cast("double")
     few = v <= _FINITE_SUM_MOST
+    # What lies beyond 8.5 is below 1e-14 then, and would need more terms.
+    theta = F.when(few, theta).otherwise(F.least(theta, F.atan(8.5 / F.sqrt(v.cast("double")))))
     c, s, i = F.cos(theta), F.sin(theta), 2.0 / v
     # gamma(v/2 + 1/2) / gamma(v/2) by its asymptotic series, whose error is below 1e-11 here
     gammas = F.sqrt(v / 2) * (1 - i * (0.125 - i * (1 / 128 + i * 5 / 1024)))
@@ -74,8 +76,7 @@ def _t_central(theta: Column, v: Column) -> Column:
 def t_two_sided_p(x, v) -> Column:
     """Two-sided Student-t p-value ``2 * (1 - F_v(|x|))``; null when ``v < 1`` or ``x`` is null."""
     x, v = _lit(x), _lit(v).cast("long")
-    far = F.when(v > _FINITE_SUM_MOST, F.least(F.abs(x), F.lit(8.5))).otherwise(F.abs(x))  # p is below 1e-14 there
-    theta = F.atan(far / F.sqrt(v.cast("double")))
+    theta = F.atan(F.abs(x) / F.sqrt(v.cast("double")))
     p = F.lit(1.0) - _t_central(theta, v)
     return F.when(x.isNotNull() & (v >= 1), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
