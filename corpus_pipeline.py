@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftframe.llm import packing, quality_classifier, quality_rules
@@ -28,20 +29,37 @@ def with_keys(docs: DataFrame) -> DataFrame:
     return docs if KEY in docs.columns else docs.withColumn(KEY, F.monotonically_increasing_id()).checkpoint()
 
 
+def under_plain_names(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that adds columns, which then can't clash with columns of ``docs`` that it does not read."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    plain = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(others)])
+    return operator(plain)
+
+
+def own_columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` after ``under_plain_names``, under their names and in their order."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    now = {"doc_id": F.col("doc_id"), "text": F.col("text")} | {c: F.col(f"column_{i}") for i, c in enumerate(others)}
+    return [changed.get(c, now[c]).alias(c) for c in docs.columns]
+
+
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier, trained on ``labels``, does not call poor, each with a key of its own.
 
     The keys are fixed once the result is written.
     """
     model = quality_classifier.train(docs, read_table(spark, sf_dir, "labels"))
-    kept = quality_classifier.score_texts(docs, model).filter(F.col("score") >= LEAST_QUALITY)
-    return kept.select(*docs.drop(KEY).columns, F.monotonically_increasing_id().alias(KEY))
+    docs = docs.drop(KEY)
+    scored = under_plain_names(docs, lambda plain: quality_classifier.score_texts(plain, model))
+    return scored.filter(F.col("score") >= LEAST_QUALITY).select(
+        *own_columns(docs), F.monotonically_increasing_id().alias(KEY)
+    )
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the fixed rules and are usual for their language and source."""
     docs = with_keys(docs)
-    rejected = quality_rules.judge_texts(docs).filter(~F.col("kept")).select(KEY)
+    rejected = quality_rules.judge_texts(docs.select(KEY, "text", "lang", "source")).filter(~F.col("kept")).select(KEY)
     return docs.join(rejected.checkpoint(), KEY, "left_anti").select(*docs.columns)
 
 
@@ -60,16 +78,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what a document with a smaller doc_id already has; a document of which nothing is left goes."""
-    left = remove_repeats(docs)
-    # A cut may leave half a character at its ends.
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    text = text.otherwise(F.col("kept").cast("string"))
-    return (
-        left.withColumn("text", text)
-        .withColumn("n_chars", F.char_length("text").cast("long"))
-        .filter(F.length(F.trim("text")) > 0)
-        .select(*docs.columns)
-    )
+    left = under_plain_names(docs, remove_repeats)
+    # A cut may leave half a character at its ends, which is dropped with any U+FFFD of that text.
+    whole = F.col("kept").cast("string")
+    text = F.when(F.is_valid_utf8(whole), whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit("")))
+    left = left.withColumn("text", text).filter(F.length(F.trim("text")) > 0)
+    return left.select(*own_columns(docs, n_chars=F.char_length("text").cast("long")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
