@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftframe.llm.words import mix, slices
+from liftframe.llm.words import mix, release_memory, slices
 from liftframe.session import require_checkpoint_dir
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -246,11 +246,17 @@ def count_phrases(
                     elif sum(trie.size for trie in tries.values()) > most_phrases:
                         yield from written(most_phrases // (2 * len(tries)))
         yield from written(0)
+        vocabulary, tries = Vocabulary(), {}
+        release_memory()
+
+    def merge(table: pa.Table) -> pa.Table:
+        release_memory()  # what the partition before needed
+        return _merge(table, least_count)
 
     merged = (
         texts.mapInArrow(run, "lang string, part int, first binary, second binary, third binary, counts binary, words binary")
         .groupBy("lang", "part")
-        .applyInArrow(lambda table: _merge(table, least_count), "lang string, first long, second long, third long, n long, word string")
+        .applyInArrow(merge, "lang string, first long, second long, third long, n long, word string")
         .checkpoint()
     )
     words = merged.filter("word is not null").select("lang", "first", "word")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.llm.ranges import range_of
-from liftframe.llm.words import distinct, mix
+from liftframe.llm.words import distinct, mix, release_memory
 from liftframe.session import state_path
 
 MATCH = 50
@@ -154,6 +154,7 @@ def _texts(table: pa.Table) -> tuple[pa.Table, list[bytes]]:
 
 def _file_anchors(match: int, ranges: int):
     def run(table: pa.Table) -> pa.Table:
+        release_memory()  # what the group before needed
         batch = Batch(_texts(table)[1], match)
         owner, short = _owner(batch.key, ranges), _short(batch.key)
         rows = [(r, np.unique(short[owner == r]).tobytes()) for r in np.unique(owner).tolist()]
@@ -199,6 +200,7 @@ def _contested(batch: Batch, bits: pa.Table, ranges: int) -> Iterator[tuple[int,
 
 def _send_contested(match: int, ranges: int):
     def run(texts: pa.Table, bits: pa.Table) -> pa.Table:
+        release_memory()  # what the group before needed
         rows = []
         if texts.num_rows and bits.num_rows:
             batch = Batch(_texts(texts)[1], match)
@@ -215,6 +217,7 @@ def _scan_levels(match: int):
     """Batch by batch, a bit for each suffix: whether an earlier batch has it."""
 
     def run(table: pa.Table) -> pa.Table:
+        release_memory()  # what the group before needed
         table = table.sort_by("part")
         family, bits = IndexFamily(), []
         for data, lengths in zip(table["data"], table["lengths"]):
@@ -255,6 +258,7 @@ def _earlier_in_batch(batch: Batch, order: np.ndarray) -> np.ndarray:
 
 def _remove(match: int, ranges: int, others: list[str]):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()  # what the group before needed
         texts, data = _texts(texts)
         batch = Batch(data, match)
         marks = np.zeros(len(batch.data) + 1, np.int32)

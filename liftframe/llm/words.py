@@ -85,16 +85,20 @@ def _trim() -> Callable[[int], int]:
     return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
 
 
+def release_memory() -> None:
+    """Give back what a task has freed, since its worker process goes on to serve others."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what is made of them stays small.
 
     Slices have about ``most_bytes``, unless a single row is larger.  Memory that the last
-    batch needed goes back to the system before the next one, and before the worker process
-    serves another task.
+    batch needed goes back to the system before the next one.
     """
     for batch in batches:
         step = max(1, min(rows, batch.num_rows * most_bytes // max(1, batch.nbytes)))
         for begin in range(0, batch.num_rows, step):
             yield batch.slice(begin, step)
-        pa.default_memory_pool().release_unused()
-        _trim()(0)
+        release_memory()
