@@ -164,7 +164,7 @@ def _runs(lang: str, keys: np.ndarray, counts: np.ndarray, words: list[bytes], s
     rows = []
     for start, end in zip(starts, [*starts[1:], len(owner)]):
         single = keys[start:end][(names[1][start:end] == 0) & (keys[start:end] > 0)] >> _FIRST
-        packed = [x[start:end].tobytes() for x in (*names, counts)]
+        packed = [x[start:end].tobytes() for x in (*names, counts.astype(np.uint32))]
         rows.append((lang, int(owner[start]), *packed, b" ".join([words[i] for i in single.tolist()])))
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RUN_SCHEMA)], schema=_RUN_SCHEMA)
 
@@ -172,7 +172,7 @@ def _runs(lang: str, keys: np.ndarray, counts: np.ndarray, words: list[bytes], s
 def _merge(table: pa.Table, least_count: int) -> pa.Table:
     """Add up the runs of one partition and keep the frequent phrases."""
     first, second, third = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("first", "second", "third"))
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
     words = b" ".join([w for w in table["words"].to_pylist() if w]).split()
     spelled = np.full(len(first), -1)
     spelled[(second == 0) & (first > 0)] = np.arange(len(words))
@@ -206,7 +206,7 @@ def _blocks(texts: list[bytes], block_bytes: int = _BLOCK_BYTES) -> Iterator[byt
 
 
 def count_phrases(
-    documents: DataFrame, least_count: int, most_phrases: int = 1_000_000, part_bytes: int = 1 << 23
+    documents: DataFrame, least_count: int, most_phrases: int = 1_000_000, part_bytes: int = 1 << 21
 ) -> DataFrame:
     """``(lang, first, second, third, n)``: the frequent phrases of one to three words.
 
@@ -250,8 +250,9 @@ def count_phrases(
         release_memory()
 
     def merge(table: pa.Table) -> pa.Table:
-        release_memory()  # what the partition before needed
-        return _merge(table, least_count)
+        found = _merge(table, least_count)
+        release_memory()
+        return found
 
     merged = (
         texts.mapInArrow(run, "lang string, part int, first binary, second binary, third binary, counts binary, words binary")
