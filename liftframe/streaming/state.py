@@ -4,20 +4,21 @@ Both tables live in a folder the caller gives (normally below the session's
 ``spark.checkpoint.dir``) and are replaced partition by partition:
 
 * ``events``: the current version of every counted event, partitioned by
-  ``event_day``.  A batch touches only the days its events fall on; those days
-  are re-read, merged with the batch (latest ``ingested_at``, then largest
+  ``event_day``.  A batch touches the days its events fall on, and the days that hold
+  earlier versions of them, since a correction may move an event to another day.  Those
+  days are re-read, merged with the batch (latest ``ingested_at``, then largest
   ``amount``) and written back with dynamic partition overwrite.
 * ``panel``: the build-panel rows, partitioned by ``date``.  A touched day is
   recomputed from all of that day's current events, so a partition always holds
-  every experiment's row for that day.  Each touched day also gets one marker row
-  (null experiment) so that a day whose rows all disappear is still replaced.
-
-* ``batches``: per batch (``epoch``), the experiments it concerns and, in a row
-  without an experiment, its latest ``ingested_at``.  An experiment is concerned if
-  it has a market, metric and day of a new event, or of the version that event
+  every experiment's row for that day.
+* ``batches``: per batch (``epoch``), the experiments it concerns, the days it touches
+  and its latest ``ingested_at``, each in rows of their own.  An experiment is concerned
+  if it has a market, metric and day of a new event, or of the version that event
   replaces.  The list is written before the events are merged, so a replayed batch
   finds the one made when the replaced versions were still there.
 
+Each touched day also gets one marker row in both tables (null event, null experiment),
+so that a day whose rows all disappear is still replaced.
 Merged data is checkpointed before it overwrites the partitions it was read
 from.  Every write replaces whole partitions with values that depend only on the
 events seen, so replaying a batch after a failure gives the same tables.
@@ -77,7 +78,8 @@ class EventState:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
     def current_events(self) -> DataFrame:
-        return self.spark.read.parquet(self.events_path)
+        """The current version of every counted event (markers removed)."""
+        return self.spark.read.parquet(self.events_path).filter(F.col("event_id").isNotNull())
 
     def panel(self) -> DataFrame:
         """The current panel rows (markers removed)."""
@@ -90,43 +92,56 @@ class EventState:
         marks = self.spark.read.parquet(self.batches_path).filter(F.col("experiment_id").isNull())
         return marks.agg(F.max("last_ingested")).first()[0]
 
-    def _concerned(self, counted: DataFrame, prior: DataFrame | None) -> DataFrame:
-        """Ids of the experiments that count a market, metric and day of these events or of their earlier versions."""
-        events = counted
-        if prior is not None:
-            events = events.unionByName(prior.join(counted.select("event_id").distinct(), "event_id", "left_semi"))
-        cells = events.select(
-            "market_id", normalized_metric(F.col("metric_name")).alias("exp_metric"), "event_day"
-        ).distinct()
+    def _replaced(self, counted: DataFrame, lowest: int, highest: int) -> DataFrame:
+        """Stored versions of these events, whatever day they are on.
+
+        Files are sorted by ``event_id``, so the bounds spare most of them where ids grow with time.
+        """
+        stored = self.current_events().filter(F.col("event_id").between(lowest, highest))
+        return stored.join(counted.select("event_id").distinct(), "event_id", "left_semi")
+
+    def _concerned(self, cells: DataFrame) -> DataFrame:
+        """Ids of the experiments that count one of these markets, metrics and days."""
         assigned = experiment_assignments(self.experiments, self.arms)
         met = cells.join(assigned, ["market_id", "exp_metric"]).filter(F.col("event_day").between(F.col("lo"), F.col("hi")))
         return met.select("experiment_id").distinct()
 
+    def _list_batch(self, counted: DataFrame, path: str) -> None:
+        """Write what a batch touches; nothing if none of its events counts."""
+        lowest, highest, last = counted.agg(F.min("event_id"), F.max("event_id"), F.max("ingested_at")).first()
+        if last is None:
+            return
+        cell = ["market_id", normalized_metric(F.col("metric_name")).alias("exp_metric"), "event_day"]
+        cells = counted.select(*cell)
+        if path_exists(self.spark, self.events_path):
+            cells = cells.unionByName(self._replaced(counted, lowest, highest).select(*cell))
+        cells = cells.distinct().checkpoint()
+        mark = self.spark.createDataFrame([(last,)], "last_ingested timestamp_ntz")
+        rows = self._concerned(cells).unionByName(cells.select("event_day").distinct(), allowMissingColumns=True)
+        rows = rows.unionByName(mark, allowMissingColumns=True)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
     def apply(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """Merge one batch of raw events; return the ids of the experiments that it concerns."""
         counted = counted_by_lateness(batch.select(*RAW_COLUMNS), self.lateness_days).withColumn(
             "event_day", F.to_date("event_ts")
         )
-        days = counted.select("event_day").distinct().checkpoint()
-        if days.isEmpty():
-            return self.spark.createDataFrame([], "experiment_id bigint")
-        merged, prior = counted, None
+        path = os.path.join(self.batches_path, f"epoch={epoch_id}")
+        listed = os.path.join(path, "_SUCCESS")
+        if not path_exists(self.spark, listed):
+            self._list_batch(counted, path)
+            if not path_exists(self.spark, listed):
+                return self.spark.createDataFrame([], "experiment_id bigint")
+        touched = self.spark.read.parquet(path)
+        days = touched.select("event_day").filter(F.col("event_day").isNotNull())
+
+        merged = counted
         if path_exists(self.spark, self.events_path):
             prior = self.current_events().join(F.broadcast(days), "event_day", "left_semi")
-            prior = prior.select(*RAW_COLUMNS, "event_day")
-            merged = prior.unionByName(counted)
-
-        listed = os.path.join(self.batches_path, f"epoch={epoch_id}")
-        if not path_exists(self.spark, os.path.join(listed, "_SUCCESS")):
-            mark = counted.agg(F.max("ingested_at").alias("last_ingested")).select(
-                F.lit(None).cast("bigint").alias("experiment_id"), "last_ingested"
-            )
-            rows = self._concerned(counted, prior).withColumn("last_ingested", F.lit(None).cast("timestamp_ntz"))
-            rows.unionByName(mark).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(listed)
-        touched = self.spark.read.parquet(listed).filter(F.col("experiment_id").isNotNull()).select("experiment_id")
-
+            merged = prior.select(*RAW_COLUMNS, "event_day").unionByName(counted)
         merged = latest_versions(merged).checkpoint()
-        self._write(merged, self.events_path, "event_day")
+        stored = merged.unionByName(days, allowMissingColumns=True).sortWithinPartitions("event_day", "event_id")
+        self._write(stored, self.events_path, "event_day")
 
         good = checked_events(merged.drop("event_day"), self.markets).filter(F.col("reason").isNull())
         clean = good.select(
@@ -134,10 +149,6 @@ class EventState:
             normalized_metric(F.col("metric_name")).alias("metric_name"), "amount",
         )
         fresh = build_panel(clean, self.experiments, self.arms).select("experiment_id", "date", "control", "test")
-        markers = days.select(
-            F.lit(None).cast("bigint").alias("experiment_id"), F.col("event_day").alias("date"),
-            F.lit(None).cast("double").alias("control"), F.lit(None).cast("double").alias("test"),
-        )
-        rows = fresh.unionByName(markers).checkpoint()
-        self._write(rows, self.panel_path, "date")
-        return touched
+        markers = days.select(F.col("event_day").alias("date"))
+        self._write(fresh.unionByName(markers, allowMissingColumns=True).checkpoint(), self.panel_path, "date")
+        return touched.filter(F.col("experiment_id").isNotNull()).select("experiment_id")

@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+from liftframe.plans.markets import build_panel
+from liftframe.sources.events import clean_events
 from liftframe.streaming.state import EventState
 
 DAY = dt.date(2025, 3, 1)
@@ -12,8 +14,8 @@ EVENTS = (
 )
 
 
-def _event(event_id, market, amount, hour, metric="revenue"):
-    return event_id, dt.datetime(2025, 3, 1, 8), dt.datetime(2025, 3, 1, hour), market, metric, amount, "web"
+def _event(event_id, market, amount, hour, metric="revenue", day=1):
+    return event_id, dt.datetime(2025, 3, day, 8), dt.datetime(2025, 3, 1, hour), market, metric, amount, "web"
 
 
 def test_only_experiments_of_the_new_events(spark):
@@ -39,3 +41,43 @@ def test_only_experiments_of_the_new_events(spark):
     assert concerned(2, correction) == [10, 20]
     assert state.last_ingested() == dt.datetime(2025, 3, 1, 12)
     assert {r.experiment_id: r.test for r in state.panel().collect()} == {10: 1.0, 20: 12.0, 30: 1.0}
+
+
+def test_a_correction_moves_an_event_to_another_day(spark):
+    markets = spark.createDataFrame([(1,), (2,)], "market_id bigint")
+    last = dt.date(2025, 3, 9)
+    experiments = spark.createDataFrame(
+        [(10, "revenue", DAY, DAY, DAY, last), (20, "revenue", DAY, DAY, DAY, DAY)],
+        "experiment_id bigint, metric_name string, pre_start date, pre_end date, exp_start date, exp_end date",
+    )
+    arms = spark.createDataFrame(
+        [(e, m, arm, dt.datetime(2025, 1, 1)) for e in (10, 20) for m, arm in ((1, "test"), (2, "control"))],
+        "experiment_id bigint, market_id bigint, arm string, assigned_at timestamp_ntz",
+    )
+    state = EventState(spark, tempfile.mkdtemp(prefix="state-", dir="/tmp"), markets, experiments, arms)
+    seen = []
+
+    def apply(epoch, *events):
+        seen.extend(events)
+        return sorted(r.experiment_id for r in state.apply(spark.createDataFrame(events, EVENTS), epoch).collect())
+
+    def check():
+        """The panel equals one built from all events at once."""
+        whole = build_panel(clean_events(spark.createDataFrame(seen, EVENTS), markets), experiments, arms)
+        columns = ["experiment_id", "date", "control", "test"]
+        rows = sorted(state.panel().select(columns).collect(), key=str)
+        assert rows == sorted(whole.select(columns).collect(), key=str)
+        return {(r.experiment_id, r.date.day): r.test for r in rows}
+
+    apply(0, _event(1, 1, 5.0, 9), _event(2, 2, 3.0, 9), _event(3, 2, 4.0, 9, day=3))
+    assert check()[10, 1] == 5.0
+    # The old day concerns an experiment that does not reach the new one.
+    assert apply(1, _event(1, 1, 5.0, 10, day=3)) == [10, 20]
+    assert apply(1, _event(1, 1, 5.0, 10, day=3)) == [10, 20]
+    found = check()
+    assert found[10, 3] == 5.0 and found.get((10, 1)) is None
+    # An older version that arrives late changes nothing; a day may lose its last event.
+    apply(2, _event(1, 1, 9.0, 8, day=2))
+    apply(3, _event(2, 2, 3.0, 11, day=4))
+    assert all(day != 1 for _, day in check())
+    assert state.current_events().count() == 3
