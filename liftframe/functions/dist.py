@@ -130,6 +130,13 @@ def normal_cdf(x) -> Column:
     return F.when(x.isNotNull(), phi)
 
 
+def normal_upper_tail(x: Column) -> Column:
+    """Probability of a standard normal value above ``x``, with full relative precision far out."""
+    far = F.greatest(x.cast("double"), F.lit(2.0))
+    fraction = F.aggregate(F.sequence(F.lit(100), F.lit(1)), far, lambda below, j: far + j / below)
+    return F.when(x < 2, 1 - normal_cdf(x)).otherwise(F.exp(-far * far / 2) / math.sqrt(2 * math.pi) / fraction)
+
+
 def normal_quantile(p) -> Column:
     """Standard normal quantile by bisection of :func:`normal_cdf`; null unless ``0 < p < 1``."""
     p = _lit(p).cast("double")

@@ -81,6 +81,11 @@ def baseline_ratio_column():
     return F.when(F.col("m_c0") > 0, F.col("m_t0") / F.col("m_c0")).otherwise(F.lit(1.0))
 
 
+def expected_total_column():
+    """What the test arm would have summed to in the experiment period, by the pre-period ratio."""
+    return F.col("n1") * F.col("m_c1") * baseline_ratio_column()
+
+
 def baseline_ratio(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key with a non-empty pre-period, the ratio that scales control into a counterfactual."""
     return moments.filter(F.col("n0") > 0).select(*keys, baseline_ratio_column().alias("rho"))

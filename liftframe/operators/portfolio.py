@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftframe.functions.estimates import did_parts, significant
-from liftframe.operators.moments import baseline_ratio_column, moment_columns
+from liftframe.operators.moments import expected_total_column, moment_columns
 from liftframe.session import require_checkpoint_dir
 
 STEPS_PER_DECADE = 200
@@ -45,7 +45,7 @@ def false_discovery_rates(tests: DataFrame, p: str, out: str = "q_value") -> Dat
 
 def portfolio_report(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key with both periods non-empty: summed gain over the counterfactual, and whether the effect is a discovery."""
-    expected = F.col("n1") * F.col("m_c1") * baseline_ratio_column()
+    expected = expected_total_column()
     gains = moments.filter((F.col("n0") > 0) & (F.col("n1") > 0)).select(
         *keys,
         "alpha",

@@ -20,6 +20,7 @@ Data flow and where the volume is:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,27 +59,29 @@ def experiment_assignments(experiments: DataFrame, arms: DataFrame) -> DataFrame
     return resolve_arms(arms).join(design, "experiment_id", "inner")
 
 
-def build_panel(clean: DataFrame, experiments: DataFrame, arms: DataFrame) -> DataFrame:
-    """One row per experiment and day inside its bounds with at least one counted event.
+def arm_series(daily: DataFrame, assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and day inside its bounds, the summed amounts of control and test markets.
 
-    ``control`` and ``test`` are the exact decimal sums over that arm's markets,
-    then doubles; an arm without events that day is null.
+    ``assigned`` has the keys and the columns of :func:`experiment_assignments`.  Sums are
+    exact decimals, then doubles; an arm without events that day is null.
     """
-    daily = market_daily(clean)
-    assign = experiment_assignments(experiments, arms)
     cond = (
-        (daily["market_id"] == assign["market_id"])
-        & (daily["metric_name"] == assign["exp_metric"])
-        & (daily["date"] >= assign["lo"])
-        & (daily["date"] <= assign["hi"])
+        (daily["market_id"] == assigned["market_id"])
+        & (daily["metric_name"] == assigned["exp_metric"])
+        & (daily["date"] >= assigned["lo"])
+        & (daily["date"] <= assigned["hi"])
     )
-    joined = daily.join(assign, cond, "inner")
-    return joined.groupBy("experiment_id", "date").agg(
+    return daily.join(assigned, cond, "inner").groupBy(*keys, "date").agg(
         F.sum(F.when(F.col("arm") == "control", F.col("amount"))).cast("double").alias("control"),
         F.sum(F.when(F.col("arm") == "test", F.col("amount"))).cast("double").alias("test"),
     )
 
 
+def build_panel(clean: DataFrame, experiments: DataFrame, arms: DataFrame) -> DataFrame:
+    """One row per experiment and day inside its bounds with at least one counted event."""
+    return arm_series(market_daily(clean), experiment_assignments(experiments, arms), KEYS)
+
+
 def arm_counts(arms: DataFrame) -> DataFrame:
     """Per experiment, the number of resolved control and test markets."""
     return resolve_arms(arms).groupBy("experiment_id").agg(
