@@ -307,12 +307,15 @@ def shared_passages(
     lists = postings.shared_lists(packed, block_nodes).join(sets, "node").select("list", "node", "shingles")
     alike = lists.repartition("list").sortWithinPartitions("list").mapInArrow(_alike(percent), "src long, dst long")
     clusters = connected_components(alike)
-    placed = (
-        paragraphs.select("doc_id", "text_id", "start", "node")
+    cut = paragraphs.select("doc_id", "text_id", "start", "node").checkpoint()  # packs well, as it follows the texts
+    found = (
+        cut.groupBy("node")
+        .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
         .join(clusters, "node", "left")
-        .select("doc_id", "text_id", "start", F.coalesce("component", "node").alias("cluster"))
-        .checkpoint()  # read twice below; the texts are not cut into paragraphs again for it
+        .filter("component is not null or lowest < highest")
+        .select("node", F.coalesce("component", "node").alias("cluster"))
     )
+    placed = cut.join(found, "node").select("doc_id", "text_id", "start", "cluster").checkpoint()
     shared = (
         placed.groupBy("cluster")
         .agg(F.min(F.struct("doc_id", "text_id", "start")).alias("first"), F.max("doc_id").alias("last"))
