@@ -1,18 +1,23 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The probability of a word is that of its class, given the words before it, times the
-word's share of its class.  Classes are the most common word endings; the end of a text
-is a class of its own.  The class comes from a softmax over hashed features: the word
-before, the ones two and three back (skips), and the last two together.  Tasks train on
-their own documents, and their weight changes are averaged.
-
-Word counts are exact for any vocabulary.  They are summed in ranges of word hashes.
-The most frequent words, a fixed number of them, are looked up where the text is
-scored; the other words of a text are sent to the range that has their counts.
+The probability of a word is that of its class, given the words before it, times that
+of the word within its class, given the same words.  Classes are the most common word
+endings; the end of a text is a class of its own.  Both factors are softmaxes over
+hashed features: the word before, the ones two and three back (skips), and the last two
+together.  The most frequent words of a class have a place of their own in the second
+softmax; the others share places by their hash, and have their plain share of the place.
+Tasks train on their own documents, and their weight changes are averaged.
+
+Texts are split once, into a table of word names that all later passes read.  Word counts
+are exact for any vocabulary.  They are summed in ranges of word hashes.  The most
+frequent words, a fixed number of them, are looked up where the text is scored; the other
+words of a text are sent to the range that has their counts.  The feature tables grow with
+the cube root of the training tokens, so that they can always be broadcast.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,18 +25,21 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.llm.words import mix, slices, split_words
-from liftframe.session import require_checkpoint_dir
+from liftframe.session import require_checkpoint_dir, state_path
 
 CLASSES = 32
-TABLE_BITS = 14
+OWN_PLACES, PLACES = 16, 32  # of a class, for single frequent words and in all
 TOP_WORDS = 1 << 18
+TOKENS_PER_RANGE = 20_000_000
 STEP_TOKENS = 4096
 ADDED = 0.1  # count that every word has beyond its own
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES, _MEMO_BYTES = 400_000, 64
+_HELD_WORDS = 1 << 20
+_SLICE = 1 << 16  # weights that are averaged together
 _ENDING = np.uint64(0xFFFF)
 END = np.uint64(0)  # the word that ends a text; no word has this name
 
@@ -40,9 +48,11 @@ class _Names(dict):
     """Word to its name: 48 bits of its hash, then its last two bytes."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        value = self[word] = (xxhash.xxh3_64_intdigest(word) | 1 << 63) & ~0xFFFF | int.from_bytes(word[-2:], "big")
+        value = (xxhash.xxh3_64_intdigest(word) | 1 << 63) & ~0xFFFF | int.from_bytes(word[-2:], "big")
+        if len(word) <= _MEMO_BYTES:
+            if len(self) >= _MEMO_ENTRIES:
+                self.clear()
+            self[word] = value
         return value
 
 
@@ -57,32 +67,53 @@ def text_names(text: bytes | None) -> np.ndarray:
     return names
 
 
+def _name_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        named = [text_names(t.as_py()) for t in batch["text"]]
+        columns = [batch["doc_id"], batch["lesson"], pa.array(map(len, named), pa.int64()), pa.array([n.tobytes() for n in named], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lesson", "n_tokens", "names"])
+
+
+def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The word names of all texts of a batch, and where each text starts."""
+    sizes = batch["n_tokens"].to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(batch["names"].to_pylist()), np.uint64), np.cumsum(sizes) - sizes
+
+
 def _ranges_of(names: np.ndarray, ranges: int) -> np.ndarray:
     return (mix(names) % np.uint64(ranges)).astype(np.int64)
 
 
+def _by_range(names: np.ndarray, values: np.ndarray, ranges: int, column: str) -> dict[str, pa.Array]:
+    """Names and a value of each, packed into one row for each range."""
+    owner = _ranges_of(names, ranges)
+    order = np.argsort(owner, kind="stable")
+    own, cuts = np.unique(owner[order], return_index=True)
+    parts = np.split(order, cuts[1:]) if len(own) else []
+    return {
+        "range": pa.array(own, pa.int32()),
+        "names": pa.array([names[p].tobytes() for p in parts], pa.binary()),
+        column: pa.array([values[p].tobytes() for p in parts], pa.binary()),
+    }
+
+
 def _sum_counts(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     found, at = np.unique(names, return_inverse=True)
     return found, np.bincount(at, counts, len(found)).astype(np.int64)
 
 
 def _count_words(ranges: int):
-    """Word counts of a task, one row for each range."""
+    """Word counts of a task, by range; they leave whenever many distinct words have come together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in slices(batches):
-            names, counts = np.unique(
-                np.concatenate([np.zeros(0, np.uint64), *(text_names(t.as_py()) for t in batch["text"])]), return_counts=True
-            )
-            owner = _ranges_of(names, ranges)
-            own = np.unique(owner)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "range": pa.array(own, pa.int32()),
-                    "names": pa.array([names[owner == r].tobytes() for r in own], pa.binary()),
-                    "counts": pa.array([counts[owner == r].tobytes() for r in own], pa.binary()),
-                }
-            )
+            more, times = np.unique(np.frombuffer(b"".join(batch["names"].to_pylist()), np.uint64), return_counts=True)
+            names, counts = _sum_counts(np.r_[names, more], np.r_[counts, times])
+            if len(names) > _HELD_WORDS:
+                yield pa.RecordBatch.from_pydict(_by_range(names, counts, ranges, "counts"))
+                names, counts = names[:0], counts[:0]
+        yield pa.RecordBatch.from_pydict(_by_range(names, counts, ranges, "counts"))
 
     return run
 
@@ -95,72 +126,119 @@ def _merge_counts(table: pa.Table) -> pa.Table:
     return pa.table({"range": table["range"][:1], "names": pa.array([names.tobytes()]), "counts": pa.array([counts.tobytes()])})
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens and distinct words by ending, and how many words have each count, up to a bound."""
-    endings, sizes = np.zeros((2, 1 << 16), np.int64), np.zeros(1 << 12, np.int64)
+def _each_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in slices(batches):
         for names, counts in zip(batch["names"], batch["counts"]):
-            names, counts = np.frombuffer(names.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
+            yield np.frombuffer(names.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
+
+
+def _endings_of(names: np.ndarray) -> np.ndarray:
+    return (names & _ENDING).astype(np.int64)
+
+
+def _size_of(counts: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale that ends below 2,048."""
+    return (np.log2(counts) * 32).astype(np.int64)
+
+
+def _shared_places(names: np.ndarray) -> np.ndarray:
+    return OWN_PLACES + ((mix(names) >> np.uint64(40)) % np.uint64(PLACES - OWN_PLACES)).astype(np.int64)
+
+
+def _sum_at(counted: DataFrame, measure, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens and distinct words by the number, below ``length``, that ``measure`` gives each word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, words = np.zeros(length), np.zeros(length, np.int64)
+        for names, counts in _each_range(batches):
             real = names != END
-            ending = (names[real] & _ENDING).astype(np.int64)
-            endings[0] += np.bincount(ending, counts[real], 1 << 16).astype(np.int64)
-            endings[1] += np.bincount(ending, minlength=1 << 16)
-            sizes += np.bincount(np.minimum(counts, len(sizes) - 1), minlength=len(sizes))
-    yield pa.RecordBatch.from_pydict({"endings": [endings.tobytes()], "sizes": [sizes.tobytes()]})
+            at = measure(names[real], counts[real])
+            tokens += np.bincount(at, counts[real], length)
+            words += np.bincount(at, minlength=length)
+        used = np.flatnonzero(words)
+        yield pa.RecordBatch.from_pydict({"at": used, "tokens": tokens[used].astype(np.int64), "words": words[used]})
+
+    sums = counted.mapInArrow(run, "at long, tokens long, words long").groupBy("at").agg(F.sum("tokens"), F.sum("words")).collect()
+    total = np.zeros((2, length), np.int64)
+    for at, tokens, words in sums:
+        total[:, at] = tokens, words
+    return total[0], total[1]
 
 
 @dataclass
 class Vocabulary:
-    """What scoring needs to know of all training texts; its size does not grow with them."""
+    """What training and scoring need to know of all training texts; its size does not grow with them."""
 
+    texts: int
     class_of: np.ndarray  # by ending
-    class_tokens: np.ndarray
-    class_words: np.ndarray
+    place_tokens: np.ndarray  # by class and place
+    place_words: np.ndarray
     top_names: np.ndarray
     top_counts: np.ndarray
+    top_places: np.ndarray  # -1 where a word shares its place
 
     @property
     def tokens(self) -> int:
-        return int(self.class_tokens.sum())
+        return self.texts + int(self.place_tokens.sum())
 
     @property
     def words(self) -> int:
-        return int(self.class_words.sum())
+        return min(self.texts, 1) + int(self.place_words.sum())
 
     def classes(self, names: np.ndarray) -> np.ndarray:
-        return np.where(names == END, 0, self.class_of[(names & _ENDING).astype(np.int64)])
+        return np.where(names == END, 0, self.class_of[_endings_of(names)])
+
+    def look_up(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each name's count, 0 if it is not among the frequent ones, and its place in its class."""
+        if not len(self.top_names):
+            return np.zeros(len(names), np.int64), _shared_places(names)
+        at = np.minimum(np.searchsorted(self.top_names, names), len(self.top_names) - 1)
+        here = self.top_names[at] == names
+        place = np.where(here, self.top_places[at], -1)
+        return np.where(here, self.top_counts[at], 0), np.where(place < 0, _shared_places(names), place)
+
+    def expected(self) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithms of the shares of classes, and of places within classes, whatever the words before."""
+        classes = np.r_[self.texts, self.place_tokens[1:].sum(1)] + 1.0
+        places = self.place_tokens + 0.5
+        return np.log(classes / classes.sum()).astype(np.float32), np.log(places / places.sum(1, keepdims=True)).astype(np.float32)
 
 
 def read_vocabulary(counted: DataFrame, texts: int, top_words: int = TOP_WORDS) -> Vocabulary:
-    endings, sizes = np.zeros((2, 1 << 16), np.int64), np.zeros(1 << 12, np.int64)
-    for row in counted.coalesce(16).mapInArrow(_totals, "endings binary, sizes binary").collect():
-        endings = endings + np.frombuffer(row.endings, np.int64).reshape(2, -1)
-        sizes = sizes + np.frombuffer(row.sizes, np.int64)
-    common = np.argsort(-endings[0], kind="stable")[: CLASSES - 2]
+    endings, _ = _sum_at(counted, lambda names, _: _endings_of(names), 1 << 16)
+    common = np.argsort(-endings, kind="stable")[: CLASSES - 2]
     class_of = np.ones(1 << 16, np.int64)
-    class_of[common] = np.arange(2, CLASSES)[: len(common)]
-    tokens, words = np.bincount(class_of, endings[0], CLASSES), np.bincount(class_of, endings[1], CLASSES)
-    tokens[0], words[0] = texts, min(texts, 1)
-    more = np.cumsum(sizes[::-1])[::-1]  # words with at least that count
-    least = int(np.argmax(more <= top_words)) if (more <= top_words).any() else len(sizes) - 1
+    class_of[common] = np.arange(2, CLASSES)
+    _, sizes = _sum_at(counted, lambda _, counts: _size_of(counts), 1 << 11)
+    least = int(np.argmax(np.cumsum(sizes[::-1])[::-1] <= top_words))
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            for names, counts in zip(batch["names"], batch["counts"]):
-                names, counts = np.frombuffer(names.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
-                keep = np.argsort(-counts, kind="stable")[:top_words]
-                keep = keep[counts[keep] >= least]
-                yield pa.RecordBatch.from_pydict({"names": [names[keep].tobytes()], "counts": [counts[keep].tobytes()]})
+        for names, counts in _each_range(batches):
+            keep = (_size_of(counts) >= least) & (names != END)
+            yield pa.RecordBatch.from_pydict({"names": [names[keep].tobytes()], "counts": [counts[keep].tobytes()]})
 
     rows = counted.mapInArrow(frequent, "names binary, counts binary").collect()
-    top = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r.names, np.uint64) for r in rows)])
-    count = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r.counts, np.int64) for r in rows)])
+    top = np.frombuffer(b"".join(r.names for r in rows), np.uint64)
     order = np.argsort(top)
-    return Vocabulary(class_of, tokens.astype(np.int64), words.astype(np.int64), top[order], count[order])
-
-
-def features(names: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Table rows of each token's context; a text begins without any."""
+    top, count = top[order], np.frombuffer(b"".join(r.counts for r in rows), np.int64)[order]
+
+    place_of = lambda names, _: class_of[_endings_of(names)] * PLACES + _shared_places(names)
+    tokens, words = _sum_at(counted, place_of, CLASSES * PLACES)
+    group = class_of[_endings_of(top)]
+    order = np.lexsort((top, -count, group))
+    rank = np.arange(len(top)) - np.searchsorted(group[order], group[order])
+    own, place = order[rank < OWN_PLACES], np.full(len(top), -1)
+    place[own] = rank[rank < OWN_PLACES]
+    for total, part in ((tokens, count[own]), (words, np.ones(len(own), np.int64))):
+        np.subtract.at(total, place_of(top[own], None), part)
+        np.add.at(total, group[own] * PLACES + place[own], part)
+    if texts:  # the end of a text is looked up like a word
+        top, count, place = np.r_[END, top], np.r_[texts, count], np.r_[-1, place]
+    return Vocabulary(texts, class_of, tokens.reshape(CLASSES, PLACES), words.reshape(CLASSES, PLACES), top, count, place)
+
+
+def features(names: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
+    """Rows of each token's context in a table of 2 ** ``bits``; a text begins without any."""
     before = []
     place = np.arange(len(names)) - np.repeat(starts, np.diff(np.r_[starts, len(names)]))
     for back in (1, 2, 3):
@@ -169,84 +247,105 @@ def features(names: np.ndarray, starts: np.ndarray) -> np.ndarray:
         before.append(np.where(place >= back, word, np.uint64(0)))
     one, two, three = before
     keys = [one + np.uint64(1), two + np.uint64(2), three + np.uint64(3), mix(one + np.uint64(4)) + two]
-    rows = []
-    for key in keys:
-        rows.append((mix(key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) | 1)
-    return np.stack(rows, 1)
+    return np.stack([(mix(key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64) for key in keys], 1)
+
 
+def within_class(rows: np.ndarray, classes: np.ndarray, bits: int) -> np.ndarray:
+    """Rows of the same contexts for the words of a class."""
+    return (rows + classes[:, None] * 40503) & ((1 << bits) - 1)
 
-def class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The softmax over classes for each row of features; table row 0 counts for all."""
-    logits = weights[rows[:, 0]] + weights[0]
+
+def softmax(weights: np.ndarray, rows: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Shares for each row of features; without any weights they are the expected ones."""
+    logits = np.take(weights, rows[:, 0], axis=0)
+    logits += expected
     for k in range(1, rows.shape[1]):
-        logits += weights[rows[:, k]]
-    logits -= logits.max(1, keepdims=True)
+        logits += np.take(weights, rows[:, k], axis=0)
+    np.clip(logits, -80, 80, out=logits)
     np.exp(logits, out=logits)
-    return logits / logits.sum(1, keepdims=True)
-
-
-def _join_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    names = [text_names(t) for t in texts]
-    starts = np.cumsum([0, *map(len, names)])[:-1]
-    return np.concatenate([np.zeros(0, np.uint64), *names]), starts.astype(np.int64)
-
-
-def train_on(weights: np.ndarray, history: np.ndarray, rows: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """Gradient steps in place, each row's step shrinking with what it has seen."""
-    for begin in range(0, len(rows), STEP_TOKENS):
-        own, target = rows[begin : begin + STEP_TOKENS], classes[begin : begin + STEP_TOKENS]
-        slope = class_shares(weights, own)
-        slope[np.arange(len(own)), target] -= 1
-        flat = own.ravel()
-        order = np.argsort(flat, kind="stable")
-        used, cuts = np.unique(flat[order], return_index=True)
-        total = np.add.reduceat(slope[order // own.shape[1]], cuts, axis=0)
-        used, total = np.r_[0, used], np.vstack([slope.sum(0), total])
-        history[used] += (total * total).sum(1)
-        weights[used] -= rate * total / np.sqrt(history[used])[:, None]
-
-
-def fit(training: DataFrame, vocabulary: Vocabulary, passes: int = 1, rate: float = 0.6) -> np.ndarray:
-    """The feature table, 2 ** 14 rows by 32 classes, after ``passes`` over all training texts."""
-    weights = np.zeros((1 << TABLE_BITS, CLASSES), np.float32)
-    weights[0] = np.log((vocabulary.class_tokens + 1) / (vocabulary.tokens + CLASSES))
-    context = training.sparkSession.sparkContext
+    logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
+    return logits
+
+
+def train_on(weights: np.ndarray, history: np.ndarray, rows: np.ndarray, expected: np.ndarray, target: np.ndarray, rate: float) -> None:
+    """One gradient step in place, each row's step shrinking with what it has seen."""
+    slope = softmax(weights, rows, expected)
+    slope[np.arange(len(rows)), target] -= 1
+    flat = rows.ravel()
+    order = np.argsort(flat.astype(np.uint16), kind="stable")  # numbers of 16 bits are sorted by counting
+    if len(weights) > 1 << 16:
+        order = order[np.argsort((flat[order] >> 16).astype(np.uint16), kind="stable")]
+    cuts = np.flatnonzero(np.diff(flat[order], prepend=-1))
+    used = flat[order[cuts]]
+    pairs = np.take(slope.view(np.complex64), order // rows.shape[1], axis=0)  # two numbers are added at a time
+    total = np.add.reduceat(pairs, cuts, axis=0).view(np.float32)
+    history[used] += np.einsum("ij,ij->i", total, total)
+    weights[used] -= (rate / np.sqrt(history[used]))[:, None] * total
+
+
+def _known_words(known: Vocabulary, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class, count and place of every token, each distinct word being looked up once."""
+    found, at = np.unique(names, return_inverse=True)
+    counts, places = known.look_up(found)
+    return known.classes(found)[at], counts[at], places[at]
+
+
+def table_bits(tokens: int) -> int:
+    """The feature tables have 64 rows for the cube root of the tokens, rounded up to a power of two."""
+    return int(np.ceil(np.log2(64 * max(tokens, 1) ** (1 / 3))))
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """The mean of weight changes, by the tokens behind them."""
+    tokens = table["tokens"].to_pylist()
+    total = sum(np.frombuffer(c.as_py(), np.float16).astype(np.float64) * n for c, n in zip(table["change"], tokens))
+    mean = (total / max(1, sum(tokens))).astype(np.float16)
+    return pa.table({"slice": table["slice"][:1], "team": table["team"][:1], "tokens": [sum(tokens)], "change": pa.array([mean.tobytes()])})
+
+
+def fit(lessons: DataFrame, vocabulary: Vocabulary, passes: int = 1, rate: float = 0.6) -> np.ndarray:
+    """The tables of both softmaxes after ``passes`` over all training texts.
+
+    ``lessons`` has the word names of the texts.  A task gets at least four times as much
+    text as its tables hold, so that averaging costs less than reading.
+    """
+    bits = table_bits(vocabulary.tokens)
+    weights = np.zeros((2, 1 << bits, CLASSES), np.float32)
+    lessons = lessons.select("n_tokens", "names").coalesce(max(1, vocabulary.tokens // weights.size))
     for _ in range(passes):
-        state = context.broadcast((weights, vocabulary))
+        state = lessons.sparkSession.sparkContext.broadcast((weights, vocabulary))
 
         def run(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
             begin, known = state.value
-            own, history, seen = begin.copy(), np.ones(len(begin), np.float32), 0
+            own, history, seen = begin.copy(), np.ones(begin.shape[:2], np.float32), 0
+            by_class, by_place = known.expected()
             for batch in slices(batches):
-                texts = batch["text"].to_pylist()
-                for i in range(0, len(texts), 200):
-                    names, starts = _join_texts(texts[i : i + 200])
-                    train_on(own, history, features(names, starts), known.classes(names), rate)
-                    seen += len(names)
-            change = ((own - begin).astype(np.float64) * seen).reshape(16, -1).astype(np.float32)
-            yield pa.RecordBatch.from_pydict(
-                {"slice": pa.array(range(16), pa.int32()), "tokens": [seen] * 16, "change": [c.tobytes() for c in change]}
-            )
-
-        def add(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(c.as_py(), np.float32).astype(np.float64) for c in table["change"])
-            mean = total / max(1, sum(table["tokens"].to_pylist()))
-            return pa.table({"slice": table["slice"][:1], "change": pa.array([mean.astype(np.float32).tobytes()])})
-
-        changes = (
-            training.select("text")
-            .mapInArrow(run, "slice int, tokens long, change binary")
-            .groupBy("slice")
-            .applyInArrow(add, "slice int, change binary")
-            .orderBy("slice")
-            .collect()
-        )
+                names, starts = _joined(batch)
+                rows = features(names, starts, bits)
+                classes, _, places = _known_words(known, names)
+                for i in range(0, len(names), STEP_TOKENS):
+                    part, group = rows[i : i + STEP_TOKENS], classes[i : i + STEP_TOKENS]
+                    train_on(own[0], history[0], part, by_class, group, rate)
+                    word = group > 0
+                    if word.any():
+                        part, group, target = part[word], group[word], places[i : i + STEP_TOKENS][word]
+                        train_on(own[1], history[1], within_class(part, group, bits), by_place[group], target, rate)
+                seen += len(names)
+            own -= begin
+            changes = own.reshape(-1, min(_SLICE, own.size)).astype(np.float16)
+            for i, change in enumerate(changes if seen else []):
+                team = TaskContext.get().partitionId() // 64
+                yield pa.RecordBatch.from_pydict({"slice": [i], "team": [team], "tokens": [seen], "change": [change.tobytes()]})
+
+        schema = "slice long, team long, tokens long, change binary"
+        teams = lessons.mapInArrow(run, schema).groupBy("slice", "team").applyInArrow(_average, schema)
+        changes = teams.groupBy("slice").applyInArrow(_average, schema).orderBy("slice").collect()
         if changes:
-            weights = weights + np.concatenate([np.frombuffer(c.change, np.float32) for c in changes]).reshape(weights.shape)
+            weights = weights + np.frombuffer(b"".join(c.change for c in changes), np.float16).reshape(weights.shape)
     return weights
 
 
-_SCORED = "row long, doc_id long, n_tokens long, n_known long, counts_log double, classes_log double, range int, names binary, rows binary"
+_SCORED = "row long, doc_id long, n_tokens long, n_known long, counts_log double, model_log double, range int, names binary, rows binary"
 
 
 def _score(state, ranges: int):
@@ -254,47 +353,36 @@ def _score(state, ranges: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, known = state.value
+        bits = weights.shape[1].bit_length() - 1
         next_row = TaskContext.get().partitionId() << 33
-        share = np.log10(known.class_tokens + ADDED * (known.class_words + 1))
-        top_log = np.log10(known.top_counts + ADDED)
+        by_class, by_place = known.expected()
+        shared = np.log10(known.place_tokens + ADDED * (known.place_words + 1))
+        columns = [c.split() for c in _SCORED.split(", ")]
+        kinds = {"long": pa.int64(), "double": pa.float64(), "int": pa.int32(), "binary": pa.binary()}
         for batch in slices(batches):
-            texts, out, away = batch["text"].to_pylist(), [], []
-            for i in range(0, len(texts), 200):
-                names, starts = _join_texts(texts[i : i + 200])
-                classes, chosen = known.classes(names), []
-                rows = features(names, starts)
-                for begin in range(0, len(names), STEP_TOKENS):
-                    part = class_shares(weights, rows[begin : begin + STEP_TOKENS])
-                    chosen.append(part[np.arange(len(part)), classes[begin : begin + STEP_TOKENS]])
-                by_class = np.log10(np.maximum(np.concatenate(chosen), 1e-30)).astype(np.float64) - share[classes]
-                at = np.searchsorted(known.top_names, names)
-                at[at == len(known.top_names)] = 0
-                here = known.top_names[at] == names if len(known.top_names) else np.zeros(len(names), bool)
-                logs = np.where(here, top_log[at], 0.0) if len(known.top_names) else np.zeros(len(names))
-                size = np.diff(np.r_[starts, len(names)])
-                out.append((size, np.add.reduceat(here.astype(np.int64), starts), np.add.reduceat(logs, starts), np.add.reduceat(by_class, starts)))
-                away.append((names[~here], np.repeat(np.arange(i, i + len(starts)), size)[~here]))
-            if not out:
-                continue
-            count = batch.num_rows
-            columns = [np.concatenate(c) for c in zip(*out)]
-            empty = [None] * count
-            arrays = [next_row + np.arange(count), batch["doc_id"], *columns, pa.array(empty, pa.int32()), pa.array(empty, pa.binary()), pa.array(empty, pa.binary())]
-            yield pa.RecordBatch.from_arrays([a if isinstance(a, pa.Array) else pa.array(a) for a in arrays], [c.split()[0] for c in _SCORED.split(", ")])
-            names, rows = (np.concatenate(c) for c in zip(*away))
-            owner = _ranges_of(names, ranges)
-            order = np.argsort(owner, kind="stable")
-            cuts = np.searchsorted(owner[order], np.arange(ranges + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            packed = {
-                "range": pa.array(full, pa.int32()),
-                "names": pa.array([names[order[cuts[r] : cuts[r + 1]]].tobytes() for r in full], pa.binary()),
-                "rows": pa.array([(next_row + rows[order[cuts[r] : cuts[r + 1]]]).tobytes() for r in full], pa.binary()),
-            }
-            kinds = {"long": pa.int64(), "double": pa.float64()}
-            rest = {n: pa.nulls(len(full), kinds[k]) for n, k in (c.split() for c in _SCORED.split(", ")[:6])}
-            yield pa.RecordBatch.from_pydict(rest | packed)
-            next_row += count
+            names, starts = _joined(batch)
+            rows = features(names, starts, bits)
+            classes, counts, places = _known_words(known, names)
+            chosen = np.empty(len(names), np.float32)
+            for i in range(0, len(names), 512):
+                part, group, place = rows[i : i + 512], classes[i : i + 512], places[i : i + 512]
+                each = np.arange(len(part))
+                word = softmax(weights[1], within_class(part, group, bits), by_place[group])[each, place]
+                chosen[i : i + 512] = softmax(weights[0], part, by_class)[each, group] * np.where(group > 0, word, 1)
+            logs = np.log10(counts + ADDED)
+            alone = (places < OWN_PLACES) | (classes == 0)
+            # The log of a word's count is added to this later, so it must cancel where a word has a place of its own.
+            model = np.log10(np.maximum(chosen, 1e-30)).astype(np.float64) - np.where(alone, logs, shared[classes, places])
+            here = counts > 0
+            logs[~here] = 0
+            sums = [np.add.reduceat(v, starts) for v in (here.astype(np.int64), logs, model)]
+            each = [next_row + np.arange(batch.num_rows), batch["doc_id"], batch["n_tokens"], *sums]
+            blank = [pa.nulls(batch.num_rows, kinds[k]) for _, k in columns[6:]]
+            yield pa.RecordBatch.from_arrays([*(a if isinstance(a, pa.Array) else pa.array(a) for a in each), *blank], [n for n, _ in columns])
+            row_of = next_row + np.repeat(np.arange(batch.num_rows), np.diff(np.r_[starts, len(names)]))
+            packed = _by_range(names[~here], row_of[~here], ranges, "rows")
+            yield pa.RecordBatch.from_pydict({n: pa.nulls(len(packed["range"]), kinds[k]) for n, k in columns[:6]} | packed)
+            next_row += batch.num_rows
 
     return run
 
@@ -315,37 +403,39 @@ def _look_up(asked: pa.Table, counted: pa.Table) -> pa.Table:
         {
             "row": texts,
             "known": np.bincount(at, found > 0, len(texts)).astype(np.int64),
-            "log": np.bincount(at, np.log10(found + ADDED), len(texts)),
+            "log": np.bincount(at, np.log10(found + ADDED), len(texts)).astype(np.float64),
         }
     )
 
 
-def score_documents(documents: DataFrame, training: DataFrame, ranges: int = 64, passes: int = 1) -> DataFrame:
-    """Score every text of ``documents`` with a model of the texts of ``training``.
+def score_documents(documents: DataFrame, lesson: Column, ranges: int | None = None, passes: int = 1) -> DataFrame:
+    """Score every text of ``documents`` with a model of those for which ``lesson`` holds.
 
     Returns ``doc_id``; ``n_tokens``, the words and one end; ``n_known``, those that occur
     in training; ``train_tokens``; ``base_score``, the log10 probability under word counts
     alone, 0.1 being added to each; and ``score``, the model's.  A null or empty text is
     its end.  Without training texts all words are unknown.  Every row gives a row; other
-    columns are ignored.
+    columns are ignored.  Counts are summed in ``ranges`` parts, by default more for more text.
     """
     spark = documents.sparkSession
     require_checkpoint_dir(spark)
-    lessons = training.select(F.col("text").cast("binary").alias("text"))
+    path = state_path(spark, f"word-names-{uuid.uuid4().hex}")
+    texts = documents.select("doc_id", F.coalesce(lesson, F.lit(False)).alias("lesson"), F.col("text").cast("binary").alias("text"))
+    texts.mapInArrow(_name_words, "doc_id long, lesson boolean, n_tokens long, names binary").write.parquet(path)
+    named = spark.read.parquet(path)
+    lessons = named.filter("lesson")
+    n_texts, tokens = lessons.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+    ranges = ranges or max(64, tokens // TOKENS_PER_RANGE)
     counted = (
-        lessons.mapInArrow(_count_words(ranges), "range int, names binary, counts binary")
+        lessons.select("names")
+        .mapInArrow(_count_words(ranges), "range int, names binary, counts binary")
         .groupBy("range")
         .applyInArrow(_merge_counts, "range int, names binary, counts binary")
         .checkpoint()
     )
-    vocabulary = read_vocabulary(counted, lessons.count())
-    weights = fit(lessons, vocabulary, passes)
-    state = spark.sparkContext.broadcast((weights, vocabulary))
-    scored = (
-        documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .mapInArrow(_score(state, ranges), _SCORED)
-        .checkpoint()
-    )
+    vocabulary = read_vocabulary(counted, n_texts)
+    state = spark.sparkContext.broadcast((fit(lessons, vocabulary, passes), vocabulary))
+    scored = named.select("doc_id", "n_tokens", "names").mapInArrow(_score(state, ranges), _SCORED).checkpoint()
     asked = scored.filter(F.col("range").isNotNull()).select("range", "names", "rows")
     rest = (
         asked.groupBy("range")
@@ -354,7 +444,7 @@ def score_documents(documents: DataFrame, training: DataFrame, ranges: int = 64,
         .groupBy("row")
         .agg(F.sum("known").alias("known"), F.sum("log").alias("log"))
     )
-    total, words = vocabulary.tokens, vocabulary.words
+    words = vocabulary.words
     logs = F.col("counts_log") + F.coalesce("log", F.lit(0.0))
     return (
         scored.filter(F.col("row").isNotNull())
@@ -363,8 +453,8 @@ def score_documents(documents: DataFrame, training: DataFrame, ranges: int = 64,
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (logs - F.col("n_tokens") * F.lit(float(np.log10(total + ADDED * (words + 1))))).alias("base_score"),
-            (logs + F.col("classes_log")).alias("score"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            (logs - F.col("n_tokens") * F.lit(float(np.log10(tokens + ADDED * (words + 1))))).alias("base_score"),
+            (logs + F.col("model_log")).alias("score"),
         )
     )

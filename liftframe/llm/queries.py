@@ -97,8 +97,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its log10 probability under a model of nine tenths of the documents."""
     documents = read_table(spark, folder, "documents")
-    training = documents.filter(~held_out("doc_id", 10))
-    scores = score_documents(documents, training)
+    scores = score_documents(documents, ~held_out("doc_id", 10))
     return scores.select("doc_id", held_out("doc_id", 10).alias("held_out"), *scores.columns[1:])
 
 

@@ -1,5 +1,7 @@
+import math
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,13 +80,27 @@ def test_classifier_learns_and_scores_odd_texts(spark, documents):
 
 
 def test_language_model_counts_and_probabilities(documents, texts):
-    rows = maxent_lm.score_documents(documents, documents.filter("doc_id % 4 != 0"), ranges=5).collect()
-    seen = {w for i, t in texts if i is not None and i % 4 for w in (t or "").lower().encode().split()}
-    want = sorted((len((t or "").split()) + 1, sum(w in seen for w in (t or "").lower().encode().split()) + 1) for _, t in texts)
-    assert sorted((r.n_tokens, r.n_known) for r in rows) == want
-    assert all(r.score < 0 and r.base_score < 0 for r in rows)
-    empty = maxent_lm.score_documents(documents, documents.limit(0)).collect()
-    assert len(empty) == len(rows) and all(r.n_known == 0 and r.train_tokens == 0 for r in empty)
+    rows = maxent_lm.score_documents(documents, F.col("doc_id") % 4 != 0, ranges=5).collect()
+    tokens = [[*(t or "").lower().encode().split(), None] for _, t in texts]
+    counts = Counter(w for (i, _), words in zip(texts, tokens) if i is not None and i % 4 for w in words)
+    total = sum(counts.values())
+    base = [sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words) for words in tokens]
+    want = sorted((len(words), sum(w in counts for w in words), score) for words, score in zip(tokens, base))
+    got = sorted((r.n_tokens, r.n_known, r.base_score) for r in rows)
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert [g[2] for g in got] == pytest.approx([w[2] for w in want])
+    assert all(r.score < 0 and r.train_tokens == total for r in rows)
+    untrained = maxent_lm.score_documents(documents, F.lit(False)).collect()
+    assert len(untrained) == len(rows) and all(r.n_known == 0 and r.train_tokens == 0 and r.score < 0 for r in untrained)
+    assert maxent_lm.score_documents(documents.limit(0), F.lit(True)).count() == 0
+
+
+def test_language_model_tells_words_of_a_class_apart(spark):
+    # Made up: all words end alike, so they are one class; each is followed by the next one of its ring.
+    ring = [f"{c}{c}an" for c in "abcdefghijkl"]
+    lines = [(i, " ".join(ring[(i + k) % 12] for k in range(60))) for i in range(400)]
+    scores = maxent_lm.score_documents(spark.createDataFrame(lines, "doc_id long, text string"), F.col("doc_id") % 10 != 0)
+    assert all(r.score > r.base_score / 2 for r in scores.filter("doc_id % 10 = 0").collect())
 
 
 def test_captures_survive_the_archive(spark, tmp_path):
