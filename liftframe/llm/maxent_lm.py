@@ -276,11 +276,17 @@ def train_on(weights: np.ndarray, history: np.ndarray, rows: np.ndarray, expecte
     if len(weights) > 1 << 16:
         order = order[np.argsort((flat[order] >> 16).astype(np.uint16), kind="stable")]
     cuts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    used = flat[order[cuts]]
-    pairs = np.take(slope.view(np.complex64), order // rows.shape[1], axis=0)  # two numbers are added at a time
-    total = np.add.reduceat(pairs, cuts, axis=0).view(np.float32)
+    used, size = flat[order[cuts]], np.diff(cuts, append=len(order))
+    total, repeated = np.take(slope, order[cuts] // rows.shape[1], axis=0), size > 1
+    if repeated.any():
+        tokens = order[np.repeat(repeated, size)] // rows.shape[1]
+        pairs = np.take(slope.view(np.complex64), tokens, axis=0)  # two numbers are added at a time
+        total[repeated] = np.add.reduceat(pairs, np.cumsum(size[repeated]) - size[repeated], axis=0).view(np.float32)
     history[used] += np.einsum("ij,ij->i", total, total)
-    weights[used] -= (rate / np.sqrt(history[used]))[:, None] * total
+    total *= (-rate / np.sqrt(history[used]))[:, None]
+    total += np.take(weights, used, axis=0)
+    whole_row = np.dtype((np.void, weights.itemsize * weights.shape[1]))
+    weights.view(whole_row)[used] = total.view(whole_row)
 
 
 def _known_words(known: Vocabulary, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
