@@ -18,6 +18,8 @@ TIMELINE_COLUMNS = [
     "is_significant", "date_str", "sig_state",
 ]
 
+CHUNK_ROWS = 100_000  # rows of one series that are searched for runs together
+
 
 def timeline(flagged: DataFrame, keys: Sequence[str], methods_ok: DataFrame | None = None) -> DataFrame:
     """Per key, method and panel row: series, counterfactual, lift and cumulative statistics.
@@ -58,27 +60,48 @@ def flag_significance(tl: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tl.select(*keys, "method", "row_index", "is_significant", "sig_state")
 
 
-def significance_runs(tl: DataFrame, keys: Sequence[str]) -> DataFrame:
+def significance_runs(tl: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Maximal runs of consecutive significant rows per key and method, in row order.
 
     Gaps and islands: the running count of not-significant rows is constant within
     a run, so grouping significant rows by it yields the runs.  A missing calendar
     day does not break a run; a not-significant row does.
+
+    Rows are counted in chunks of ``chunk_rows``, so a long series can be spread over
+    tasks.  Only runs that touch the border of a chunk, two at most in each, are then
+    put together per series.  ``row_index`` must number a series' rows without gaps.
     """
-    w = Window.partitionBy(*keys, "method").orderBy("row_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = [*keys, "method"]
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    in_chunk = Window.partitionBy(*series, "_chunk").orderBy("row_index").rowsBetween(*so_far)
     marked = tl.select(
-        *keys, "method", "row_index", "date", "is_significant",
-        F.sum((~F.col("is_significant")).cast("long")).over(w).alias("_run"),
+        *series, "row_index", "date", "is_significant", F.floor(F.col("row_index") / chunk_rows).alias("_chunk")
+    ).withColumn("_run", F.sum((~F.col("is_significant")).cast("long")).over(in_chunk))
+    pieces = (
+        marked.filter(F.col("is_significant"))
+        .groupBy(*series, "_chunk", "_run")
+        .agg(
+            F.min("row_index").alias("_first"),
+            F.max("row_index").alias("_last"),
+            F.min_by("date", "row_index").alias("_start"),
+            F.max_by("date", "row_index").alias("_end"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
     )
+    at_border = (F.col("_first") % chunk_rows == 0) | ((F.col("_last") + 1) % chunk_rows == 0)
+    pieces = pieces.withColumn("_part", F.when(at_border, F.lit(-1)).otherwise(F.col("_chunk")))
+    in_part = Window.partitionBy(*series, "_part").orderBy("_first")
+    goes_on = F.coalesce(F.lag("_last").over(in_part) + 1 == F.col("_first"), F.lit(False))
     return (
-        marked.filter(F.col("is_significant"))
-        .groupBy(*keys, "method", "_run")
+        pieces.withColumn("_new", (~goes_on).cast("long"))
+        .withColumn("_run", F.sum("_new").over(in_part.rowsBetween(*so_far)))
+        .groupBy(*series, "_part", "_run")
         .agg(
-            F.min_by("date", "row_index").alias("run_start"),
-            F.max_by("date", "row_index").alias("run_end"),
-            F.count(F.lit(1)).alias("n_rows"),
+            F.min_by("_start", "_first").alias("run_start"),
+            F.max_by("_end", "_first").alias("run_end"),
+            F.sum("_rows").alias("n_rows"),
         )
-        .select(*keys, "method", F.col("run_start").cast("date"), F.col("run_end").cast("date"), "n_rows")
+        .select(*series, F.col("run_start").cast("date"), F.col("run_end").cast("date"), "n_rows")
     )
 
 

@@ -1,6 +1,7 @@
 """Growing-prefix statistics, timeline, lift and significant runs on the main series."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,13 @@ def test_missing_day_does_not_break_a_run(spark):
     runs = significance_runs(timeline(split_periods(gap, design, K), K), K)
     raw = [r for r in runs.collect() if r.method == "synthetic"]
     assert len(raw) == 1 and raw[0].run_start.day == 8 and raw[0].run_end.day == 12 and raw[0].n_rows == 4
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 3, 1000])
+def test_runs_across_chunks(spark, chunk_rows):
+    marks = {"a": "1111111", "b": "0110111101100", "c": "0000", "d": "1001110001", None: "0011"}
+    day = dt.date(2025, 1, 1)
+    rows = [(k, "did", i, day + dt.timedelta(i), m == "1") for k, row in marks.items() for i, m in enumerate(row)]
+    tl = spark.createDataFrame(rows, "k string, method string, row_index long, date date, is_significant boolean")
+    got = {(r.k, (r.run_start - day).days, (r.run_end - day).days, r.n_rows) for r in significance_runs(tl, ["k"], chunk_rows).collect()}
+    assert got == {(k, m.start(), m.end() - 1, len(m[0])) for k, row in marks.items() for m in re.finditer("1+", row)}
