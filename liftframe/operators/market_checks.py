@@ -12,31 +12,86 @@ from pyspark.sql import functions as F
 MATCHES = 10
 
 
-def overlapping_tests(experiments: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Per experiment and market, its days on which other experiments ran their test there, and how many did."""
-    bounds = experiments.select("experiment_id", "pre_start", "pre_end", "exp_start", "exp_end")
-    own = assigned.join(bounds, "experiment_id")
-    others = own.filter((F.col("arm") == "test") & (F.col("exp_start") <= F.col("exp_end"))).select(
-        F.col("experiment_id").alias("other"), F.col("market_id").alias("there"),
-        F.col("exp_start").alias("since"), F.col("exp_end").alias("until"),
+def _timeline(own: DataFrame) -> DataFrame:
+    """Per market and day on which some period starts or has just ended, what its test runs have come to.
+
+    ``stopped`` and ``begun`` count the runs that ended or started before the day, ``busy`` and
+    ``crowded`` the days before it with at least one and at least two runs.
+    """
+    runs, none = F.col("runs").cast("long"), F.lit(0).cast("long")
+    marks = F.array(*[
+        F.struct(F.col(day).alias("day"), starts.alias("starts"), stops.alias("stops"))
+        for day, starts, stops in (
+            ("exp_start", runs, none), ("exp_stop", none, runs), ("pre_start", none, none), ("pre_stop", none, none)
+        )
+    ])
+    days = own.select("market_id", F.inline(marks)).groupBy("market_id", "day").agg(F.sum("starts").alias("starts"), F.sum("stops").alias("stops"))
+    order = Window.partitionBy("market_id").orderBy("day")
+    so_far, before = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(Window.unboundedPreceding, -1)
+    until_next = F.lead("day").over(order) - F.col("day")
+    levels = days.select(
+        "market_id", "day", "starts", until_next.alias("length"),
+        F.sum("starts").over(so_far).alias("started"), F.sum("stops").over(so_far).alias("stopped"),
+    )
+
+    def days_with(least: int):
+        length = F.when(F.col("started") - F.col("stopped") >= least, F.col("length")).otherwise(0)
+        return F.coalesce(F.sum(length).over(before), F.lit(0))
+
+    return levels.select(
+        "market_id", "day", "stopped", (F.col("started") - F.col("starts")).alias("begun"),
+        days_with(1).alias("busy"), days_with(2).alias("crowded"),
     )
 
-    def meets(start: str, end: str):
-        return (F.col(start) <= F.col(end)) & (F.col("since") <= F.col(end)) & (F.col("until") >= F.col(start))
 
-    disturbed = own.join(
-        others,
-        (F.col("market_id") == F.col("there"))
-        & (F.col("experiment_id") != F.col("other"))
-        & (meets("pre_start", "pre_end") | meets("exp_start", "exp_end")),
+def _runs_between(own: DataFrame) -> DataFrame:
+    """Per market and stretch of days between two periods, the test runs that lie within it.
+
+    Runs with the same days are counted first, so the work depends on the days and not on how many experiments share them.
+    """
+    gaps = own.select("market_id", "gap_start", "gap_stop").filter(F.col("gap_start") < F.col("gap_stop")).distinct()
+    runs = own.filter("runs").groupBy("market_id", F.col("exp_start").alias("day"), "exp_stop").agg(F.count(F.lit(1)).alias("n"))
+    days = gaps.withColumn("day", F.explode(F.sequence("gap_start", F.col("gap_stop") - 1)))
+    within = days.join(runs, ["market_id", "day"]).filter(F.col("exp_stop") <= F.col("gap_stop"))
+    return within.groupBy("market_id", "gap_start", "gap_stop").agg(F.sum("n").alias("n_between"))
+
+
+def overlapping_tests(experiments: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per experiment and market, its days on which other experiments ran their test there, and how many did.
+
+    Experiments are not compared in pairs: each reads its counts off its market's timeline at the
+    bounds of its periods, and leaves its own run out.  A ``stop`` is the day after a period's last.
+    """
+    bounds = experiments.select(
+        "experiment_id",
+        *[F.unix_date(f"{period}_start").alias(f"{period}_start") for period in ("pre", "exp")],
+        *[(F.unix_date(f"{period}_end") + 1).alias(f"{period}_stop") for period in ("pre", "exp")],
     )
-    first = F.greatest("since", F.least("pre_start", "exp_start"))
-    last = F.least("until", F.greatest("pre_end", "exp_end"))
-    days = disturbed.withColumn("day", F.explode(F.sequence(first, last)))
-    found = days.groupBy("experiment_id", "market_id").agg(
-        F.count_distinct(F.when(F.col("day").between(F.col("pre_start"), F.col("pre_end")), F.col("day"))).alias("pre_days"),
-        F.count_distinct(F.when(F.col("day").between(F.col("exp_start"), F.col("exp_end")), F.col("day"))).alias("exp_days"),
-        F.count_distinct("other").alias("n_others"),
+    pre, exp = (F.col(f"{period}_start") < F.col(f"{period}_stop") for period in ("pre", "exp"))
+    own = assigned.join(bounds, "experiment_id").withColumns({
+        "runs": (F.col("arm") == "test") & exp,
+        "gap_start": F.when(pre & exp, F.least("pre_stop", "exp_stop")),
+        "gap_stop": F.when(pre & exp, F.greatest("pre_start", "exp_start")),
+    })
+    timeline, read = _timeline(own), own.join(_runs_between(own), ["market_id", "gap_start", "gap_stop"], "left")
+    for bound in ("pre_start", "pre_stop", "exp_start", "exp_stop"):
+        then = timeline.select("market_id", F.col("day").alias(bound), F.struct("day", "stopped", "begun", "busy", "crowded").alias(f"at_{bound}"))
+        read = read.join(then, ["market_id", bound])
+
+    def days(kind: str, first, stop):
+        return F.when(first["day"] < stop["day"], stop[kind] - first[kind]).otherwise(0)
+
+    pre_at, exp_at = ([F.col(f"at_{period}_start"), F.col(f"at_{period}_stop")] for period in ("pre", "exp"))
+    both = F.greatest(pre_at[0], exp_at[0]), F.least(pre_at[1], exp_at[1])
+    runs = F.col("runs")
+    first = F.least(F.when(pre, pre_at[0]), F.when(exp, exp_at[0]))
+    stop = F.greatest(F.when(pre, pre_at[1]), F.when(exp, exp_at[1]))
+    shared = F.when(runs & pre, days("busy", *both) - days("crowded", *both)).otherwise(0)
+    found = read.select(
+        "experiment_id", "market_id",
+        (days("busy", *pre_at) - shared).alias("pre_days"),
+        F.when(runs, days("crowded", *exp_at)).otherwise(days("busy", *exp_at)).alias("exp_days"),
+        (stop["begun"] - first["stopped"] - runs.cast("long") - F.coalesce("n_between", F.lit(0))).alias("n_others"),
     )
     return assigned.join(found, ["experiment_id", "market_id"], "left").select(
         "experiment_id", "market_id", "arm", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("pre_days", "exp_days", "n_others")]

@@ -116,6 +116,32 @@ def test_overlap(spark):
     assert got == {(1, 8): (2, 5, 2), (2, 8): (0, 2, 1), (3, 8): (0, 2, 1), (4, 8): (6, 0, 2), (1, 9): (0, 0, 0)}
 
 
+def test_overlap_of_very_many_experiments(spark):
+    n = 30_000
+    design = spark.range(n).select(
+        F.col("id").alias("experiment_id"), F.lit("orders").alias("metric_name"),
+        *[F.lit(day(d)).alias(c) for c, d in (("pre_start", 1), ("pre_end", 9), ("exp_start", 8), ("exp_end", 28))],
+    )
+    arms = design.select("experiment_id", F.lit(8).cast("long").alias("market_id"), F.lit("test").alias("arm"))
+    got = overlapping_tests(design, arms).groupBy("pre_days", "exp_days", "n_others").count().collect()
+    assert [tuple(r) for r in got] == [(2, 21, n - 1, n)]
+
+
+def test_overlap_leaves_out_runs_between_the_periods(spark):
+    design = spark.createDataFrame(
+        [
+            (1, "orders", day(1), day(5), day(15), day(20)),
+            (2, "orders", day(1), day(2), day(6), day(14)),
+            (3, "orders", day(1), day(2), day(6), day(15)),
+            (4, "orders", day(1), day(2), day(5), day(14)),
+        ],
+        DESIGN,
+    )
+    arms = spark.createDataFrame([(1, 8, "control"), (2, 8, "test"), (3, 8, "test"), (4, 8, "test")], ARMS)
+    got = {r.experiment_id: (r.pre_days, r.exp_days, r.n_others) for r in overlapping_tests(design, arms).collect()}
+    assert got == {1: (1, 1, 2), 2: (0, 9, 2), 3: (0, 9, 2), 4: (0, 9, 2)}
+
+
 def test_csv_folder(spark, tmp_path):
     files = {
         "a.csv": "Day,Control_Sales,Test\n2025-07-01,1,2\n\n2025-07-02,3,x\n2025-07-03,5,6\n",
