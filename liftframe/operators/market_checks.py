@@ -103,8 +103,10 @@ def matching_markets(daily: DataFrame, experiments: DataFrame, assigned: DataFra
 
     Every calendar day counts, days without events as 0.  The test arm's days are taken
     net of their mean, so a market's missing days add nothing to the covariance and only
-    days with events are joined.
+    days with events are joined.  An experiment's days stay together in one partition, to which
+    each day's amounts of all markets are sent, so a task holds sums for its own experiments only.
     """
+    parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     design = experiments.filter(F.col("pre_start") < F.col("pre_end")).select(
         "experiment_id", F.col("metric_name").alias("metric"), "pre_start", "pre_end",
         (F.datediff("pre_end", "pre_start") + 1).alias("n"),
@@ -123,15 +125,18 @@ def matching_markets(daily: DataFrame, experiments: DataFrame, assigned: DataFra
     series = every_day.join(sums, ["experiment_id", "date"], "left").withColumn("total", F.coalesce("total", F.lit(0)))
     whole = Window.partitionBy("experiment_id")
     arm = (
-        series.withColumn("_varies", F.min("total").over(whole) < F.max("total").over(whole))
+        series.repartition(parts, "experiment_id")
+        .withColumn("_varies", F.min("total").over(whole) < F.max("total").over(whole))
         .filter("_varies")
         .withColumn("net", F.col("total").cast("double") - F.avg(F.col("total").cast("double")).over(whole))
         .withColumn("spread", F.sum(F.col("net") ** 2).over(whole))
         .select("experiment_id", F.col("metric").alias("metric_name"), "date", "n", "net", "spread")
     )
     amount, days = F.col("amount").cast("double"), F.col("days")
+    by_day = daily.groupBy("metric_name", "date").agg(F.collect_list(F.struct("market_id", "amount")).alias("amounts"))
     stats = (
-        daily.join(arm, ["metric_name", "date"])
+        arm.join(F.broadcast(by_day), ["metric_name", "date"])
+        .select("experiment_id", "n", "spread", "net", F.inline("amounts"))
         .groupBy("experiment_id", "market_id", "n", "spread")
         .agg(
             F.count(F.lit(1)).alias("days"), F.min("amount").alias("low"), F.max("amount").alias("high"),
@@ -140,14 +145,15 @@ def matching_markets(daily: DataFrame, experiments: DataFrame, assigned: DataFra
         .filter((F.col("low") < F.col("high")) | ((days < F.col("n")) & (F.col("low") != 0)))
     )
     own_spread = days * F.col("var") + F.col("mean") ** 2 * days * (F.col("n") - days) / F.col("n")
+    tests, controls = (F.collect_set(F.when(F.col("arm") == arm, F.col("market_id"))).alias(f"{arm}s") for arm in ("test", "control"))
     ranked = (
-        stats.join(assigned, ["experiment_id", "market_id"], "left")
-        .filter(F.coalesce(F.col("arm") != "test", F.lit(True)))
+        stats.join(assigned.groupBy("experiment_id").agg(tests, controls), "experiment_id")
+        .filter(~F.array_contains("tests", F.col("market_id")))
         .withColumn("correlation", F.round(F.col("shared") / (F.sqrt(own_spread) * F.sqrt("spread")), 6))
         .withColumn("rank", F.row_number().over(whole.orderBy(F.desc("correlation"), "market_id")))
     )
     return ranked.filter(F.col("rank") <= matches).select(
-        "experiment_id", "rank", "market_id", "correlation", F.coalesce(F.col("arm") == "control", F.lit(False)).alias("is_control")
+        "experiment_id", "rank", "market_id", "correlation", F.array_contains("controls", F.col("market_id")).alias("is_control")
     )
 
 

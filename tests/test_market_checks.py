@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import re
 import statistics
 
 import numpy as np
@@ -93,6 +94,14 @@ def test_matching_markets(spark):
     assert got == [(1, 2, 1.0, False), (2, 4, r4, True), (3, 5, -1.0, False)]
 
 
+def test_matching_keeps_an_experiment_in_one_task(spark):
+    design = spark.createDataFrame([(7, "orders", day(1), day(4), day(5), day(6))], DESIGN)
+    arms = spark.createDataFrame([(7, 1, "test"), (7, 4, "control")], ARMS)
+    plan = matching_markets(daily_table(spark, {1: [1.0, 2.0], 4: [3.0, 1.0]}), design, arms)._jdf.queryExecution().executedPlan().toString()
+    # Sums of all markets for all experiments are never dealt out by both.
+    assert not re.search(r"hashpartitioning\(experiment_id#\d+L, market_id", plan)
+
+
 def test_placebo(spark):
     design = spark.createDataFrame([(7, "orders", day(1), day(1), day(2), day(2))], DESIGN)
     arms = spark.createDataFrame([(7, 1, "test"), (7, 2, "control"), (7, 3, "control"), (7, 4, "control")], ARMS)
