@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftframe.plans.markets import build_panel, experiment_assignments
-from liftframe.sources.events import checked_events, latest_versions, normalized_metric
+from liftframe.sources.events import checked_versions, latest_versions, normalized_metric
 
 RAW_COLUMNS = ["event_id", "event_ts", "ingested_at", "market_id", "metric_name", "amount", "channel"]
 
@@ -45,6 +45,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions that these rows lie in.
+
+    Rows should come dealt by the partition column (``hint("rebalance", partition)``), or every
+    task writes a file of its own to every partition.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
 def counted_by_lateness(events: DataFrame, lateness_days: int | None) -> DataFrame:
     """Events that arrive no later than ``lateness_days`` after the end of their event day."""
     if lateness_days is None:
@@ -74,9 +83,6 @@ class EventState:
         self.arms = arms
         self.lateness_days = lateness_days
 
-    def _write(self, df: DataFrame, path: str, partition: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-
     def current_events(self) -> DataFrame:
         """The current version of every counted event (markers removed)."""
         return self.spark.read.parquet(self.events_path).filter(F.col("event_id").isNotNull())
@@ -139,16 +145,18 @@ class EventState:
         if path_exists(self.spark, self.events_path):
             prior = self.current_events().join(F.broadcast(days), "event_day", "left_semi")
             merged = prior.select(*RAW_COLUMNS, "event_day").unionByName(counted)
-        merged = latest_versions(merged).checkpoint()
-        stored = merged.unionByName(days, allowMissingColumns=True).sortWithinPartitions("event_day", "event_id")
-        self._write(stored, self.events_path, "event_day")
+        merged = latest_versions(merged).unionByName(days, allowMissingColumns=True)
+        stored = merged.hint("rebalance", "event_day").checkpoint()
+        write_partitions(stored.sortWithinPartitions("event_day", "event_id"), self.events_path, "event_day")
 
-        good = checked_events(merged.drop("event_day"), self.markets).filter(F.col("reason").isNull())
+        current = stored.filter(F.col("event_id").isNotNull())
+        good = checked_versions(current, self.markets).filter(F.col("reason").isNull())
         clean = good.select(
-            "event_id", F.to_date("event_ts").alias("event_day"), "market_id",
+            "event_id", "event_day", "market_id",
             normalized_metric(F.col("metric_name")).alias("metric_name"), "amount",
         )
         fresh = build_panel(clean, self.experiments, self.arms).select("experiment_id", "date", "control", "test")
         markers = days.select(F.col("event_day").alias("date"))
-        self._write(fresh.unionByName(markers, allowMissingColumns=True).checkpoint(), self.panel_path, "date")
+        panel = fresh.unionByName(markers, allowMissingColumns=True).hint("rebalance", "date")
+        write_partitions(panel, self.panel_path, "date")
         return touched.filter(F.col("experiment_id").isNotNull()).select("experiment_id")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftframe.streaming.state import path_exists
+from liftframe.streaming.state import path_exists, write_partitions
 
 BUCKETS = 64
 
@@ -45,5 +45,4 @@ def replace_keys(spark: SparkSession, path: str, new_rows: DataFrame, keys: Data
         old = stored.join(F.broadcast(touched), "_bucket", "left_semi")
         old = old.filter(F.col(key).isNotNull()).join(keys.select(key), key, "left_anti")
         combined = combined.unionByName(old.select(*combined.columns))
-    combined = combined.checkpoint()
-    combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
+    write_partitions(combined.hint("rebalance", "_bucket").checkpoint(), path, "_bucket")

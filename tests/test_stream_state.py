@@ -2,10 +2,14 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from liftframe.plans.markets import build_panel
 from liftframe.sources.events import clean_events
 from liftframe.streaming.state import EventState
+from liftframe.streaming.tables import read_keyed, replace_keys
 
 DAY = dt.date(2025, 3, 1)
 EVENTS = (
@@ -41,6 +45,8 @@ def test_only_experiments_of_the_new_events(spark):
     assert concerned(2, correction) == [10, 20]
     assert state.last_ingested() == dt.datetime(2025, 3, 1, 12)
     assert {r.experiment_id: r.test for r in state.panel().collect()} == {10: 1.0, 20: 12.0, 30: 1.0}
+    # A day has one file in each table, not one for each task that merged some of its events.
+    assert [len(list(Path(path).glob("*/*.parquet"))) for path in (state.events_path, state.panel_path)] == [1, 1]
 
 
 def test_a_correction_moves_an_event_to_another_day(spark):
@@ -81,3 +87,12 @@ def test_a_correction_moves_an_event_to_another_day(spark):
     apply(3, _event(2, 2, 3.0, 11, day=4))
     assert all(day != 1 for _, day in check())
     assert state.current_events().count() == 3
+
+
+def test_a_replaced_bucket_has_one_file(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for value in (1, 2):
+        rows = spark.range(0, 2000, value, 8).select("id", F.lit(value).alias("value"))
+        replace_keys(spark, table, rows, rows, "id")
+        assert {len(list(bucket.glob("*.parquet"))) for bucket in Path(table).glob("_bucket=*")} == {1}
+    assert read_keyed(spark, table, "id").filter("id % 2 = 1").agg(F.max("value")).first()[0] == 1
