@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftframe.operators.results import ANALYSIS_COLUMNS
 from liftframe.plans.uploads import KEYS, UploadedReports
-from liftframe.sources.csv_folder import read_csv_lines
+from liftframe.sources.csv_folder import kept_csv_lines
 from liftframe.sources.snapshots import write_snapshot
 from liftframe.sources.uploads import parsed_lines
 
@@ -33,7 +33,7 @@ def analyze_csv_folder(
     unless it is 'ok'.  ``n_bad_dates`` counts the lines that are dropped because their date
     can't be read; in ``strict`` mode such a line fails the job.
     """
-    lines = read_csv_lines(spark, folder)
+    lines = kept_csv_lines(spark, folder)
     bounds = dict(zip(("pre_start", "pre_end", "exp_start", "exp_end"), (*pre_period, *experiment_period)))
     files = lines.filter(F.col("line_no") == 1).select(
         "file_name",

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftframe.session import state_path
 from liftframe.sources.uploads import complete_rows, data_cells, resolve_columns
 
 
@@ -19,8 +22,10 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.option("lineSep", "\n")
     # Spark gives the name percent-encoded; a plus sign stands for itself there.
     text, name = reader.text(folder), F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    if "file_name" in text.columns:  # a stated type keeps names that look like numbers or dates
-        text, name = reader.schema("value string, file_name string").text(folder), F.col("file_name")
+    if "file_name" in text.columns:
+        name = F.col("file_name")
+        if dict(text.dtypes)["file_name"] != "string":  # a stated type keeps names that look like numbers or dates
+            text = reader.schema("value string, file_name string").text(folder)
     lines = text.select(
         name.alias("file_name"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -37,6 +42,16 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def kept_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of :func:`read_csv_lines`, kept as one table in the checkpoint folder, for jobs that use them several times.
+
+    A folder may hold very many short files, which take far longer to open than to read.
+    """
+    path, lines = state_path(spark, f"csv-lines-{uuid.uuid4().hex}"), read_csv_lines(spark, folder)
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def load_csv_folder(
     spark: SparkSession, folder: str, series_path: str, control: str | None = None, test: str | None = None
 ) -> DataFrame:
@@ -45,7 +60,7 @@ def load_csv_folder(
     ``control`` and ``test`` name the arms in files that have none of the usual names.  A
     file without an arm or without a complete line is logged and gives no series.
     """
-    lines = read_csv_lines(spark, folder)
+    lines = kept_csv_lines(spark, folder)
     columns = resolve_columns(lines, control, test)
     complete_rows(data_cells(lines, columns)).select("file_name", "date", "control", "test").write.parquet(series_path)
     series = spark.read.parquet(series_path).groupBy("file_name").agg(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftframe.plans.csv_analysis import analyze_csv_folder
-from liftframe.sources.csv_folder import read_csv_lines
+from liftframe.sources.csv_folder import kept_csv_lines, read_csv_lines
 from liftframe.sources.snapshots import read_snapshot
 
 PERIODS = ("7/1/25", "7/10/25"), ("7/11/25", "7/20/25")
@@ -51,3 +51,10 @@ def test_strict_mode_fails_on_an_unreadable_date(spark, tmp_path):
     folder = write_folder(tmp_path / "exports", "\r\n", {"a.csv": made_export()})
     with pytest.raises(Exception, match="Could not parse date in a.csv: Grand Total"):
         analyze_csv_folder(spark, folder, str(tmp_path / "results"), *PERIODS, strict=True)
+
+
+def test_kept_lines_are_not_read_from_the_files_again(spark, tmp_path):
+    folder = write_folder(tmp_path / "exports", "\n", {"a.csv": made_export(), "b.csv": made_export(1)})
+    lines, kept = read_csv_lines(spark, folder), kept_csv_lines(spark, folder)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, lines.collect()))
+    assert [("FileScan text" in df._jdf.queryExecution().executedPlan().toString()) for df in (lines, kept)] == [True, False]
