@@ -79,7 +79,7 @@ class CumulativeMonitor(PanelRollup):
 
     def after_batch(self, touched: DataFrame, epoch_id: int) -> None:
         panel = self.state.panel().join(touched, "experiment_id", "left_semi")
-        me = MarketExperiments.from_panel(panel, _subset(self.experiments, touched), self.arms)
+        me = MarketExperiments.from_panel(panel, _subset(self.experiments, touched), self.arms).shared()
         rows = me.timeline.filter(F.col("method").isin(*self.methods)).select(*MONITOR_COLUMNS)
         replace_keys(self.spark, self.table(), rows, touched, "experiment_id")
 
