@@ -1,9 +1,13 @@
 """Whole-period estimators on the main series and its variants, against hand-derived values."""
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from liftframe.operators.bayes import bayes_posterior, bayesian_frame
+from liftframe.operators import bayes
+from liftframe.operators.bayes import bayes_posterior, bayesian_frame, posterior_nodes
 from liftframe.operators.estimators import did, finish_intervals, ttest_adjusted
 from liftframe.operators.lift import lift_interval
 from liftframe.operators.moments import period_moments
@@ -117,3 +121,24 @@ def test_lift_intervals(main):
         r = got[("lift", method)]
         assert r.lift_low == pytest.approx(lo, abs=1e-5)
         assert r.lift_high == pytest.approx(hi, abs=1e-5)
+
+
+def test_posterior_grid_is_spread_over_tasks(main):
+    assert posterior_nodes(main[1], K).select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("scale", [1.0, 100.0, 10_000.0])
+def test_mixture_quantile_ends_in_few_steps(monkeypatch, scale):
+    steps, phi = [], bayes._phi
+    monkeypatch.setattr(bayes, "_phi", lambda z, *bell: steps.append(1) or phi(z, *bell))
+    w, m, s = np.array([0.2, 0.5, 0.3]), scale * np.array([-0.11, 0.02, 0.07]), scale * np.array([0.9, 1.3, 2.1])
+    for p in (0.025, 0.975):
+        steps.clear()
+        x = bayes._mixture_quantile(w, m, s, p)
+        assert len(steps) < 12
+        assert sum(a * math.erfc((b - x) / c / math.sqrt(2)) / 2 for a, b, c in zip(w, m, s)) == pytest.approx(p, abs=1e-14)
+
+
+def test_normal_distribution_function():
+    z = np.linspace(-12, 12, 4_001)
+    assert bayes._phi(z) == pytest.approx([math.erfc(-x / math.sqrt(2)) / 2 for x in z], rel=1e-7, abs=1e-15)
