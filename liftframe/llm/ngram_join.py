@@ -16,6 +16,7 @@ so links grow with the number of documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +65,9 @@ def _cell_counts(size: int):
         for batch in slices(batches):
             sets = [shingle_set(text, size) for text in batch["text"].to_pylist()]
             np.add.at(cells, (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
-        parts = np.minimum(cells, np.iinfo(np.uint16).max).astype(np.uint16).reshape(16, -1)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(16), pa.int32()), "cells": [p.tobytes() for p in parts]})
+        for i, part in enumerate(np.split(cells, 16)):
+            part = np.minimum(part, np.iinfo(np.uint16).max).astype(np.uint16)
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "cells": [part.tobytes()]})
 
     return run
 
@@ -77,10 +79,27 @@ def _add_cells(table: pa.Table) -> pa.Table:
     return pa.table({"slice": table["slice"][:1], "cells": pa.array([total.tobytes()], pa.binary())})
 
 
-def common_cells(documents: DataFrame, size: int) -> np.ndarray:
-    """Per hash cell, how many documents have shingles there; 0 where rare shingles alone explain the count.
+@dataclass(frozen=True)
+class CommonCells:
+    """The hash cells whose shingles are common, ascending, and how many documents have shingles there."""
 
-    The table has 2 ** 22 counts however many documents there are.
+    at: np.ndarray
+    counts: np.ndarray
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """The count of each shingle's cell; 0 where it is not common."""
+        cells = (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+        if not len(self.at):
+            return np.zeros(len(cells), np.int64)
+        place = np.minimum(np.searchsorted(self.at, cells), len(self.at) - 1)
+        return np.where(self.at[place] == cells, self.counts[place], 0)
+
+
+def common_cells(documents: DataFrame, size: int) -> CommonCells:
+    """The cells with more documents than rare shingles alone explain.
+
+    They are chosen from 2 ** 22 counts however many documents there are.  Tasks get only the chosen ones,
+    which are few: each worker process holds a copy.
     """
     parts = (
         documents.mapInArrow(_cell_counts(size), "slice int, cells binary")
@@ -90,17 +109,18 @@ def common_cells(documents: DataFrame, size: int) -> np.ndarray:
         .collect()
     )
     if not parts:
-        return np.zeros(1 << CELL_BITS, np.uint32)
+        return CommonCells(np.zeros(0, np.int64), np.zeros(0, np.int64))
     cells = np.concatenate([np.frombuffer(s.cells, np.uint32) for s in parts])
     usual = float(np.median(cells))
-    return np.where(cells > usual + 4 * usual**0.5 + 8, cells, 0).astype(np.uint32)
+    at = np.flatnonzero(cells > usual + 4 * usual**0.5 + 8)
+    return CommonCells(at, cells[at].astype(np.int64))
 
 
-def filing_shingles(shingles: np.ndarray, cells: np.ndarray, percent: int) -> np.ndarray:
+def filing_shingles(shingles: np.ndarray, cells: CommonCells, percent: int) -> np.ndarray:
     """The first shingles, rare cells first, of which two sets that are alike must share one."""
     n = len(shingles)
     kept = n - -(-percent * n // 100) + 1
-    order = np.argsort(cells[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)], kind="stable")
+    order = np.argsort(cells.of(shingles), kind="stable")
     return shingles[order[:kept]]
 
 
@@ -129,7 +149,7 @@ def _file(size: int, percent: int, cells, ranges: int, block_nodes: int):
                     continue
                 seen.add(node)
                 own = filing_shingles(shingles, common, percent)
-                own = block_keys(own, node, common[(own >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.int64) // block_nodes + 1)
+                own = block_keys(own, node, common.of(own) // block_nodes + 1)
                 keys.append(own)
                 nodes.append(np.full(len(own), node))
             yield postings.pack(np.concatenate(keys), np.concatenate(nodes), ranges)

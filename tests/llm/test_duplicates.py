@@ -1,12 +1,15 @@
 import collections
+import pickle
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from liftframe.llm.components import connected_components, roots
-from liftframe.llm.ngram_join import similar_documents
+from liftframe.llm.ngram_join import common_cells, similar_documents
 from liftframe.llm.passage_dedup import Shingles, links_in_lists, shared_passages
 from liftframe.llm.postings import block_pairs
 from liftframe.llm.suffix_dedup import IndexFamily, remove_repeats
+from liftframe.llm.words import shingle_set
 
 
 def shingles(text):
@@ -119,3 +122,13 @@ def test_the_whole_shared_span_is_returned(spark):
     found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string"))
     got = {(r.doc_id, r.start, r.n_words, r.first_doc_id, r.removed) for r in found.collect()}
     assert got == {(1, 30, 120, 1, False), (2, 7, 120, 1, True), (3, 0, 120, 1, True)}
+
+
+def test_common_cells_are_few_and_give_the_count_of_each_shingle(spark):
+    # Made-up texts: one phrase that all have, and words of their own.
+    rows = [(f"the same five words here {i} a{i} b{i} c{i} d{i}",) for i in range(60)]
+    cells = common_cells(spark.createDataFrame(rows, "text string").select(F.col("text").cast("binary")), 5)
+    assert len(cells.at) == 1 and cells.counts.tolist() == [60]
+    assert len(pickle.dumps(cells)) < 1_000
+    phrase, other = shingle_set(b"the same five words here"), shingle_set(b"a1 b1 c1 d1 e1")
+    assert cells.of(np.concatenate([phrase, other])).tolist() == [60, 0]
