@@ -16,6 +16,7 @@ document that keeps it, in both directions and across small edits, as far as the
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +26,10 @@ from pyspark.sql import functions as F
 
 from liftframe.llm import postings
 from liftframe.llm.components import connected_components
+from liftframe.llm.id_filter import id_filter, may_have
 from liftframe.llm.suffix_dedup import sliding_least
 from liftframe.llm.words import SHINGLE_WORDS, mix, sequence_shingles, slices, split_words, word_hashes
-from liftframe.session import require_checkpoint_dir
+from liftframe.session import state_path
 
 PARAGRAPH_WORDS = 18
 PASSAGE_WORDS = 51
@@ -248,10 +250,16 @@ def join_spans(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return joined
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = [word_hashes(split_words(t.as_py())).astype(np.uint32).tobytes() for t in batch["text"]]
-        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text_id": batch["text_id"], "words": pa.array(words, pa.binary())})
+def _words(needed):
+    """The word hashes of the texts whose ``id`` passes the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            batch = batch.filter(pa.array(may_have(needed.value, np.asarray(batch["id"]))))
+            words = [word_hashes(split_words(t.as_py())).astype(np.uint32).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text_id": batch["text_id"], "words": pa.array(words, pa.binary())})
+
+    return run
 
 
 _SPANS = "doc_id long, text_id long, start long, end long, cluster long, first_doc_id long, removed boolean"
@@ -297,17 +305,20 @@ def shared_passages(
     without a doc_id.  Documents without shared passages do not appear.  Rows with the
     same doc_id and text count once, and other columns are ignored.
     """
-    require_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
     texts = documents.filter(F.col("doc_id").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_id"), F.col("text").cast("binary").alias("text")
     )
     packed = texts.select("text").mapInArrow(_bands(ranges), postings.PACKED)
-    paragraphs = texts.mapInArrow(_paragraphs, "doc_id long, text_id long, start long, node long, shingles binary")
+    # In columns the ids pack well, as they follow the texts.
+    path = state_path(spark, f"paragraphs-{uuid.uuid4().hex}")
+    texts.mapInArrow(_paragraphs, "doc_id long, text_id long, start long, node long, shingles binary").write.parquet(path)
+    paragraphs = spark.read.parquet(path)
     sets = paragraphs.groupBy("node").agg(F.first("shingles").alias("shingles"))
     lists = postings.shared_lists(packed, block_nodes).join(sets, "node").select("list", "node", "shingles")
     alike = lists.repartition("list").sortWithinPartitions("list").mapInArrow(_alike(percent), "src long, dst long")
     clusters = connected_components(alike)
-    cut = paragraphs.select("doc_id", "text_id", "start", "node").checkpoint()  # packs well, as it follows the texts
+    cut = paragraphs.select("doc_id", "text_id", "start", "node")
     found = (
         cut.groupBy("node")
         .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
@@ -330,10 +341,11 @@ def shared_passages(
         .checkpoint()
     )
     other = pairs.filter(F.col("doc_id") != F.col("first_doc_id"))
-    needed = other.select("doc_id", "text_id").union(other.select("first_doc_id", "first_text")).distinct()
-    words = (
-        texts.join(needed, ["doc_id", "text_id"], "left_semi")
-        .mapInArrow(_words, "doc_id long, text_id long, words binary")
+    text_key = F.xxhash64("doc_id", "text_id").alias("id")
+    needed = other.select(text_key).union(other.select(F.xxhash64("first_doc_id", "first_text"))).distinct()
+    words = (  # the joins below drop what the filter lets through in vain
+        texts.select("*", text_key)
+        .mapInArrow(_words(spark.sparkContext.broadcast(id_filter(needed))), "doc_id long, text_id long, words binary")
         .dropDuplicates(["doc_id", "text_id"])
         .checkpoint()
     )

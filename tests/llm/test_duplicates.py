@@ -4,7 +4,9 @@ import pickle
 import numpy as np
 from pyspark.sql import functions as F
 
+from liftframe.llm import passage_dedup
 from liftframe.llm.components import connected_components, roots
+from liftframe.llm.id_filter import id_filter, may_have
 from liftframe.llm.ngram_join import common_cells, similar_documents
 from liftframe.llm.passage_dedup import Shingles, links_in_lists, shared_passages
 from liftframe.llm.postings import block_pairs
@@ -132,3 +134,22 @@ def test_common_cells_are_few_and_give_the_count_of_each_shingle(spark):
     assert len(pickle.dumps(cells)) < 1_000
     phrase, other = shingle_set(b"the same five words here"), shingle_set(b"a1 b1 c1 d1 e1")
     assert cells.of(np.concatenate([phrase, other])).tolist() == [60, 0]
+
+
+def test_id_filter_lets_all_its_ids_through_and_few_others(spark):
+    ids = spark.range(5_000).select(F.xxhash64("id").alias("id"))
+    others = spark.range(5_000, 25_000).select(F.xxhash64("id").alias("id"))
+    table = id_filter(ids)
+    assert may_have(table, np.array([r.id for r in ids.collect()])).all()
+    assert may_have(table, np.array([r.id for r in others.collect()])).mean() < 0.05
+    assert not id_filter(ids.limit(0)).any()
+
+
+def test_only_texts_with_shared_passages_are_sent_on(spark, monkeypatch):
+    # Made-up words: documents 0 and 1 share a passage, the others nothing.
+    shared = [f"s{i}" for i in range(80)]
+    rows = [(n, " ".join((shared if n < 2 else []) + [f"w{n}x{i}" for i in range(60)])) for n in range(40)]
+    filters = []
+    monkeypatch.setattr(passage_dedup, "id_filter", lambda ids: filters.append(ids.count()) or id_filter(ids))
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {0, 1} and filters == [2]
