@@ -131,7 +131,11 @@ def test_posterior_grid_is_spread_over_tasks(main):
 def test_mixture_quantile_ends_in_few_steps(monkeypatch, scale):
     steps, phi = [], bayes._phi
     monkeypatch.setattr(bayes, "_phi", lambda z, *bell: steps.append(1) or phi(z, *bell))
-    w, m, s = np.array([0.2, 0.5, 0.3]), scale * np.array([-0.11, 0.02, 0.07]), scale * np.array([0.9, 1.3, 2.1])
+    w = np.exp(-np.linspace(-5, 5, 64) ** 2)
+    w = np.outer(w, w).ravel() / w.sum() ** 2
+    m = scale * np.add.outer(0.01 * np.linspace(-1, 1, 64), 0.01 * np.linspace(-1, 1, 64) - 0.1).ravel()
+    v = (scale * 0.2 * np.exp(np.linspace(-1, 1, 64))) ** 2
+    s = np.sqrt(np.add.outer(v, v).ravel())
     for p in (0.025, 0.975):
         steps.clear()
         x = bayes._mixture_quantile(w, m, s, p)
