@@ -86,16 +86,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest node reachable.  Links with a null end and
     links of a node to itself are ignored; nodes without other links do not
-    appear.  Each pass is checkpointed to the shared folder, so its plan stays
-    short and a lost executor costs one pass.
+    appear.  Most nodes belong to one star after the first pass.  Only what links
+    the stars with each other, which is little, goes through further passes.  Each
+    is checkpointed to the shared folder, so its plan stays short and a lost
+    executor costs one pass.
     """
     require_checkpoint_dir(links.sparkSession)
     links = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).filter(
         F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
     )
-    current = links.mapInArrow(_local_stars, "src long, dst long").distinct().checkpoint()
-    while not _settled(current):
-        current = _stars(_stars(current, True), False).mapInArrow(_local_stars, "src long, dst long").distinct().checkpoint()
-    return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
-        current.select("dst", "dst").distinct()
+    stars = links.mapInArrow(_local_stars, "src long, dst long").distinct().checkpoint()
+    near = stars.union(stars.select("dst", "dst").distinct()).toDF("node", "near")
+    tops = near.groupBy("node").agg(F.min("near").alias("top"), F.max("near").alias("last")).checkpoint()
+    between = (
+        near.join(tops.filter("top < last"), "node")
+        .filter("near != top")
+        .select(F.col("near").alias("src"), F.col("top").alias("dst"))
+        .mapInArrow(_local_stars, "src long, dst long")
+        .distinct()
+        .checkpoint()
     )
+    while not _settled(between):
+        between = _stars(_stars(between, True), False).mapInArrow(_local_stars, "src long, dst long").distinct().checkpoint()
+    moved = between.toDF("top", "component")
+    return tops.join(moved, "top", "left").select("node", F.coalesce("component", "top").alias("component")).checkpoint()

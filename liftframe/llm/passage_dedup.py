@@ -17,7 +17,7 @@ document that keeps it, in both directions and across small edits, as far as the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from liftframe.llm import postings
 from liftframe.llm.components import connected_components
 from liftframe.llm.id_filter import id_filter, may_have
-from liftframe.llm.suffix_dedup import sliding_least
+from liftframe.llm.suffix_dedup import sliding_least, spread
 from liftframe.llm.words import SHINGLE_WORDS, mix, sequence_shingles, slices, split_words, word_hashes
 from liftframe.session import state_path
 
@@ -38,56 +38,79 @@ ROWS_PER_BAND = 2  # 4 bands of 2 let 96 % of the pairs at a similarity of 0.75
 BLOCK_NODES = 20_000  # paragraphs of one band that are compared in one list; more are split into pairs of blocks
 SMALL_LIST = 32
 EDIT_WORDS = 3  # words of either text that an edit inside a passage may take
+_AT_ONCE = 4_096  # paragraphs whose hashes fit into a processor's cache
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def paragraph_starts(shingles: np.ndarray, width: int, choices: int) -> np.ndarray:
-    """Word numbers at which paragraphs of ``width`` shingles start."""
-    places = len(shingles) - width + 1
-    if places < 1:
-        return np.zeros(0, np.int64)
-    ranked = (mix(shingles[:places] + np.uint64(1)) & ~_LOW) | np.arange(places, dtype=np.uint64)
-    return np.unique(sliding_least(ranked, min(choices, places)) & _LOW).astype(np.int64)
+def word_table(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of the texts, one text after the other, and how many words each has."""
+    hashes = [word_hashes(split_words(t)) for t in texts]
+    return np.concatenate([np.zeros(0, np.uint64), *hashes]), np.array([len(h) for h in hashes], np.int64)
+
+
+def paragraph_starts(shingles: np.ndarray, counts: np.ndarray, words: int, choices: int) -> np.ndarray:
+    """Where paragraphs of ``words`` words start, for texts of ``counts`` words that follow each other.
+
+    Of any ``choices`` neighbouring places of a text, or of all if it has fewer, the lowest hash is one.
+    """
+    places = np.maximum(counts - words + 1, 0)
+    firsts = (np.cumsum(counts) - counts)[places > 0]
+    places = places[places > 0]
+    if not len(places):
+        return firsts
+    at = spread(firsts, places)
+    ranked = (mix(shingles[at] + np.uint64(1)) & ~_LOW) | np.arange(len(at), dtype=np.uint64)
+    firsts = np.cumsum(places) - places
+    chosen = np.zeros(len(at), bool)
+    few = places < choices
+    chosen[np.minimum.reduceat(ranked, firsts)[few] & _LOW] = True
+    if not few.all():
+        windows = spread(firsts[~few], places[~few] - choices + 1)
+        chosen[sliding_least(ranked, choices)[windows] & _LOW] = True
+    return at[chosen]
 
 
 def describe(
-    text: bytes | None, bands: int = BANDS, words: int = PARAGRAPH_WORDS, passage: int = PASSAGE_WORDS
+    texts: Iterable[bytes | None], bands: int = BANDS, words: int = PARAGRAPH_WORDS, passage: int = PASSAGE_WORDS
 ) -> tuple[np.ndarray, ...]:
-    """Starts, names, shingle hashes cut to 16 bits, and band keys of a text's paragraphs.
+    """The paragraphs of all texts: text number, start, name, shingle hashes cut to 16 bits, and band keys.
 
     Paragraphs with the same distinct shingles have the same name.
     """
+    hashes, counts = word_table(texts)
+    shingles = sequence_shingles(hashes)
+    at = paragraph_starts(shingles, counts, words, passage - words + 1)
+    ends = np.cumsum(counts)
+    text = np.searchsorted(ends, at, "right")
     width = words - SHINGLE_WORDS + 1
-    hashes = word_hashes(split_words(text))
-    shingles = sequence_shingles(hashes) if len(hashes) >= words else hashes[:0]
-    starts = paragraph_starts(shingles, width, passage - words + 1)
-    if not len(starts):
-        return starts, starts, np.zeros((0, width), np.uint16), np.zeros((0, bands), np.uint64)
-    inside = np.sort(shingles[starts[:, None] + np.arange(width)], axis=1)
-    new = np.ones(inside.shape, bool)
-    new[:, 1:] = inside[:, 1:] != inside[:, :-1]
-    name = np.where(new, mix(inside ^ np.uint64(0x9E3779B97F4A7C15)), np.uint64(0)).sum(1, dtype=np.uint64)
-    keys = [np.zeros((len(starts), 0), np.uint64)]
-    for band in range(bands):
-        key = np.full(len(starts), band, np.uint64)
-        for row in range(ROWS_PER_BAND):
-            seed = np.uint64(0xD1B54A32D192ED03 * (band * ROWS_PER_BAND + row + 1) & 0xFFFFFFFFFFFFFFFF)
-            key = mix(key + mix(inside ^ seed).min(1))
-        keys.append(key[:, None])
-    return starts, mix(name).astype(np.int64), (inside >> np.uint64(48)).astype(np.uint16), np.concatenate(keys, 1)
+    names, cut, keys = np.zeros(len(at), np.int64), np.zeros((len(at), width), np.uint16), np.zeros((len(at), bands), np.uint64)
+    for begin in range(0, len(at), _AT_ONCE):
+        own = slice(begin, begin + _AT_ONCE)
+        inside = np.sort(shingles[at[own, None] + np.arange(width)], axis=1)
+        new = np.ones(inside.shape, bool)
+        new[:, 1:] = inside[:, 1:] != inside[:, :-1]
+        name = np.where(new, mix(inside ^ np.uint64(0x9E3779B97F4A7C15)), np.uint64(0)).sum(1, dtype=np.uint64)
+        names[own], cut[own] = mix(name).astype(np.int64), inside >> np.uint64(48)
+        for band in range(bands):
+            key = np.full(len(inside), band, np.uint64)
+            for row in range(ROWS_PER_BAND):
+                seed = np.uint64(0xD1B54A32D192ED03 * (band * ROWS_PER_BAND + row + 1) & 0xFFFFFFFFFFFFFFFF)
+                key = mix(key + mix(inside ^ seed).min(1))
+            keys[own, band] = key
+    return text, at - (ends - counts)[text], names, cut, keys
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = [describe(t.as_py(), 0) for t in batch["text"]]
-        counts = np.array([len(f[0]) for f in found])
-        shingles = np.concatenate([f[2] for f in found])
+        text, starts, nodes, shingles, _ = describe(batch["text"].to_pylist(), 0)
+        width = shingles.itemsize * shingles.shape[1]
+        ends = pa.py_buffer(np.arange(0, width * len(text) + 1, width, dtype=np.int32))
         yield pa.RecordBatch.from_pydict(
             {
-                **{c: batch[c].take(pa.array(np.repeat(np.arange(len(found)), counts))) for c in ("doc_id", "text_id")},
-                "start": np.concatenate([f[0] for f in found]),
-                "node": np.concatenate([f[1] for f in found]),
-                "shingles": pa.array([row.tobytes() for row in shingles], pa.binary()),
+                **{c: batch[c].take(pa.array(text)) for c in ("doc_id", "text_id")},
+                "start": starts,
+                "node": nodes,
+                "shingles": pa.Array.from_buffers(pa.binary(), len(text), [None, ends, pa.py_buffer(shingles)]),
             }
         )
 
@@ -95,9 +118,8 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bands(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [describe(t.as_py()) for t in batch["text"]]
-            nodes = np.concatenate([f[1] for f in found])
-            yield postings.pack(np.concatenate([f[3] for f in found]).ravel(), np.repeat(nodes, BANDS), ranges)
+            _, _, nodes, _, keys = describe(batch["text"].to_pylist())
+            yield postings.pack(keys.ravel(), np.repeat(nodes, BANDS), ranges)
 
     return run
 

@@ -16,30 +16,17 @@ import pyarrow as pa
 import xxhash
 
 SHINGLE_WORDS = 5
-_MEMO_ENTRIES = 250_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """Word to 64-bit hash; emptied when full, so its memory is bounded."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_MEMO = WordHashes()
-
-
 def split_words(text: bytes | None) -> list[bytes]:
     """Lower-cased words of a UTF-8 text; none for null."""
     return text.lower().split() if text else []
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_MEMO.__getitem__, words), np.uint64, len(words))
+    """A 64-bit hash of each word.  To hash is cheaper than to look up hashes, and leaves nothing in memory."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

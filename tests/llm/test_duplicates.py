@@ -4,7 +4,7 @@ import pickle
 import numpy as np
 from pyspark.sql import functions as F
 
-from liftframe.llm import passage_dedup
+from liftframe.llm import components, passage_dedup
 from liftframe.llm.components import connected_components, roots
 from liftframe.llm.id_filter import id_filter, may_have
 from liftframe.llm.ngram_join import common_cells, similar_documents
@@ -26,6 +26,18 @@ def test_components_of_a_long_chain(spark):
     assert roots(np.array([3, 1]), np.array([1, 0]), 5).tolist() == [0, 0, 2, 0, 4]
 
 
+def test_only_links_between_stars_take_further_passes(spark, monkeypatch):
+    # 2,000 pairs, and two chains whose ends are in other tasks than their middles.
+    links = [(10 * i, 10 * i + 1) for i in range(100, 2100)] + [(i, i + 1) for i in range(40)] + [(i, i + 1) for i in range(50, 90)]
+    passed = []
+    stars = components._stars
+    monkeypatch.setattr(components, "_stars", lambda rows, larger_only: passed.append(rows.count()) or stars(rows, larger_only))
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "src long, dst long").repartition(7)).collect()}
+    pairs = {10 * i + k: 10 * i for i in range(100, 2100) for k in (0, 1)}
+    assert got == pairs | {i: 0 for i in range(41)} | {i: 50 for i in range(50, 91)}
+    assert max(passed, default=0) <= 80
+
+
 def brute_groups(texts, percent=75):
     sets = [shingles(t) for _, t in texts]
     top = list(range(len(texts)))
@@ -96,6 +108,15 @@ def test_pasted_passages_are_found(documents, texts):
     assert shared_passages(documents.limit(0)).count() == 0
 
 
+def test_paragraphs_do_not_depend_on_the_texts_around_them():
+    texts = [None, b"", b"a b c", *(" ".join(str(k * i % 97) for i in range(n)).encode() for k, n in enumerate((17, 18, 19, 50, 51, 52, 400), 3)), None]
+    number, *together = passage_dedup.describe(texts)
+    assert np.bincount(number)[4:].min() > 0 and len(together[0]) == len(number)
+    for i, text in enumerate(texts):
+        _, *alone = passage_dedup.describe([text])
+        assert all((a[number == i] == b).all() for a, b in zip(together, alone))
+
+
 def test_all_alike_paragraphs_of_a_band_are_linked():
     rng = np.random.default_rng(3)
     for size in (4, 90):
