@@ -256,18 +256,24 @@ def _earlier_in_batch(batch: Batch, order: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def covered(starts: np.ndarray, match: int) -> np.ndarray:
+    """Which bytes lie in a string of ``match`` bytes that starts at a true place; a byte or two of memory for each."""
+    at = np.flatnonzero(starts)
+    apart = np.flatnonzero(np.diff(at) > match)
+    steps = np.zeros(len(starts) + 1, np.int8)
+    if len(at):
+        steps[at[np.r_[0, apart + 1]]] = 1
+        steps[at[np.r_[apart, len(at) - 1]] + match] = -1
+    return np.cumsum(steps[:-1], dtype=np.int8).view(bool)
+
+
 def _remove(match: int, ranges: int, others: list[str]):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         release_memory()  # what the group before needed
         texts, data = _texts(texts)
         batch = Batch(data, match)
-        marks = np.zeros(len(batch.data) + 1, np.int32)
-
-        def mark(starts: np.ndarray) -> None:
-            np.add.at(marks, starts, 1)
-            np.add.at(marks, starts + match, -1)
-
-        mark(_earlier_in_batch(batch, np.asarray(texts["order"])))
+        starts = np.zeros(len(batch.data), bool)  # of the suffixes that go
+        starts[_earlier_in_batch(batch, np.asarray(texts["order"]))] = True
         if answers.num_rows:
             found = dict(zip(answers["range"].to_pylist(), answers["found"].to_pylist()))
             for number, runs, same in _contested(batch, answers.select(["range", "bits"]), ranges):
@@ -276,8 +282,8 @@ def _remove(match: int, ranges: int, others: list[str]):
                 bits = np.unpackbits(np.frombuffer(found[number], np.uint8), count=int(count[sent].sum())).astype(bool)
                 begins = np.zeros(len(runs), np.int64)
                 begins[sent] = np.cumsum(count[sent]) - count[sent]
-                mark(spread(batch.first[runs], count)[bits[spread(begins[same], count)]])
-        gone = np.cumsum(marks[:-1]) > 0
+                starts[spread(batch.first[runs], count)[bits[spread(begins[same], count)]]] = True
+        gone = covered(starts, match)
         kept, removed, spans, begin = [], [], [], 0
         for text, end in zip(data, batch.ends.tolist()):
             own = gone[begin:end]

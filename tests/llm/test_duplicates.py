@@ -1,5 +1,6 @@
 import collections
 import pickle
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from liftframe.llm.id_filter import id_filter, may_have
 from liftframe.llm.ngram_join import common_cells, similar_documents
 from liftframe.llm.passage_dedup import Shingles, links_in_lists, shared_passages
 from liftframe.llm.postings import block_pairs
-from liftframe.llm.suffix_dedup import IndexFamily, remove_repeats
-from liftframe.llm.words import shingle_set
+from liftframe.llm.suffix_dedup import IndexFamily, covered, remove_repeats
+from liftframe.llm.words import shingle_set, word_hashes
 
 
 def shingles(text):
@@ -117,6 +118,22 @@ def test_paragraphs_do_not_depend_on_the_texts_around_them():
         assert all((a[number == i] == b).all() for a, b in zip(together, alone))
 
 
+def test_hashed_words_do_not_stay_in_memory():
+    tracemalloc.start()
+    try:
+        assert len(word_hashes([b"word%d" % i for i in range(50_000)])) == 50_000
+        assert tracemalloc.get_traced_memory()[0] < 100_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_bytes_in_matches_are_covered():
+    starts = np.zeros(40, bool)
+    starts[[2, 4, 9, 15, 35]] = True
+    assert np.flatnonzero(covered(starts, 5)).tolist() == [*range(2, 14), *range(15, 20), *range(35, 40)]
+    assert not covered(starts[:2], 5).any() and not len(covered(starts[:0], 5))
+
+
 def test_all_alike_paragraphs_of_a_band_are_linked():
     rng = np.random.default_rng(3)
     for size in (4, 90):
