@@ -44,10 +44,15 @@ def tokens(text: bytes | None) -> list[bytes]:
     return words + [AGAIN] * sum(map(eq, words, words[1:]))
 
 
-def word_features(word: bytes) -> np.ndarray:
-    """Table rows of a word: the word with its ends marked, and its n-grams."""
+def word_parts(word: bytes) -> set[bytes]:
+    """The word with its ends marked, and its n-grams."""
     marked = b"<" + word + b">"
-    parts = {marked} | {marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
+    return {marked} | {marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
+
+
+def word_features(word: bytes) -> np.ndarray:
+    """Table rows of a word's parts."""
+    parts = word_parts(word)
     return np.fromiter((xxhash.xxh3_64_intdigest(p) % ROWS for p in parts), np.int64, len(parts))
 
 
@@ -108,17 +113,38 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", sampl
     return fit([r.text for r in rows], [r.label for r in rows])
 
 
-class _WordScores(dict):
-    """Word to the mean of its table rows; emptied when full."""
+class _PartScores(dict):
+    """Part of a word to the value of its table row; only n-grams are kept, and emptied when full."""
 
     def __init__(self, rows: np.ndarray):
         super().__init__()
         self.rows = rows
 
+    def __missing__(self, part: bytes) -> float:
+        value = float(self.rows[xxhash.xxh3_64_intdigest(part) % ROWS])
+        if len(part) <= max(GRAMS):
+            if len(self) >= _MEMO_ENTRIES:
+                self.clear()
+            self[part] = value
+        return value
+
+
+class _WordScores(dict):
+    """Word to the mean of its table rows; emptied when full.
+
+    New words come up in every text, but nearly all of their n-grams are known.
+    """
+
+    def __init__(self, rows: np.ndarray):
+        super().__init__()
+        self.parts = _PartScores(rows)
+
     def __missing__(self, word: bytes) -> float:
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        value = self[word] = float(self.rows[word_features(word)].mean())
+        parts = word_parts(word)
+        values = np.fromiter(map(self.parts.__getitem__, parts), np.float32, len(parts))
+        value = self[word] = float(np.add.reduce(values) / len(parts))
         return value
 
 

@@ -79,6 +79,18 @@ def test_classifier_learns_and_scores_odd_texts(spark, documents):
     assert {r.score for r in quality_classifier.score_texts(texts, untrained).collect()} == {0.5}
 
 
+def test_new_words_of_known_letters_are_scored_without_hashing_their_parts(monkeypatch):
+    rows = np.random.default_rng(1).normal(size=quality_classifier.ROWS).astype(np.float32)
+    known = quality_classifier._WordScores(rows)
+    words = [format(i, "012b").encode() for i in range(2_000)] + [b"1", b"01", b"1111"]
+    want = [rows[quality_classifier.word_features(w)].mean() for w in words]
+    hashed = []
+    plain = quality_classifier.xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(quality_classifier.xxhash, "xxh3_64_intdigest", lambda part: hashed.append(part) or plain(part))
+    assert np.allclose([known[w] for w in words], want, atol=1e-6)
+    assert len(hashed) < 1.1 * len(words)
+
+
 def test_language_model_counts_and_probabilities(documents, texts):
     rows = maxent_lm.score_documents(documents, F.col("doc_id") % 4 != 0, ranges=5).collect()
     tokens = [[*(t or "").lower().encode().split(), None] for _, t in texts]
