@@ -12,7 +12,9 @@ of two, which need no padding either.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,66 +23,78 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from liftframe.llm.byte_bpe import cut_at_spaces
 from liftframe.llm.words import slices
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-_MEMO_ENTRIES = 500_000
-_PARTS_ASKED = 1_000
+_MEMO_ENTRIES = 300_000
+# Letters that every version of Unicode knows; a pre-token ends where ASCII follows that is no letter.
+_WORD = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+").match
 _SPACE = "\u0120"  # how vocabularies of byte-level BPE write the space
 
 
+class _PartIds(dict):
+    """Ids of a space and the part of a text after it, as bytes; looked up, and found when missing.
+
+    Parts are remembered in two halves: when the newer one is full it becomes the older,
+    and what comes back moves to the new one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+        self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        cut = tokenizer.pre_tokenizer
+        self.cuts_words = tokenizer.normalizer is None and isinstance(cut, ByteLevel) and cut.use_regex
+        self.rest = lru_cache(maxsize=_MEMO_ENTRIES // 20)(self.ask)
+
+    def ask(self, text: str) -> bytes:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", found.ids).tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        word = self.cuts_words and _WORD(part)
+        end = word.end() if word else 0
+        if end and end < len(part) and part[end].isascii():
+            return self[part[:end]] + self.rest(part[end:])
+        ids = self.older.get(part)
+        if ids is None and 0 < end == len(part):  # a word of letters is one pre-token, which needs no search for others
+            spelled = _SPACE + part if part.isascii() else self.spell(" " + part)[0][0]
+            ids = array("I", [token.id for token in self.merge(spelled)]).tobytes()
+        elif ids is None:
+            ids = self.ask(" " + part)
+        if len(self) >= _MEMO_ENTRIES // 2:
+            self.older = dict(self)
+            self.clear()
+        self[part] = ids
+        return ids
+
+
 class BatchEncoder:
     """Token ids of texts, asked from the tokenizer once for each distinct part between spaces.
 
     Byte-level BPE never merges across the start of a word with its space, so the ids
-    of a text are those of its parts in turn.  Parts are remembered in two halves: when
-    the newer one is full it becomes the older, and what comes back moves to the new one.
+    of a text are those of its parts in turn.
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids of tokens that begin with a space
-        self.opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _ask(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4") for f in found]
-
-    def _learn(self, parts: set[str]) -> None:
-        missing = parts.difference(self.known)
-        if len(self.known) + len(missing) > _MEMO_ENTRIES // 2:
-            self.older, self.known, missing = self.known, {}, parts
-        again = missing.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        missing = list(missing - again)
-        for begin in range(0, len(missing), _PARTS_ASKED):
-            asked = missing[begin : begin + _PARTS_ASKED]
-            # All in one text: each part begins where a token begins with a space.
-            (ids,) = self._ask([" " + " ".join(asked)])
-            starts = np.flatnonzero(self.opens[ids]).tolist()
-            if len(starts) == len(asked):
-                packed, ends = ids.tobytes(), [*starts[1:], len(ids)]
-                self.known.update(zip(asked, [packed[4 * i : 4 * j] for i, j in zip(starts, ends)]))
-            else:  # white space at the edges of two parts became one token
-                self.known.update(zip(asked, [i.tobytes() for i in self._ask([" " + p for p in asked])]))
+        found = Tokenizer.from_str(tokenizer)
+        found.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.known = _PartIds(found)
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text, then ``end_id``; a null text is empty."""
-        parts = [cut_at_spaces(text or "") for text in texts]
-        self._learn(set().union(*(row[1:] for row in parts if row)))
-        # The first part has no space before it; a text that cannot be cut is asked for whole.
-        heads = self._ask([row[0] if row else text for row, text in zip(parts, texts)])
-        end, find = np.array([end_id], "<u4").tobytes(), self.known.__getitem__
-        return [
-            np.frombuffer(b"".join([head.tobytes(), *map(find, row[1:] if row else []), end]), "<u4")
-            for head, row in zip(heads, parts)
-        ]
+        end, find, ask = array("I", [end_id]).tobytes(), self.known.__getitem__, self.known.ask
+        ids = []
+        for text in texts:
+            # The first part has no space before it; a text that cannot be cut is asked for whole.
+            head, *parts = cut_at_spaces(text or "") or [text]
+            ids.append(np.frombuffer(b"".join([ask(head), *map(find, parts), end]), "<u4"))
+        return ids
 
 
 @lru_cache(maxsize=1)

@@ -39,6 +39,23 @@ def test_packing_fills_every_sequence(documents, texts):
     assert sum(ends.values()) == sum(r.doc_tokens for r in rows if r.start == 0)
 
 
+@needs_tokenizers
+def test_packing_asks_for_a_word_once_whatever_follows_it(texts):
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        content = file.read()
+    encoder = packing.BatchEncoder(content)
+    encoder.encode(["A word, a word. The word!! A word\nand élan; word"], 0)
+    assert set(encoder.known) == {"word", "a", "The", "A", "élan"}
+    # Texts made up for the test: marks, other scripts, contractions, digits, white space and a special token's name.
+    odd = ["it's O'sullivan's we'LL", "e\u0301 cafe\u0301s né\u0301e", "a\u0436b \u0436a, \u4e00\u4e8c x\u4e00.", "x1 1x x_y x-y,z ab\u00d7c ªb µm"]
+    odd += [" lead  two\n three \n", "end \t", "a<|endoftext|> <|endoftext|>b", "w.\n\n w,\r\n\tq w\u00a0w w\u2003 w", "\U0001f600a a\U0001f600 \0a a\0b"]
+    library = packing.Tokenizer.from_str(content)
+    library.encode_special_tokens = True
+    odd += [text or "" for _, text in texts]
+    want = [[*found.ids, 0] for found in library.encode_batch(odd, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(odd, 0)] == want
+
+
 def test_packing_balances_cost():
     lengths = [5, 60, 33, 31, 0, 130, 64, 1] * 20
     placed = packing.pack_lengths(lengths, 64)
