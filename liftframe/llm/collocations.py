@@ -4,8 +4,8 @@ Each task counts in a HAT-trie: a shallow trie over word numbers, with hash cont
 of phrases below it.  A container that grows too large bursts into one for each second
 word.  When the trie is full, its largest subtrees are written out whole, each as a
 sorted run with the totals of its inner nodes, and counting goes on.  Spark brings the
-runs of a phrase prefix together to be merged; only phrases that are frequent in the
-whole corpus go further.  Runs hold 64-bit hashes of words, and two frequent words with
+runs with the same first and last words together to be merged; only phrases that are
+frequent in the whole corpus go further.  Runs hold 64-bit hashes of words, and two frequent words with
 the same hash end the job with an error rather than with wrong counts.
 """
 
@@ -27,7 +27,7 @@ _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _LOWER_AND_END = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _PIECE_ENDS, b"abcdefghijklmnopqrstuvwxyz" + b"." * len(_PIECE_ENDS)
 )
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 21
 _BITS = 21  # of a word number; three fit into a signed 64-bit key
 _SECOND, _FIRST = _BITS, 2 * _BITS
 _MOST_KNOWN_WORDS = 400_000
@@ -35,7 +35,7 @@ _BRANCHES = 1_024
 _LAST = (1 << _BITS) - 1
 _RUN_SCHEMA = pa.schema(
     [("lang", pa.string()), ("part", pa.int32())]
-    + [(name, pa.binary()) for name in ("first", "second", "third", "counts", "words")]
+    + [(name, pa.binary()) for name in ("hashes", "numbers", "counts", "words")]
 )
 _MERGED_NAMES = ["lang", "first", "second", "third", "n", "word"]
 
@@ -135,17 +135,28 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[starts], np.add.reduceat(counts, starts)
 
 
-def _subtrees(keys: np.ndarray, counts: np.ndarray, phrases: int = 150_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _subtrees(keys: np.ndarray, counts: np.ndarray, phrases: int = 300_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A run in shorter ones of about ``phrases``, so that what is made of each stays small."""
     for begin in range(0, len(keys), phrases):
         yield keys[begin : begin + phrases], counts[begin : begin + phrases]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs, after one byte that says how many."""
+    kind = np.min_scalar_type(values.max())
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1)
+
+
 def _runs(lang: str, keys: np.ndarray, counts: np.ndarray, words: list[bytes], side: int) -> pa.RecordBatch:
-    """A sorted run and the totals of the nodes above its phrases, dealt by prefix.
+    """A sorted run and the totals of the nodes above its phrases, dealt by first and last word.
 
-    The first two words choose one of ``side`` groups of partitions and the third word
-    the partition in it, since the phrases that follow a frequent pair may fill many.
+    The first word chooses one of ``side`` groups of partitions and the last word the
+    partition in it, since the phrases that begin with a frequent word may fill many.
+    Each part has the hashes of its words once, and phrases as three numbers of those.
     """
     triple = keys & _LAST > 0
     pairs, singles = _sums(keys >> _SECOND << _SECOND, counts), _sums(keys >> _FIRST << _FIRST, counts)
@@ -155,24 +166,30 @@ def _runs(lang: str, keys: np.ndarray, counts: np.ndarray, words: list[bytes], s
     counts = np.concatenate([n for _, n in parts] + [counts.sum(keepdims=True)])
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     hashes[0] = 0
-    names = [hashes[keys >> shift & _LAST] for shift in (_FIRST, _SECOND, 0)]
-    prefix = mix(names[0] + names[1] * np.uint64(31))
-    owner = (prefix % np.uint64(side) * np.uint64(side) + names[2] % np.uint64(side)).astype(np.int64)
+    first, second, last = (keys >> shift & _LAST for shift in (_FIRST, _SECOND, 0))
+    last = np.where(last > 0, last, np.where(second > 0, second, first))
+    owner = (hashes % np.uint64(side)).astype(np.int64)[first] * side + (mix(hashes) % np.uint64(side)).astype(np.int64)[last]
     order = np.lexsort((keys, owner))
-    owner, keys, counts, names = owner[order], keys[order], counts[order], [x[order] for x in names]
+    owner, keys, counts = owner[order], keys[order], counts[order]
+    numbers = np.stack([keys >> shift & _LAST for shift in (_FIRST, _SECOND, 0)])
     starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]).tolist()
     rows = []
     for start, end in zip(starts, [*starts[1:], len(owner)]):
-        single = keys[start:end][(names[1][start:end] == 0) & (keys[start:end] > 0)] >> _FIRST
-        packed = [x[start:end].tobytes() for x in (*names, counts.astype(np.uint32))]
+        own = numbers[:, start:end]
+        single = own[0, (own[1] == 0) & (own[0] > 0)]
+        used, places = np.unique(own, return_inverse=True)
+        packed = hashes[used].tobytes(), _packed(places.ravel()), _packed(counts[start:end])
         rows.append((lang, int(owner[start]), *packed, b" ".join([words[i] for i in single.tolist()])))
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RUN_SCHEMA)], schema=_RUN_SCHEMA)
 
 
 def _merge(table: pa.Table, least_count: int) -> pa.Table:
     """Add up the runs of one partition and keep the frequent phrases."""
-    first, second, third = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("first", "second", "third"))
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
+    packed = zip(table["hashes"].to_pylist(), table["numbers"].to_pylist())
+    runs = [np.frombuffer(hashes, np.uint64)[_unpacked(numbers)].reshape(3, -1) for hashes, numbers in packed]
+    first, second, third = np.concatenate(runs, axis=1)
+    del runs
+    counts = np.concatenate([_unpacked(c) for c in table["counts"].to_pylist()], dtype=np.int64)
     words = b" ".join([w for w in table["words"].to_pylist() if w]).split()
     spelled = np.full(len(first), -1)
     spelled[(second == 0) & (first > 0)] = np.arange(len(words))
@@ -206,7 +223,7 @@ def _blocks(texts: list[bytes], block_bytes: int = _BLOCK_BYTES) -> Iterator[byt
 
 
 def count_phrases(
-    documents: DataFrame, least_count: int, most_phrases: int = 1_000_000, part_bytes: int = 1 << 21
+    documents: DataFrame, least_count: int, most_phrases: int = 1_000_000, part_bytes: int = 3 << 20
 ) -> DataFrame:
     """``(lang, first, second, third, n)``: the frequent phrases of one to three words.
 
@@ -255,7 +272,7 @@ def count_phrases(
         return found
 
     merged = (
-        texts.mapInArrow(run, "lang string, part int, first binary, second binary, third binary, counts binary, words binary")
+        texts.mapInArrow(run, "lang string, part int, hashes binary, numbers binary, counts binary, words binary")
         .groupBy("lang", "part")
         .applyInArrow(merge, "lang string, first long, second long, third long, n long, word string")
         .checkpoint()

@@ -63,3 +63,16 @@ def test_trie_bursts_and_spills_whole_subtrees():
     rest, more = trie.spill()
     assert len(keys) + len(rest) == before and 0 < len(rest) <= 100 and (keys[1:] > keys[:-1]).all()
     assert counts.sum() + more.sum() == sum(w > 0 for w in words) and not set(keys) & set(rest)
+
+
+def test_runs_of_pairs_and_triples_fill_all_partitions():
+    words = [b".", *[b"w%d" % i for i in range(1, 400)]]
+    first, second, third = collocations.np.array([(i, 7 * i % 399 + 1, i % 7 and 400 - i) for i in range(1, 400)]).T
+    keys = collocations.np.sort(first << 42 | second << 21 | third)
+    runs = collocations._runs("en", keys, collocations.np.full(len(keys), 300), words, 4).to_pylist()
+    sizes = Counter()
+    for run in runs:
+        sizes[run["part"]] += len(collocations._unpacked(run["counts"]))
+    assert max(sizes.values()) < 2.5 * sum(sizes.values()) / 16
+    merged = collocations._merge(collocations.pa.Table.from_pylist(runs * 2), 1)
+    assert sum(n for n, second in zip(merged["n"].to_pylist(), merged["second"].to_pylist()) if second == 0) == 2 * 2 * 300 * 399
