@@ -82,8 +82,9 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000, most_bytes: int
     """The same rows in smaller batches, so that what is made of them stays small.
 
     Slices have about ``most_bytes``, unless a single row is larger.  Memory that the last
-    batch needed goes back to the system before the next one.
+    batch, or an earlier task of the process, needed goes back to the system before the next one.
     """
+    release_memory()
     for batch in batches:
         step = max(1, min(rows, batch.num_rows * most_bytes // max(1, batch.nbytes)))
         for begin in range(0, batch.num_rows, step):

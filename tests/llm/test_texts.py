@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from liftframe.llm import byte_bpe, fingerprints, maxent_lm, packing, quality_classifier, quality_rules, warc
+from liftframe.llm import byte_bpe, fingerprints, maxent_lm, packing, quality_classifier, quality_rules, warc, words
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
@@ -152,3 +152,15 @@ def test_a_document_that_fits_somewhere_is_not_cut():
     # Nine sequences of two 400s cost less than the one of 700, which alone has room for 300.
     placed = packing.pack_lengths([700] + [400] * 18 + [300] + [1] * 2040, 1024)
     assert [length for doc, _, length, _, _ in placed if doc == 19] == [300]
+
+
+def test_memory_of_earlier_tasks_goes_back_before_the_first_batch(monkeypatch):
+    done = []
+    monkeypatch.setattr(words, "release_memory", lambda: done.append("released"))
+
+    def batches():
+        done.append("read")
+        yield words.pa.RecordBatch.from_pydict({"text": ["a", "b", "c"]})
+
+    assert [b.num_rows for b in words.slices(batches(), rows=2)] == [2, 1]
+    assert done == ["released", "read", "released"]
